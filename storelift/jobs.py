@@ -311,3 +311,155 @@ def dedupe_action_log(spark, base_dir):
 def unmatched_store_rows(spark, base_dir):
     from storelift.operators.quality import unmatched_store_rows as report
     return report(raw_log(spark, base_dir), store_variants(spark, base_dir))
+
+
+# Encoding -------------------------------------------------------------------
+
+def encode_user_ids(spark, base_dir):
+    from storelift.operators.encoding import encode_user_ids as encode
+    return encode(clean(spark, base_dir))
+
+
+def encode_store_ids(spark, base_dir):
+    from storelift.operators.encoding import encode_store_ids as encode
+    return encode(clean(spark, base_dir))
+
+
+# Decisions ------------------------------------------------------------------
+
+def winner_by_cutoff(spark, base_dir):
+    from storelift.operators.decisions import winner_by_cutoff as run
+    t = Tables(spark, base_dir)
+    return run(t.profiles, t.rates, t.bounds)
+
+
+def prob_best_by_cutoff(spark, base_dir):
+    from storelift.operators.decisions import prob_best_by_cutoff as run
+    t = Tables(spark, base_dir)
+    return run(t.profiles, t.rates, t.bounds, t.prior)
+
+
+def posterior_prob_best(spark, base_dir):
+    from storelift.operators.decisions import posterior_prob_best as run
+    t = Tables(spark, base_dir)
+    return run(t.rates, t.prior)
+
+
+def variant_credible_intervals(spark, base_dir):
+    from storelift.operators.decisions import variant_credible_intervals as run
+    t = Tables(spark, base_dir)
+    return run(t.rates, t.prior)
+
+
+def bootstrap_winner_share(spark, base_dir):
+    from storelift.operators.decisions import bootstrap_winner_share as run
+    return run(Tables(spark, base_dir).profiles)
+
+
+def split_balance_check(spark, base_dir):
+    from storelift.operators.decisions import split_balance_check as run
+    return run(Tables(spark, base_dir).profiles, store_variants(spark, base_dir))
+
+
+def assign_variants(spark, base_dir):
+    """Users of the log split across the live variants of the dictionary."""
+    from pyspark.sql import functions as F
+
+    from storelift.operators.decisions import assign_variants as run
+    live = store_variants(spark, base_dir).filter("in_split").select(F.col("storeId").alias("variant"))
+    return run(Tables(spark, base_dir).profiles.select("user_id"), live, seed=0)
+
+
+# Simulated runs -------------------------------------------------------------
+
+class SimTables:
+    """Derived tables of the simulator outputs, built lazily."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        from storelift.operators import simulated
+        from storelift.sources import picks, sim_log
+
+        self.spark = spark
+        self.runs = spark.read.parquet(table_path(base_dir, "sim_runs"))
+        raw = spark.read.parquet(table_path(base_dir, "sim_log"))
+        self.sim = sim_log.ingest_sim_log(raw, self.runs)
+        self.profiles = simulated.sim_user_profiles(self.sim)
+        self.summary = simulated.sim_run_summary(self.profiles)
+        self.winners = simulated.sim_run_winner(self.summary)
+        self.picks = picks.latest_procedure_picks(spark.read.parquet(table_path(base_dir, "procedure_picks")))
+
+
+def ingest_sim_log(spark, base_dir):
+    return SimTables(spark, base_dir).sim
+
+
+def experiment_clock(spark, base_dir):
+    from storelift.operators.simulated import experiment_clock as run
+    s = SimTables(spark, base_dir)
+    return run(s.sim, s.runs)
+
+
+def sim_run_summary(spark, base_dir):
+    return SimTables(spark, base_dir).summary
+
+
+def sim_run_winner(spark, base_dir):
+    return SimTables(spark, base_dir).winners
+
+
+def sim_run_validity(spark, base_dir):
+    from storelift.operators.simulated import sim_run_validity as run
+    return run(SimTables(spark, base_dir).profiles)
+
+
+def stopped_runs_report(spark, base_dir):
+    from storelift.operators.simulated import stopped_runs_report as run
+    s = SimTables(spark, base_dir)
+    return run(s.sim, s.runs)
+
+
+def sim_cutoff_rates(spark, base_dir):
+    from storelift.operators.simulated import sim_cutoff_rates as run
+    s = SimTables(spark, base_dir)
+    return run(s.sim, s.runs)
+
+
+def sim_winner_share(spark, base_dir):
+    from storelift.operators.simulated import sim_winner_share as run
+    return run(SimTables(spark, base_dir).winners)
+
+
+def latest_procedure_picks(spark, base_dir):
+    return SimTables(spark, base_dir).picks
+
+
+def procedure_agreement(spark, base_dir):
+    from storelift.operators.procedures import procedure_agreement as run
+    s = SimTables(spark, base_dir)
+    return run(s.picks, s.winners)
+
+
+def earliest_reliable_cutoff(spark, base_dir):
+    from storelift.operators.procedures import earliest_reliable_cutoff, procedure_agreement
+    s = SimTables(spark, base_dir)
+    return earliest_reliable_cutoff(procedure_agreement(s.picks, s.winners))
+
+
+def sim_vs_observed_rates(spark, base_dir):
+    from storelift.operators.simulated import sim_vs_observed_rates as run
+    s = SimTables(spark, base_dir)
+    return run(s.profiles, s.runs, Tables(spark, base_dir).arrival)
+
+
+def sim_vs_observed_behaviour_mix(spark, base_dir):
+    from storelift.operators.encoding import encode_store_ids
+    from storelift.operators.simulated import sim_vs_observed_behaviour_mix as run
+    s = SimTables(spark, base_dir)
+    t = Tables(spark, base_dir)
+    return run(s.profiles, s.runs, t.shares, encode_store_ids(t.log))
+
+
+def sim_behaviour_repeats(spark, base_dir):
+    from storelift.operators.simulated import sim_behaviour_repeats as run
+    s = SimTables(spark, base_dir)
+    return run(s.profiles, segments.repeat_distribution(Tables(spark, base_dir).valid))

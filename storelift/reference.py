@@ -9,12 +9,17 @@ table expressions over the raw tables (``action_log``, ``store_variants``,
 from __future__ import annotations
 
 from storelift.operators import conversion as C
+from storelift.operators import encoding as E
+from storelift.operators import procedures as PR
+from storelift.operators import simulated as SIM
 from storelift.operators import profiles as P
 from storelift.operators import quality as Q
 from storelift.operators import segments as S
 from storelift.operators import timing as T
 from storelift.operators import traffic as R
 from storelift.sources import action_log as L
+from storelift.sources import picks as PK
+from storelift.sources import sim_log as SL
 
 # Derived tables in dependency order: name -> SQL over earlier names.
 _VIEWS = (
@@ -30,6 +35,12 @@ _VIEWS = (
     ("arrival", R.ARRIVAL_RATES_SQL),
     ("expected_traffic", R.EXPECTED_TRAFFIC_SQL),
     ("gaps", T.TIME_TO_NEXT_EVENT_SQL),
+    ("sim", SL.INGEST_SIM_LOG_SQL),
+    ("sim_profiles", SIM.SIM_USER_PROFILES_SQL),
+    ("sim_summary", SIM.SIM_RUN_SUMMARY_SQL),
+    ("sim_winners", SIM.SIM_RUN_WINNER_SQL),
+    ("latest_picks", PK.LATEST_PROCEDURE_PICKS_SQL),
+    ("agreement", PR.PROCEDURE_AGREEMENT_SQL),
 )
 
 _PREFIX = "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in _VIEWS) + "\n"
@@ -101,5 +112,17 @@ def reference_sql() -> dict[str, str]:
         "late_rows_report": statement(Q.LATE_ROWS_REPORT_SQL),
         "duplicate_rows_report": Q.DUPLICATE_ROWS_REPORT_SQL,
         "dedupe_action_log": statement(Q.DEDUPE_ACTION_LOG_SQL),
-        "ingest_action_log": view("clean"),
+        "encode_user_ids": statement(E.ENCODE_USER_IDS_SQL),
+        "encode_store_ids": statement(E.ENCODE_STORE_IDS_SQL),
+        "ingest_sim_log": view("sim"),
+        "experiment_clock": statement(SIM.EXPERIMENT_CLOCK_SQL),
+        "sim_run_summary": view("sim_summary"),
+        "sim_run_winner": view("sim_winners"),
+        "sim_run_validity": statement(SIM.SIM_RUN_VALIDITY_SQL),
+        "stopped_runs_report": statement(SIM.STOPPED_RUNS_REPORT_SQL),
+        "sim_winner_share": statement(SIM.SIM_WINNER_SHARE_SQL),
+        "sim_cutoff_rates": statement(SIM.SIM_CUTOFF_RATES_SQL),
+        "latest_procedure_picks": view("latest_picks"),
+        "procedure_agreement": view("agreement"),
+        "earliest_reliable_cutoff": statement(PR.EARLIEST_RELIABLE_CUTOFF_SQL),
     }

@@ -1,0 +1,42 @@
+"""A commit ledger: which loads of an incremental job are done.
+
+The ledger is a small Parquet table appended to after each load's output is
+fully written. A load listed there is never applied again; a load that
+stopped before its ledger row was written is re-run from the start and
+overwrites its own partial output. Readers trust only what the ledger lists.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LEDGER_SCHEMA = "load_id string, version bigint, committed_at timestamp_ntz"
+
+
+class Ledger:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def table(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+
+    def has(self, load_id: str) -> bool:
+        return not self.table().filter(F.col("load_id") == load_id).isEmpty()
+
+    def committed_ids(self) -> DataFrame:
+        return self.table().select("load_id").distinct()
+
+    def latest(self, column: str = "version") -> int | None:
+        return self.table().agg(F.max(column)).first()[0]
+
+    def record(self, load_id: str, version: int | None = None) -> None:
+        row = [(load_id, version, dt.datetime.now().replace(microsecond=0))]
+        self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
