@@ -463,3 +463,80 @@ def sim_behaviour_repeats(spark, base_dir):
     from storelift.operators.simulated import sim_behaviour_repeats as run
     s = SimTables(spark, base_dir)
     return run(s.profiles, segments.repeat_distribution(Tables(spark, base_dir).valid))
+
+
+# Jobs that write tables -----------------------------------------------------
+
+def ingest_action_log(spark, base_dir):
+    """Write the clean log and quarantine under the checkpoint folder; return the clean log."""
+    from storelift.session import new_output_dir
+    from storelift.sources.action_log import ingest_action_log as ingest
+    return ingest(raw_log(spark, base_dir), new_output_dir(spark, "ingest_action_log"))
+
+
+def write_event_log(spark, base_dir):
+    from storelift.session import new_output_dir
+    from storelift.sources.event_csv import write_event_log as write
+    return write(clean(spark, base_dir), new_output_dir(spark, "write_event_log"))
+
+
+def analyze_test(spark, base_dir):
+    from storelift.plans.analyze import analyze_test as run
+    from storelift.session import new_output_dir
+    return run(raw_log(spark, base_dir), new_output_dir(spark, "analyze_test")).segments
+
+
+def evaluate_procedures(spark, base_dir):
+    from storelift.plans.evaluate import evaluate_procedures as run
+    from storelift.session import new_output_dir
+    return run(
+        spark.read.parquet(table_path(base_dir, "sim_log")),
+        spark.read.parquet(table_path(base_dir, "sim_runs")),
+        spark.read.parquet(table_path(base_dir, "procedure_picks")),
+        new_output_dir(spark, "evaluate_procedures"),
+    )
+
+
+def merge_action_batches(spark, base_dir):
+    from storelift.plans.batches import merge_action_batches as run
+    from storelift.session import new_output_dir
+    return run(raw_log(spark, base_dir), new_output_dir(spark, "merge_action_batches"))
+
+
+def upsert_user_profiles(spark, base_dir):
+    from storelift.plans.batches import upsert_user_profiles as run
+    from storelift.session import new_output_dir
+    return run(raw_log(spark, base_dir), new_output_dir(spark, "upsert_user_profiles"))
+
+
+# Streams --------------------------------------------------------------------
+
+def stream_user_profiles(spark, base_dir):
+    from storelift.session import new_output_dir
+    from storelift.streaming.profiles import stream_user_profiles as run
+    return run(spark, table_path(base_dir, "action_log"), new_output_dir(spark, "stream_user_profiles"))
+
+
+def stream_hourly_arrivals(spark, base_dir):
+    from storelift.session import new_output_dir
+    from storelift.streaming.profiles import stream_hourly_arrivals as run
+    return run(spark, table_path(base_dir, "action_log"), new_output_dir(spark, "stream_hourly_arrivals"))
+
+
+def stream_variant_conversions(spark, base_dir):
+    from storelift.session import new_output_dir
+    from storelift.streaming.profiles import stream_variant_conversions as run
+    return run(spark, table_path(base_dir, "action_log"), new_output_dir(spark, "stream_variant_conversions"))
+
+
+def stream_hourly_unique_visitors(spark, base_dir):
+    from storelift.session import new_output_dir
+    from storelift.streaming.visitors import stream_hourly_unique_visitors as run
+    return run(spark, table_path(base_dir, "action_log"), new_output_dir(spark, "stream_hourly_unique_visitors"))
+
+
+def stream_latest_procedure_picks(spark, base_dir):
+    from storelift.session import new_output_dir
+    from storelift.streaming.decisions import stream_latest_procedure_picks as run
+    return run(spark, table_path(base_dir, "procedure_picks"),
+               new_output_dir(spark, "stream_latest_procedure_picks"))

@@ -125,4 +125,22 @@ def reference_sql() -> dict[str, str]:
         "latest_procedure_picks": view("latest_picks"),
         "procedure_agreement": view("agreement"),
         "earliest_reliable_cutoff": statement(PR.EARLIEST_RELIABLE_CUTOFF_SQL),
+        "analyze_test": view("evidence"),
+        "evaluate_procedures": view("agreement"),
+        "merge_action_batches": view("clean"),
+        "upsert_user_profiles": statement(
+            "SELECT user_id, variant, start_time, n_entry, n_view, n_conversion, active_actions, "
+            "validity_score, behaviour FROM profiles"
+        ),
+        "stream_user_profiles": statement(
+            "SELECT user_id, variant, start_time, n_entry, n_view, n_conversion, active_actions, "
+            "validity_score, behaviour FROM profiles"
+        ),
+        "stream_hourly_arrivals": statement(
+            "SELECT start_date, start_hour, CAST(count(*) AS BIGINT) AS n_users FROM profiles GROUP BY ALL"
+        ),
+        "stream_variant_conversions": view("rates"),
+        "stream_latest_procedure_picks": statement(
+            "SELECT run_id, procedure, cutoff_hour, picked_store, decided_at FROM latest_picks"
+        ),
     }

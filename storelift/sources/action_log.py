@@ -115,7 +115,7 @@ def ingest_action_log(raw: DataFrame, table_path: str) -> DataFrame:
     """
     bad = F.col("reason").isNotNull()
     staged = classify(raw).select(
-        *_typed_or_null(),
+        *typed_or_null(),
         F.when(bad, F.col("uId")).alias("raw_uId"),
         F.when(bad, F.col("storeId")).alias("raw_storeId"),
         F.when(bad, F.col("action")).alias("raw_action"),
@@ -128,7 +128,8 @@ def ingest_action_log(raw: DataFrame, table_path: str) -> DataFrame:
     return read_clean_table(raw.sparkSession, table_path)
 
 
-def _typed_or_null() -> list[Column]:
+def typed_or_null() -> list[Column]:
+    """Typed clean-log columns of a classified row, NULL when the row failed."""
     ok = F.col("reason").isNull()
     return [
         F.when(ok, F.col("uId")).alias("user_id"),
