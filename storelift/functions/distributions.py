@@ -35,7 +35,7 @@ def beta_range(a: float, b: float) -> tuple[float, float]:
 def beta_pdf(x: np.ndarray, a: float, b: float) -> np.ndarray:
     la = 0.0 if a == 1 else (a - 1) * np.log(x)
     lb = 0.0 if b == 1 else (b - 1) * np.log1p(-x)
-    return np.exp(la + lb - _log_beta_fn(a, b))
+    return np.exp(la + lb - _log_beta_fn(a, b)) * np.ones_like(x)
 
 
 def _cumtrapz(y: np.ndarray, x: np.ndarray) -> np.ndarray:

@@ -22,18 +22,39 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _digit(c: Column) -> Column:
+    return (c >= "0") & (c <= "9")
+
+
+def _parse_cut_strict(cut: Column) -> Column:
+    head = F.regexp_extract(cut, r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,2})?)", 1)
+    return F.when(cut.rlike(_CUT_SHAPE), F.translate(head, "T", " ").try_cast("timestamp_ntz"))
+
+
 def parse_event_time(text: Column | str) -> Column:
     """Zone-less timestamp from the first 22 characters of a raw time text.
 
     The cut keeps hundredths of a second. 'T' between date and time reads as a
     space, a zone suffix is ignored (not applied), and any text that does not
     form a valid calendar date and clock time gives NULL.
+
+    The common layout ``yyyy-MM-dd HH:mm:ss.ff`` is recognised by fixed
+    character positions and parsed by Spark's built-in cast; only texts of
+    another shape go through the regular-expression check.
     """
     text = _col(text)
     cut = F.substring(text, 1, 22)
-    head = F.regexp_extract(cut, r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,2})?)", 1)
-    clean = F.translate(head, "T", " ")
-    return F.when(cut.rlike(_CUT_SHAPE), clean.try_cast("timestamp_ntz"))
+
+    def ch(i: int) -> Column:
+        return F.substring(cut, i, 1)
+
+    common = (
+        (F.length(cut) == 22) & _digit(ch(1)) & (ch(5) == "-") & (ch(8) == "-")
+        & ch(11).isin(" ", "T") & (ch(14) == ":") & (ch(17) == ":") & (ch(20) == ".")
+        & _digit(ch(21)) & _digit(ch(22))
+    )
+    fast = F.when(common, cut.try_cast("timestamp_ntz"))
+    return F.coalesce(fast, F.when(~common, _parse_cut_strict(cut)))
 
 
 def fraction_micros(text: Column | str) -> Column:
@@ -43,9 +64,16 @@ def fraction_micros(text: Column | str) -> Column:
     Meant as a tie-breaker that keeps the order the uncut text had.
     """
     text = _col(text)
+    six = F.substring(text, 21, 6)
+    fast = F.when(
+        (F.substring(text, 20, 1) == ".") & _digit(F.substring(text, 21, 1)),
+        F.rpad(six, 6, "0").try_cast("bigint"),
+    )
     digits = F.regexp_extract(text, _DATETIME_HEAD, 3)
-    six = F.rpad(F.substring(digits, 2, 6), 6, "0")
-    return F.when(digits == "", F.lit(0).cast("bigint")).otherwise(six.cast("bigint"))
+    slow = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(
+        F.rpad(F.substring(digits, 2, 6), 6, "0").cast("bigint")
+    )
+    return F.coalesce(fast, slow)
 
 
 def weekday(ts: Column | str) -> Column:

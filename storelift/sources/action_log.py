@@ -33,13 +33,17 @@ def require_columns(raw: DataFrame) -> None:
 
 
 def canonical_action(action: Column | str) -> Column:
-    """Trimmed action matched to the vocabulary ignoring case, else 'other'."""
+    """Trimmed action matched to the vocabulary ignoring case, else 'other'.
+
+    Rows already spelled exactly (nearly all) are matched directly; only the
+    rest pay for trimming and case folding, which is costly per row.
+    """
     action = F.col(action) if isinstance(action, str) else action
     key = F.lower(F.trim(action))
-    expr = F.lit(spec.OTHER_ACTION)
+    folded = F.lit(spec.OTHER_ACTION)
     for name in reversed(spec.KNOWN_ACTIONS):
-        expr = F.when(key == name.lower(), F.lit(name)).otherwise(expr)
-    return expr
+        folded = F.when(key == name.lower(), F.lit(name)).otherwise(folded)
+    return F.when(action.isin(*spec.KNOWN_ACTIONS), action).otherwise(folded)
 
 
 def clean_variant(store: Column | str) -> Column:
@@ -88,8 +92,26 @@ def _typed(classified: DataFrame) -> DataFrame:
 
 
 def clean_log(raw: DataFrame) -> DataFrame:
-    """Rows that pass validation, typed. Exact duplicates stay, once per copy."""
-    return _typed(classify(raw).filter(F.col("reason").isNull()))
+    """Rows that pass validation, typed. Exact duplicates stay, once per copy.
+
+    The null checks come first so they reach the Parquet scan as pushed
+    filters; the time text is parsed once in the typed projection and rows
+    whose text does not parse are dropped after it.
+    """
+    require_columns(raw)
+    present = (
+        F.col("uId").isNotNull() & F.col("storeId").isNotNull()
+        & F.col("action").isNotNull() & F.col("eventTime").isNotNull()
+    )
+    typed = raw.filter(present).select(
+        F.col("uId").alias("user_id"),
+        clean_variant("storeId").alias("variant"),
+        canonical_action("action").alias("action"),
+        parse_event_time("eventTime").alias("event_time"),
+        fraction_micros("eventTime").alias("seq"),
+        F.col("receivedAt").alias("received_at"),
+    )
+    return typed.filter(F.col("event_time").isNotNull())
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
