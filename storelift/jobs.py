@@ -430,7 +430,11 @@ def sim_winner_share(spark, base_dir):
 
 
 def latest_procedure_picks(spark, base_dir):
-    return SimTables(spark, base_dir).picks
+    """Latest decision per key, upserted into a decisions table under the checkpoint folder."""
+    from storelift.session import new_output_dir
+    from storelift.sources.picks import DecisionsTable
+    table = DecisionsTable(spark, new_output_dir(spark, "latest_procedure_picks"))
+    return table.upsert(spark.read.parquet(table_path(base_dir, "procedure_picks")), load_id="all")
 
 
 def procedure_agreement(spark, base_dir):
@@ -540,3 +544,13 @@ def stream_latest_procedure_picks(spark, base_dir):
     from storelift.streaming.decisions import stream_latest_procedure_picks as run
     return run(spark, table_path(base_dir, "procedure_picks"),
                new_output_dir(spark, "stream_latest_procedure_picks"))
+
+
+def parse_event_time(spark, base_dir):
+    from storelift.sources.action_log import parse_event_time_texts
+    return parse_event_time_texts(raw_log(spark, base_dir))
+
+
+def one_hot_actions(spark, base_dir):
+    from storelift.operators.encoding import one_hot_actions as run
+    return run(clean(spark, base_dir))

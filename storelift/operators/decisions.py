@@ -222,3 +222,27 @@ def assign_variants(users: DataFrame, variants: DataFrame, seed: int = 0) -> Dat
     return users.select("user_id", bucket.alias("_bucket")).join(
         F.broadcast(numbered), "_bucket"
     ).select("user_id", "assigned_variant")
+
+
+# Reference SQL (DuckDB dialect) over ``valid``, ``rates`` and ``profiles``.
+WINNER_BY_CUTOFF_SQL = r"""
+WITH b AS (SELECT min(start_date) AS f, max(start_date) AS l FROM valid),
+grid AS (SELECT CAST(d AS DATE) AS date, r.variant FROM b, rates r, range(b.f, b.l + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+daily AS (SELECT start_date AS date, variant, count_if(n_view = 1) AS e, sum(n_conversion) AS c FROM valid GROUP BY ALL),
+cum AS (
+  SELECT g.date, g.variant,
+    CAST(sum(coalesce(d.e, 0)) OVER w AS BIGINT) AS cum_exposed,
+    CAST(sum(coalesce(d.c, 0)) OVER w AS BIGINT) AS cum_conversions
+  FROM grid g LEFT JOIN daily d USING (date, variant)
+  WINDOW w AS (PARTITION BY g.variant ORDER BY g.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), rated AS (
+  SELECT *, CASE WHEN cum_exposed > 0 THEN cum_conversions / cum_exposed END AS cum_rate FROM cum
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY cum_rate DESC NULLS LAST, variant) = 1 AS is_leader
+  FROM rated
+), best AS (SELECT variant FROM rates ORDER BY conversion_rate DESC NULLS LAST, variant LIMIT 1)
+SELECT date, variant, cum_exposed, cum_conversions, cum_rate, is_leader,
+  coalesce(max(CASE WHEN is_leader THEN variant END) OVER (PARTITION BY date) = (SELECT variant FROM best), false)
+    AS leader_is_final
+FROM ranked
+"""

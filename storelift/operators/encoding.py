@@ -62,3 +62,23 @@ ENCODE_STORE_IDS_SQL = r"""
 SELECT variant, CAST(row_number() OVER (ORDER BY variant) - 1 AS VARCHAR) AS code
 FROM (SELECT DISTINCT variant FROM clean)
 """
+
+
+def one_hot_actions(log: DataFrame) -> DataFrame:
+    """Every clean row with one 0/1 column per known action ('other' rows all 0)."""
+    from storelift import spec
+
+    return log.select(
+        "user_id", "variant", "action", "event_time",
+        *[(F.col("action") == a).cast("bigint").alias(a) for a in spec.KNOWN_ACTIONS],
+    )
+
+
+ONE_HOT_ACTIONS_SQL = r"""
+SELECT user_id, variant, action, event_time,
+  CAST(action = 'serverInit' AS BIGINT) AS serverInit, CAST(action = 'viewAppPage' AS BIGINT) AS viewAppPage,
+  CAST(action = 'appRedirect' AS BIGINT) AS appRedirect, CAST(action = 'appPageScroll' AS BIGINT) AS appPageScroll,
+  CAST(action = 'galleryScroll' AS BIGINT) AS galleryScroll, CAST(action = 'rmd' AS BIGINT) AS rmd,
+  CAST(action = 'openReviews' AS BIGINT) AS openReviews
+FROM clean
+"""

@@ -9,6 +9,7 @@ table expressions over the raw tables (``action_log``, ``store_variants``,
 from __future__ import annotations
 
 from storelift.operators import conversion as C
+from storelift.operators import decisions as DC
 from storelift.operators import encoding as E
 from storelift.operators import procedures as PR
 from storelift.operators import simulated as SIM
@@ -126,6 +127,10 @@ def reference_sql() -> dict[str, str]:
         "procedure_agreement": view("agreement"),
         "earliest_reliable_cutoff": statement(PR.EARLIEST_RELIABLE_CUTOFF_SQL),
         "analyze_test": view("evidence"),
+        "parse_event_time": L.PARSE_EVENT_TIME_SQL,
+        "unmatched_store_rows": L.UNMATCHED_STORE_ROWS_SQL,
+        "one_hot_actions": statement(E.ONE_HOT_ACTIONS_SQL),
+        "winner_by_cutoff": statement(DC.WINNER_BY_CUTOFF_SQL),
         "evaluate_procedures": view("agreement"),
         "merge_action_batches": view("clean"),
         "ingest_action_log": view("clean"),

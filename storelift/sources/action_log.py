@@ -236,3 +236,58 @@ WITH t AS (
 )
 SELECT reason, CAST(count(*) AS BIGINT) AS n_rows FROM r WHERE reason IS NOT NULL GROUP BY reason
 """
+
+
+def parse_event_time_texts(raw: DataFrame) -> DataFrame:
+    """Each distinct non-null raw time text with its parsed time and calendar parts."""
+    from storelift.functions.time import hour_of_day, is_weekend, weekday
+
+    texts = raw.select(F.col("eventTime").alias("event_time_text")).filter(
+        F.col("event_time_text").isNotNull()
+    ).distinct()
+    parsed = texts.select("event_time_text", parse_event_time("event_time_text").alias("event_time"))
+    ok = F.col("event_time").isNotNull()
+    return parsed.select(
+        "event_time_text", "event_time",
+        F.when(ok, fraction_micros("event_time_text")).alias("seq"),
+        F.to_date("event_time").alias("event_date"),
+        weekday("event_time").alias("weekday"),
+        is_weekend(weekday("event_time")).alias("weekend"),
+        hour_of_day("event_time").alias("hour"),
+    )
+
+
+PARSE_EVENT_TIME_SQL = r"""
+WITH t AS (SELECT DISTINCT eventTime AS event_time_text FROM action_log WHERE eventTime IS NOT NULL),
+p AS (
+  SELECT event_time_text,
+    CASE WHEN regexp_matches(substring(event_time_text, 1, 22),
+           '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,2})?([Z+-].*)?$')
+         THEN try_cast(replace(regexp_extract(substring(event_time_text, 1, 22),
+           '^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,2})?)', 1), 'T', ' ') AS TIMESTAMP) END AS event_time
+  FROM t
+)
+SELECT event_time_text, event_time,
+  CASE WHEN event_time IS NULL THEN NULL
+       WHEN regexp_extract(event_time_text, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\.(\d+)', 1) = '' THEN 0
+       ELSE CAST(rpad(substring(regexp_extract(event_time_text,
+         '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\.(\d+)', 1), 1, 6), 6, '0') AS BIGINT) END AS seq,
+  CAST(event_time AS DATE) AS event_date, CAST(isodow(event_time) - 1 AS BIGINT) AS weekday,
+  isodow(event_time) - 1 >= 5 AS weekend, CAST(hour(event_time) AS BIGINT) AS hour
+FROM p
+"""
+
+UNMATCHED_STORE_ROWS_SQL = r"""
+WITH passing AS (
+  SELECT storeId AS raw_store_id, lower(trim(storeId)) AS variant, uId FROM action_log
+  WHERE uId IS NOT NULL AND storeId IS NOT NULL AND action IS NOT NULL AND eventTime IS NOT NULL
+    AND regexp_matches(substring(eventTime, 1, 22),
+          '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,2})?([Z+-].*)?$')
+    AND try_cast(replace(regexp_extract(substring(eventTime, 1, 22),
+          '^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,2})?)', 1), 'T', ' ') AS TIMESTAMP) IS NOT NULL
+), live AS (SELECT DISTINCT lower(trim(storeId)) AS variant FROM store_variants WHERE in_split),
+known AS (SELECT DISTINCT lower(trim(storeId)) AS variant FROM store_variants)
+SELECT raw_store_id, variant, variant IN (SELECT variant FROM known) AS known,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT uId) AS BIGINT) AS n_users
+FROM passing WHERE variant NOT IN (SELECT variant FROM live) GROUP BY raw_store_id, variant
+"""
