@@ -52,8 +52,8 @@ PROCEDURE_AGREEMENT_SQL = r"""
 WITH j AS (SELECT p.*, w.winner FROM latest_picks p
            JOIN (SELECT * FROM sim_winners WHERE finished AND winner IS NOT NULL) w USING (run_id))
 SELECT procedure, cutoff_hour, CAST(count(*) AS BIGINT) AS n_runs, CAST(count(picked_store) AS BIGINT) AS n_decided,
-  CAST(count_if(picked_store = winner) AS BIGINT) AS n_agree, count_if(picked_store = winner) / count(*) AS agreement,
-  CASE WHEN count(picked_store) > 0 THEN count_if(picked_store = winner) / count(picked_store) END
+  CAST(count_if(coalesce(picked_store = winner, false)) AS BIGINT) AS n_agree, count_if(coalesce(picked_store = winner, false)) / count(*) AS agreement,
+  CASE WHEN count(picked_store) > 0 THEN count_if(coalesce(picked_store = winner, false)) / count(picked_store) END
     AS decided_agreement
 FROM j GROUP BY ALL
 """
