@@ -11,9 +11,10 @@ Two tables are kept this way:
 * the typed log: each batch's clean and quarantined rows go to their own
   partition (dynamic partition overwrite), and readers keep only the
   partitions the ledger lists;
-* the user profiles: a per-(user, variant) state of counts, first-row key
-  and start time is merged with each batch's partial state (sums and
-  minimums), so late rows for users already profiled update them in place.
+* the user profiles: each batch's per-(user, variant) partial state of
+  counts, first-row key and start time is appended as a layer and folded
+  with the earlier ones by sums and minimums, so late rows for users
+  already profiled update them in place.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from storelift.functions.time import ntz_micros
 from storelift.operators.profiles import finalize_profiles, merge_states, user_state
 from storelift.sources.action_log import typed_or_null, classify, clean_log
+from storelift.sources.layered import LAYER_COLUMN, LayeredTable
 from storelift.sources.ledger import Ledger
 
 DEFAULT_BATCH_HOURS = 24
@@ -114,17 +116,23 @@ def read_committed_log(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def profile_state_table(spark: SparkSession, table_path: str) -> LayeredTable:
+    """Per-(user, variant) partial states, folded by summing counts and taking minimums."""
+    return LayeredTable(spark, f"{table_path}/state", lambda rows: merge_states(rows.drop(LAYER_COLUMN)))
+
+
 def upsert_user_profiles(raw: DataFrame, table_path: str, hours: int = DEFAULT_BATCH_HOURS,
                          max_batches: int | None = None) -> DataFrame:
     """Merge each pending batch into the profile state; returns the current profiles.
 
-    Each load writes a new state version (previous state plus the batch's
-    partial state, merged per (user, variant)), then records it. Profiles
-    are derived from the latest recorded state.
+    Each load appends only the batch's partial state (one row per
+    (user, variant) it touched) as a layer of the state table, so a batch
+    costs its own rows; compaction folds layers into the base now and then.
+    Profiles are derived from the folded state.
     """
     spark = raw.sparkSession
-    ledger = Ledger(spark, f"{table_path}/_ledger")
-    done = {r.load_id for r in ledger.committed_ids().collect()}
+    table = profile_state_table(spark, table_path)
+    done = {r.load_id for r in table.layers.committed_ids().collect()}
     loaded = 0
     for start in batch_starts(raw, hours):
         bid = _batch_id(start)
@@ -132,25 +140,13 @@ def upsert_user_profiles(raw: DataFrame, table_path: str, hours: int = DEFAULT_B
             continue
         if max_batches is not None and loaded >= max_batches:
             break
-        partial = user_state(clean_log(batch_rows(raw, start, hours)))
-        current = _current_state(spark, table_path, ledger)
-        merged = partial if current is None else merge_states(current.unionByName(partial))
-        version = (ledger.latest("version") or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{table_path}/state/version={version:08d}")
-        ledger.record(bid, version=version)
+        table.append(user_state(clean_log(batch_rows(raw, start, hours))), load_id=bid)
         loaded += 1
     return current_profiles(spark, table_path)
 
 
-def _current_state(spark: SparkSession, table_path: str, ledger: Ledger) -> DataFrame | None:
-    version = ledger.latest("version")
-    if version is None:
-        return None
-    return spark.read.parquet(f"{table_path}/state/version={version:08d}")
-
-
 def current_profiles(spark: SparkSession, table_path: str) -> DataFrame:
-    state = _current_state(spark, table_path, Ledger(spark, f"{table_path}/_ledger"))
+    state = profile_state_table(spark, table_path).current()
     if state is None:
         raise ValueError(f"no profile state committed under {table_path}")
     return finalize_profiles(state).select(*UPSERT_PROFILE_COLUMNS)

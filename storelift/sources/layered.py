@@ -1,0 +1,128 @@
+"""A keyed table kept current by small appended layers and periodic compaction.
+
+Incremental loads and streaming micro-batches change a few keys of a large
+state table. Rewriting the whole table per load would cost O(state) each
+time, so each load writes only its own rows as a new layer and records it in
+the table's ledger. Readers take the last compacted base plus the recorded
+layers after it and fold them per key with the table's merge rule (latest
+row per key, or summing partial aggregates).
+
+Once the layers since the base hold more rows than ``compact_ratio`` times
+the base (or there are ``max_layers`` of them), the load also writes a new
+compacted base and records it in a second ledger. Bases grow geometrically
+relative to the rows written since, so a load costs its own rows plus an
+amortised constant share of them, and a read folds at most the base and a
+bounded set of layers.
+
+Every step is safe to repeat: a load or compaction that stops before its
+ledger row is written is redone and overwrites its own partial folder, and
+readers trust only what the ledgers list.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from storelift.sources.ledger import Ledger
+
+LAYER_COLUMN = "layer"
+
+DEFAULT_COMPACT_RATIO = 0.25
+DEFAULT_MAX_LAYERS = 16
+
+
+def latest_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge rule for layers that carry full new values: the newest layer wins.
+
+    One ``max_by`` per value column keeps fixed-width buffers, so the fold is
+    a hash aggregate with map-side combining.
+    """
+
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != LAYER_COLUMN]
+        return rows.groupBy(*keys).agg(*[F.max_by(c, LAYER_COLUMN).alias(c) for c in values])
+
+    return fold
+
+
+class LayeredTable:
+    """Base version plus recorded layers, folded per key on read."""
+
+    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame],
+                 compact_ratio: float = DEFAULT_COMPACT_RATIO, max_layers: int = DEFAULT_MAX_LAYERS):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.fold = fold
+        self.compact_ratio = compact_ratio
+        self.max_layers = max_layers
+        self.layers = Ledger(spark, f"{self.path}/_ledger")
+        self.bases = Ledger(spark, f"{self.path}/_bases")
+
+    def _layer_path(self, n: int) -> str:
+        return f"{self.path}/layers/{LAYER_COLUMN}={n:08d}"
+
+    def _base_path(self, n: int) -> str:
+        return f"{self.path}/base/upto={n:08d}"
+
+    def _status(self) -> tuple[int, int, list[tuple[int, int]]]:
+        """(base layer number, base rows, [(layer, rows)] recorded after the base).
+
+        Both ledgers hold one row per load, so collecting them is small.
+        """
+        base = self.bases.table().orderBy(F.col("version").desc()).select("version", "n_rows").first()
+        base_n, base_rows = (0, 0) if base is None else (base.version, base.n_rows or 0)
+        pending = sorted(
+            (r.version, r.n_rows or 0)
+            for r in self.layers.table().filter(F.col("version") > base_n).select("version", "n_rows").collect()
+        )
+        return base_n, base_rows, pending
+
+    def has(self, load_id: str) -> bool:
+        return self.layers.has(load_id)
+
+    def _folded(self, base_n: int, pending: list[tuple[int, int]]) -> DataFrame | None:
+        parts = []
+        if base_n:
+            parts.append(self.spark.read.parquet(self._base_path(base_n))
+                         .withColumn(LAYER_COLUMN, F.lit(base_n)))
+        if pending:
+            parts.append(self.spark.read.option("basePath", f"{self.path}/layers")
+                         .parquet(*[self._layer_path(n) for n, _ in pending]))
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self.fold(rows)
+
+    def current(self) -> DataFrame | None:
+        base_n, _, pending = self._status()
+        return self._folded(base_n, pending)
+
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Write ``rows`` as the next layer unless ``load_id`` is already recorded."""
+        if self.layers.has(load_id):
+            return
+        last = self.layers.latest("version") or 0
+        n = last + 1
+        path = self._layer_path(n)
+        rows.write.mode("overwrite").parquet(path)
+        written = self.spark.read.parquet(path).count()
+        self.layers.record(load_id, version=n, n_rows=written)
+        self._maybe_compact()
+
+    def _maybe_compact(self) -> None:
+        base_n, base_rows, pending = self._status()
+        pending_rows = sum(r for _, r in pending)
+        # A lone layer over no base has nothing to merge yet; readers fold it as it is.
+        if len(pending) < (1 if base_n else 2):
+            return
+        if pending_rows <= self.compact_ratio * base_rows and len(pending) < self.max_layers:
+            return
+        upto = pending[-1][0]
+        path = self._base_path(upto)
+        self._folded(base_n, pending).write.mode("overwrite").parquet(path)
+        self.bases.record(f"base-{upto}", version=upto, n_rows=self.spark.read.parquet(path).count())

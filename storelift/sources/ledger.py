@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LEDGER_SCHEMA = "load_id string, version bigint, committed_at timestamp_ntz"
+LEDGER_SCHEMA = "load_id string, version bigint, committed_at timestamp_ntz, n_rows bigint"
 
 
 class Ledger:
@@ -37,6 +37,6 @@ class Ledger:
     def latest(self, column: str = "version") -> int | None:
         return self.table().agg(F.max(column)).first()[0]
 
-    def record(self, load_id: str, version: int | None = None) -> None:
-        row = [(load_id, version, dt.datetime.now().replace(microsecond=0))]
+    def record(self, load_id: str, version: int | None = None, n_rows: int | None = None) -> None:
+        row = [(load_id, version, dt.datetime.now().replace(microsecond=0), n_rows)]
         self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)

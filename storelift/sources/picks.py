@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelift.sources.ledger import Ledger
+from storelift.sources.layered import LAYER_COLUMN, LayeredTable
 
 PICK_KEY = ["run_id", "procedure", "cutoff_hour"]
 PICK_COLUMNS = ["run_id", "procedure", "cutoff_hour", "picked_store", "decided_at"]
@@ -50,32 +50,20 @@ def merge_decisions(current: DataFrame | None, new: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rn") == 1).select(*PICK_COLUMNS, F.col("_versions").alias("n_versions"))
 
 
-class DecisionsTable:
-    """A decisions table kept current by upserts, one committed version per load.
+class DecisionsTable(LayeredTable):
+    """A decisions table kept current by upserts.
 
-    Each upsert writes a new version folder and then records it in a ledger,
-    so a load that stops half-way leaves the last committed version intact
-    and can simply be run again.
+    Each load appends its own picks, already reduced to one row per key, as
+    a layer; readers fold the layers with :func:`merge_decisions`, which
+    keeps the latest decision and adds up the version counts. A load that
+    stops half-way is simply run again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.ledger = Ledger(spark, f"{self.path}/_ledger")
-
-    def current(self) -> DataFrame | None:
-        latest = self.ledger.latest("version")
-        if latest is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/version={latest:08d}")
+        super().__init__(spark, path, lambda rows: merge_decisions(None, rows.drop(LAYER_COLUMN)))
 
     def upsert(self, picks: DataFrame, load_id: str) -> DataFrame:
-        if self.ledger.has(load_id):
-            return self.current()
-        version = (self.ledger.latest("version") or 0) + 1
-        merged = merge_decisions(self.current(), picks)
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={version:08d}")
-        self.ledger.record(load_id, version=version)
+        self.append(merge_decisions(None, picks), load_id=load_id)
         return self.current()
 
 

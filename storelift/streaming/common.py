@@ -3,10 +3,11 @@
 Sources read Parquet files as they land in a folder, a bounded number of
 files per micro-batch. The keyed sink keeps a table current by replacing
 rows by key with each micro-batch's updated rows (the output of a stateful
-aggregation in update mode). Every micro-batch writes a new table version and
-then records its epoch in a ledger; a batch replayed after a restart finds
-its epoch recorded (or its partial version overwritten), so nothing is
-applied twice.
+aggregation in update mode). Every micro-batch appends only those rows as a
+layer and records its epoch in a ledger, and compaction folds layers into a
+new base now and then, so a trigger costs what it changed rather than the
+whole table. A batch replayed after a restart finds its epoch recorded (or
+its partial layer overwritten), so nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelift.sources.ledger import Ledger
+from storelift.sources.layered import LayeredTable, latest_per_key
 
 RAW_LOG_SCHEMA = "uId string, storeId string, action string, eventTime string, receivedAt timestamp_ntz"
 PICKS_SCHEMA = (
@@ -33,38 +34,15 @@ def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(path)
 
 
-class KeyedTable:
-    """A table whose rows are replaced by key, one committed version per epoch."""
+class KeyedTable(LayeredTable):
+    """A table whose rows are replaced by key; each epoch appends only the rows it changed."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.ledger = Ledger(spark, f"{self.path}/_ledger")
-
-    def current(self) -> DataFrame | None:
-        version = self.ledger.latest("version")
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/version={version:08d}")
+        super().__init__(spark, path, latest_per_key(keys))
 
     def apply(self, updates: DataFrame, epoch_id: int) -> None:
-        load_id = f"epoch-{epoch_id}"
-        if self.ledger.has(load_id):
-            return
-        updates = updates.persist()
-        try:
-            current = self.current()
-            if current is None:
-                merged = updates
-            else:
-                kept = current.join(updates.select(*self.keys), self.keys, "left_anti")
-                merged = kept.unionByName(updates)
-            version = (self.ledger.latest("version") or 0) + 1
-            merged.write.mode("overwrite").parquet(f"{self.path}/version={version:08d}")
-            self.ledger.record(load_id, version=version)
-        finally:
-            updates.unpersist()
+        """``foreachBatch`` callback: record the micro-batch's updated rows once."""
+        self.append(updates, load_id=f"epoch-{epoch_id}")
 
 
 def run_to_end(writer, checkpoint: str) -> None:

@@ -1,0 +1,76 @@
+"""Layered tables fold to the same result as merging every load at once."""
+
+import random
+import tempfile
+
+from pyspark.sql import functions as F
+
+from storelift.sources.layered import LAYER_COLUMN, LayeredTable, latest_per_key
+
+SCHEMA = "k string, g bigint, v bigint, t timestamp_ntz"
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def _loads(n_loads=12, seed=7):
+    """Made-up keyed updates: a few hot keys touched by most loads, odd rows with null values."""
+    import datetime as dt
+
+    rnd = random.Random(seed)
+    loads = []
+    for i in range(n_loads):
+        keys = {("hot", 0), ("hot", 1)} | {(f"k{rnd.randrange(40)}", rnd.randrange(2)) for _ in range(rnd.randrange(0, 15))}
+        rows = []
+        for k, g in sorted(keys):
+            v = None if rnd.random() < 0.1 else rnd.randrange(-5, 100)
+            rows.append((k, g, v, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i * 10 + g)))
+        loads.append(rows)
+    return loads
+
+
+def test_latest_per_key_matches_replay_of_every_load(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    table = LayeredTable(spark, path, latest_per_key(["k", "g"]), compact_ratio=0.5, max_layers=4)
+    expected = {}
+    for i, rows in enumerate(_loads()):
+        table.append(spark.createDataFrame(rows, SCHEMA), load_id=f"load-{i}")
+        for k, g, v, t in rows:
+            expected[(k, g)] = (k, g, v, t)
+        assert _rows(table.current().select("k", "g", "v", "t")) == sorted(expected.values())
+    assert table.bases.table().count() > 0
+    base_n, _, pending = table._status()
+    assert base_n > 0 and len(pending) < 4
+
+
+def test_summing_fold_and_repeated_loads(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+
+    def fold_sum(rows):
+        return rows.drop(LAYER_COLUMN).groupBy("k").agg(F.sum("v").alias("v"))
+
+    table = LayeredTable(spark, path, fold_sum, compact_ratio=0.25, max_layers=3)
+    totals = {}
+    for i, rows in enumerate(_loads(8, seed=3)):
+        df = spark.createDataFrame([(k, v) for k, _, v, _ in rows], "k string, v bigint")
+        table.append(df, load_id=f"load-{i}")
+        # The same load again (a replay after a restart) changes nothing.
+        table.append(df, load_id=f"load-{i}")
+        for k, _, v, _ in rows:
+            totals.setdefault(k, None)
+            if v is not None:
+                totals[k] = (totals[k] or 0) + v
+    assert _rows(table.current()) == sorted(totals.items())
+    assert table.layers.table().count() == 8
+
+
+def test_unrecorded_partial_layer_is_ignored_then_overwritten(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    table = LayeredTable(spark, path, latest_per_key(["k"]))
+    table.append(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), load_id="one")
+    # A load that wrote its layer and stopped before recording it.
+    spark.createDataFrame([("a", 99)], "k string, v bigint").write.parquet(table._layer_path(2))
+    assert _rows(table.current()) == [("a", 1), ("b", 2)]
+    table.append(spark.createDataFrame([("b", 5)], "k string, v bigint"), load_id="two")
+    assert _rows(table.current()) == [("a", 1), ("b", 5)]
