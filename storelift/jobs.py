@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelift.operators import conversion, profiles, segments, timing, traffic
 from storelift.sources.action_log import load_clean_log, read_action_log
+from storelift.sources.scan import read_large_table
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -381,7 +382,7 @@ class SimTables:
 
         self.spark = spark
         self.runs = spark.read.parquet(table_path(base_dir, "sim_runs"))
-        raw = spark.read.parquet(table_path(base_dir, "sim_log"))
+        raw = read_large_table(spark, table_path(base_dir, "sim_log"))
         self.sim = sim_log.ingest_sim_log(raw, self.runs)
         self.profiles = simulated.sim_user_profiles(self.sim)
         self.summary = simulated.sim_run_summary(self.profiles)
@@ -494,7 +495,7 @@ def evaluate_procedures(spark, base_dir):
     from storelift.plans.evaluate import evaluate_procedures as run
     from storelift.session import new_output_dir
     return run(
-        spark.read.parquet(table_path(base_dir, "sim_log")),
+        read_large_table(spark, table_path(base_dir, "sim_log")),
         spark.read.parquet(table_path(base_dir, "sim_runs")),
         spark.read.parquet(table_path(base_dir, "procedure_picks")),
         new_output_dir(spark, "evaluate_procedures"),

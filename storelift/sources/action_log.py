@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelift import spec
 from storelift.functions.time import fraction_micros, parse_event_time
+from storelift.sources.scan import read_large_table
 
 # Quarantine reasons, in the order they are checked.
 QUARANTINE_REASONS = ("null_user", "null_store", "null_action", "null_time", "bad_time")
@@ -21,7 +22,7 @@ QUARANTINE_REASONS = ("null_user", "null_store", "null_action", "null_time", "ba
 
 def read_action_log(spark: SparkSession, path: str) -> DataFrame:
     """Read the raw log (Parquet) and check that the required columns exist."""
-    raw = spark.read.parquet(path)
+    raw = read_large_table(spark, path)
     require_columns(raw)
     return raw
 
@@ -95,23 +96,28 @@ def clean_log(raw: DataFrame) -> DataFrame:
     """Rows that pass validation, typed. Exact duplicates stay, once per copy.
 
     The null checks come first so they reach the Parquet scan as pushed
-    filters; the time text is parsed once in the typed projection and rows
-    whose text does not parse are dropped after it.
+    filters. The time text is parsed once: a plain filter on the parsed time
+    would be pushed below the projection (and below any repartition of the
+    scan) and parse every text a second time, so rows whose text does not
+    parse are dropped by exploding a zero-or-one element array instead.
     """
     require_columns(raw)
     present = (
         F.col("uId").isNotNull() & F.col("storeId").isNotNull()
         & F.col("action").isNotNull() & F.col("eventTime").isNotNull()
     )
-    typed = raw.filter(present).select(
+    parsed = raw.filter(present).select("*", parse_event_time("eventTime").alias("_parsed"))
+    kept = parsed.select(
+        "*", F.explode(F.when(F.col("_parsed").isNotNull(), F.array("_parsed"))).alias("_event_time")
+    )
+    return kept.select(
         F.col("uId").alias("user_id"),
         clean_variant("storeId").alias("variant"),
         canonical_action("action").alias("action"),
-        parse_event_time("eventTime").alias("event_time"),
+        F.col("_event_time").alias("event_time"),
         fraction_micros("eventTime").alias("seq"),
         F.col("receivedAt").alias("received_at"),
     )
-    return typed.filter(F.col("event_time").isNotNull())
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
