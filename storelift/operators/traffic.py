@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from storelift.functions.time import hour_of_day, is_weekend, truncate_to_hour, weekday
 from storelift.operators.profiles import valid_users
@@ -47,21 +48,32 @@ def observed_days(trimmed: DataFrame) -> DataFrame:
 def arrival_rates(valid: DataFrame) -> DataFrame:
     """Mean valid users per hour of day, for weekdays and for weekends.
 
-    Empty when the valid users span two dates or fewer.
+    Empty when the valid users span two dates or fewer (dropping the first
+    and the last date then leaves nothing). One partial-combining aggregate
+    turns the users into (date, hour) cells, at most 24 per calendar date;
+    the first and last dates and the days per day type are taken over those
+    cells, so the users are read once and no scalar subquery re-plans them.
     """
-    bounds = experiment_bounds(valid)
-    trimmed = trim_boundary_dates(valid, bounds)
-    hourly = hourly_traffic(trimmed)
-    days = observed_days(trimmed)
-    n_dates = bounds.select("n_dates").scalar()
-    return (
-        hourly.join(F.broadcast(days), "weekend")
-        .filter(n_dates > 2)
-        .select(
-            "weekend",
-            F.col("start_hour").alias("hour"),
-            (F.col("n_users") / F.col("n_days")).alias("rate"),
-        )
+    cells = valid.groupBy("start_date", "weekend", "start_hour").agg(
+        F.count(F.lit(1)).alias("n_users")
+    )
+    # The cell table grows with the calendar, not with the users.
+    span = Window.partitionBy()
+    interior = cells.select(
+        "*",
+        F.min("start_date").over(span).alias("first_date"),
+        F.max("start_date").over(span).alias("last_date"),
+    ).filter((F.col("start_date") != F.col("first_date")) & (F.col("start_date") != F.col("last_date")))
+    day_type = Window.partitionBy("weekend")
+    with_days = interior.select(
+        "*", F.size(F.collect_set("start_date").over(day_type)).alias("n_days")
+    )
+    return with_days.groupBy("weekend", "start_hour", "n_days").agg(
+        F.sum("n_users").alias("n_users")
+    ).select(
+        "weekend",
+        F.col("start_hour").alias("hour"),
+        (F.col("n_users") / F.col("n_days")).alias("rate"),
     )
 
 
