@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelift.operators import conversion, profiles, segments, timing, traffic
 from storelift.sources.action_log import load_clean_log, read_action_log
 from storelift.sources.scan import read_large_table
+from storelift.session import ensure_checkpoint_dir
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -36,9 +37,10 @@ def store_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 class Tables:
     """Derived tables of one log, built lazily and shared within a job."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, reuse_profiles: bool = False):
         self.spark = spark
         self.base_dir = base_dir
+        self.reuse_profiles = reuse_profiles
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, build):
@@ -52,7 +54,20 @@ class Tables:
 
     @property
     def profiles(self) -> DataFrame:
-        return self._get("profiles", lambda: profiles.user_profiles(self.log))
+        """One row per user. Jobs that read the profiles several times (for
+        example a prior or a date range as scalar subqueries next to the main
+        aggregate) set ``reuse_profiles``: the profiles are then written once
+        to the shared checkpoint folder and every reader scans that copy
+        instead of aggregating the raw log again. The copy also cuts the
+        lineage, so a lost executor does not send later stages back to the
+        raw scan."""
+        def build():
+            built = profiles.user_profiles(self.log)
+            if self.reuse_profiles:
+                ensure_checkpoint_dir(self.spark)
+                built = built.checkpoint()
+            return built
+        return self._get("profiles", build)
 
     @property
     def valid(self) -> DataFrame:
@@ -175,16 +190,16 @@ def conversion_prior(spark, base_dir):
 
 
 def segment_posterior(spark, base_dir):
-    return Tables(spark, base_dir).posterior
+    return Tables(spark, base_dir, reuse_profiles=True).posterior
 
 
 def score_users(spark, base_dir):
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, reuse_profiles=True)
     return conversion.score_users(t.profiles, t.posterior, t.prior)
 
 
 def expected_conversion(spark, base_dir):
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, reuse_profiles=True)
     return conversion.expected_conversion(t.shares, t.posterior)
 
 
@@ -211,12 +226,12 @@ def labelled_conversion_rates(spark, base_dir):
 
 
 def segment_conversion_report(spark, base_dir):
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, reuse_profiles=True)
     return conversion.segment_conversion_report(t.evidence, t.posterior)
 
 
 def expected_vs_actual_conversion(spark, base_dir):
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, reuse_profiles=True)
     return conversion.expected_vs_actual_conversion(
         conversion.expected_conversion(t.shares, t.posterior), t.profiles
     )
@@ -229,15 +244,15 @@ def experiment_bounds(spark, base_dir):
 
 
 def trim_boundary_dates(spark, base_dir):
-    return Tables(spark, base_dir).trimmed.select("user_id", "start_date", "start_hour", "weekend")
+    return Tables(spark, base_dir, reuse_profiles=True).trimmed.select("user_id", "start_date", "start_hour", "weekend")
 
 
 def hourly_traffic(spark, base_dir):
-    return traffic.hourly_traffic(Tables(spark, base_dir).trimmed)
+    return traffic.hourly_traffic(Tables(spark, base_dir, reuse_profiles=True).trimmed)
 
 
 def observed_days(spark, base_dir):
-    return traffic.observed_days(Tables(spark, base_dir).trimmed)
+    return traffic.observed_days(Tables(spark, base_dir, reuse_profiles=True).trimmed)
 
 
 def arrival_rates(spark, base_dir):
@@ -249,7 +264,7 @@ def expected_traffic(spark, base_dir):
 
 
 def actual_vs_expected_traffic(spark, base_dir):
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, reuse_profiles=True)
     return traffic.actual_vs_expected_traffic(t.valid, t.arrival)
 
 
@@ -330,25 +345,25 @@ def encode_store_ids(spark, base_dir):
 
 def winner_by_cutoff(spark, base_dir):
     from storelift.operators.decisions import winner_by_cutoff as run
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, reuse_profiles=True)
     return run(t.profiles, t.rates, t.bounds)
 
 
 def prob_best_by_cutoff(spark, base_dir):
     from storelift.operators.decisions import prob_best_by_cutoff as run
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, reuse_profiles=True)
     return run(t.profiles, t.rates, t.bounds, t.prior)
 
 
 def posterior_prob_best(spark, base_dir):
     from storelift.operators.decisions import posterior_prob_best as run
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, reuse_profiles=True)
     return run(t.rates, t.prior)
 
 
 def variant_credible_intervals(spark, base_dir):
     from storelift.operators.decisions import variant_credible_intervals as run
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, reuse_profiles=True)
     return run(t.rates, t.prior)
 
 
