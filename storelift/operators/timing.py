@@ -52,16 +52,18 @@ def time_to_next_event(log: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> Data
         F.col("_width").isNotNull().alias("_hot"),
     )
 
-    # First time of each hot slice and the first time of the next slice.
-    heads = sliced.filter("_hot").groupBy("user_id", "_slice").agg(F.min("_t").alias("_head"))
+    order = [F.col(c) for c in spec.ORDER_COLUMNS]
+    w = Window.partitionBy("user_id", "_slice").orderBy(*order)
+    windowed = sliced.select("*", F.lead("_t").over(w).alias("_next"))
+
+    # First time of each hot slice and the first time of the next slice. They
+    # are read off the windowed rows, so both branches share one shuffle of
+    # the log instead of scanning and parsing it again.
+    heads = windowed.filter("_hot").groupBy("user_id", "_slice").agg(F.min("_t").alias("_head"))
     next_head = heads.select(
         "user_id", "_slice",
         F.lead("_head").over(Window.partitionBy("user_id").orderBy("_slice")).alias("_next_head"),
     )
-
-    order = [F.col(c) for c in spec.ORDER_COLUMNS]
-    w = Window.partitionBy("user_id", "_slice").orderBy(*order)
-    windowed = sliced.select("*", F.lead("_t").over(w).alias("_next"))
     joined = windowed.join(F.broadcast(next_head), ["user_id", "_slice"], "left")
     nxt = F.coalesce(F.col("_next"), F.col("_next_head"))
     return joined.select(
