@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelift.operators import conversion, profiles, segments, timing, traffic
 from storelift.sources.action_log import load_clean_log, read_action_log
 from storelift.sources.scan import read_large_table
-from storelift.session import ensure_checkpoint_dir
+from storelift.session import ensure_checkpoint_dir, has_checkpoint_dir
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -60,10 +60,11 @@ class Tables:
         to the shared checkpoint folder and every reader scans that copy
         instead of aggregating the raw log again. The copy also cuts the
         lineage, so a lost executor does not send later stages back to the
-        raw scan."""
+        raw scan. Without a checkpoint folder the profiles stay a lazy plan:
+        the result is the same, only re-planned per reader."""
         def build():
             built = profiles.user_profiles(self.log)
-            if self.reuse_profiles:
+            if self.reuse_profiles and has_checkpoint_dir(self.spark):
                 ensure_checkpoint_dir(self.spark)
                 built = built.checkpoint()
             return built

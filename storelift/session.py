@@ -45,6 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable with the session's folder."""
     if not spark.sparkContext.getCheckpointDir():
