@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 def spread_small_input(df: DataFrame) -> DataFrame:
     """``df`` as is, or round-robin spread when it comes from too few files."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= target:
+    # Planned splits are known without a job. Only when they are few is the
+    # file list fetched, so a table of millions of files is never listed
+    # into the Python driver here.
+    if df.rdd.getNumPartitions() >= target or len(df.inputFiles()) >= target:
         return df
     # Round-robin keeps hot users and repeated rows evenly split; Spark sorts
     # each input partition first, so a retried task gets the same rows.
