@@ -19,13 +19,22 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     # Planned splits are known without a job. Only when they are few is the
     # file list fetched, so a table of millions of files is never listed
     # into the Python driver here.
-    if df.rdd.getNumPartitions() >= target or len(df.inputFiles()) >= target:
+    if _planned_splits(df) >= target or len(df.inputFiles()) >= target:
         return df
     # Round-robin keeps hot users and repeated rows evenly split; Spark sorts
     # each input partition first, so a retried task gets the same rows.
     return df.repartition(target)
 
 
+def _planned_splits(df: DataFrame) -> int:
+    """Partitions of the planned scan, or 0 where the RDD view is unavailable
+    (Spark Connect), in which case the file count decides."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 0
+
+
 def read_large_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table whose rows go through per-row parsing."""
     return spread_small_input(spark.read.parquet(path))
