@@ -108,7 +108,7 @@ def shingle_sets(hashes: np.ndarray, rows: np.ndarray, width: int) -> list[np.nd
             out.append(own[keep])
         elif end > start:
             short = (hashes[start:end] * _SHINGLE[: end - start]).sum(dtype=np.uint64)
-            out.append(mix(np.array([short + _SHINGLE[63 - (end - start)]], np.uint64)))
+            out.append(mix(np.array([short]) + _SHINGLE[63 - (end - start)]))
         else:
             out.append(np.zeros(0, np.uint64))
     return out
