@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelift.llm.mixing import mix_sources
 from storelift.llm.near_duplicates import near_duplicates
+from storelift.llm.packing import pack, token_pieces
 from storelift.llm.token_files import encode_documents
+from storelift.llm.toxicity import ToxicityModel, learn, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,3 +35,31 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"),
     )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    pieces = token_pieces(_table(spark, base_dir, "documents"), _tokenizer(), 1024)
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens"), 1024)
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources to target weights takes."""
+    return mix_sources(_table(spark, base_dir, "documents"))
+
+
+def _label_model(spark: SparkSession, base_dir: str, docs: DataFrame) -> ToxicityModel:
+    """Learned from the labelled documents outside the held-out fifth."""
+    labels = _table(spark, base_dir, "labels").where(~_held_out("doc_id", 5, 0)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return learn(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+
+
+def _held_out(id_column: str, parts: int, part: int) -> Column:
+    return F.coalesce(F.crc32(F.col(id_column).cast("string")) % parts == part, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a lexicon learned from the labels."""
+    docs = _table(spark, base_dir, "documents")
+    scored = toxicity(docs, _label_model(spark, base_dir, docs))
+    return scored.select("doc_id", _held_out("doc_id", 5, 0).alias("held_out"), "score", "predicted")
