@@ -34,6 +34,8 @@ BEGINNINGS = (4, 5, 6, 7, 8)
 #: An entry occurs in so many toxic documents at least, and the lexicon has so many entries at most.
 LEAST_DOCUMENTS = 4
 MOST_ENTRIES = 20_000
+#: Natural logarithm of how many times more common an entry is in toxic documents, at least.
+LEAST_WEIGHT = 3.0
 
 
 def _folding() -> dict[int, str]:
@@ -99,8 +101,8 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = (), prior: float =
     """A model from all rows of (text, toxic), toxic being 1 or 0.
 
     A candidate's weight is the log-odds of meeting it in a toxic rather than a
-    harmless document; those that are clearly more common in toxic ones become
-    entries. Only counts of candidates and of document strengths leave the
+    harmless document; those that are more common in toxic ones than chance
+    explains become entries. Only counts of candidates and of document strengths leave the
     tasks. Rows without a label are ignored; without toxic rows nothing matches.
     """
 
@@ -123,13 +125,19 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = (), prior: float =
     if not toxic or not clean:
         return ToxicityModel({}, exceptions, 0.0, math.log((toxic + prior) / (clean + prior)))
     counted = rows.mapInArrow(candidates, "entry string, toxic long").groupBy("entry").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
-    odds = F.log((F.col("bad") + prior) / (toxic + 2 * prior)) - F.log((F.col("n") - F.col("bad") + prior) / (clean + 2 * prior))
-    doubt = F.sqrt(1 / (F.col("bad") + prior) + 1 / (F.col("n") - F.col("bad") + prior))
+    counted = saved(counted.where(F.col("bad") >= LEAST_DOCUMENTS))
+    harmless, rate = F.col("n") - F.col("bad"), toxic / (toxic + clean)
+    odds = F.log((F.col("bad") + prior) / (toxic + 2 * prior)) - F.log((harmless + prior) / (clean + 2 * prior))
+    # How much less likely the counts are if the word has nothing to do with toxicity; chance reaches
+    # the logarithm of the number of candidates about once.
+    surprise = F.col("bad") * F.log(F.col("bad") / (F.col("n") * rate)) + F.when(
+        harmless > 0, harmless * F.log(harmless / (F.col("n") * (1 - rate)))
+    ).otherwise(0.0)
     kept = (
-        counted.where(F.col("bad") >= LEAST_DOCUMENTS)
-        .withColumn("weight", odds - doubt)
-        .where("weight > 1")
-        .orderBy(F.desc(F.col("weight") * F.sqrt("bad")), "entry")
+        counted.withColumn("weight", odds)
+        .withColumn("surprise", surprise)
+        .where((F.col("weight") > LEAST_WEIGHT) & (F.col("surprise") > math.log(counted.count() + 1)))
+        .orderBy(F.desc("surprise"), "entry")
         .limit(MOST_ENTRIES)
     )
     model = ToxicityModel({r["entry"]: r["weight"] for r in kept.select("entry", "weight").collect()}, exceptions)
