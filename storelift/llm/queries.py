@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelift.llm.host_reputation import page_outcomes, url_verdicts
 from storelift.llm.mixing import mix_sources
 from storelift.llm.near_duplicates import near_duplicates
 from storelift.llm.packing import pack, token_pieces
 from storelift.llm.token_files import encode_documents
 from storelift.llm.toxicity import ToxicityModel, learn, toxicity
+from storelift.llm.warc import archive_pages
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -63,3 +65,27 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     scored = toxicity(docs, _label_model(spark, base_dir, docs))
     return scored.select("doc_id", _held_out("doc_id", 5, 0).alias("held_out"), "score", "predicted")
+
+
+#: Verdicts that hold whatever a host's reputation; the longest fitting rule wins.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether to keep each page, by rules for its URL or the reputation of its host."""
+    pages = _table(spark, base_dir, "pages")
+    outcomes = page_outcomes(pages, _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+    return url_verdicts(pages, outcomes, URL_RULES)
+
+
+def web_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each page as it reads back from newly written archives, repeated payloads as references."""
+    return archive_pages(_table(spark, base_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

@@ -174,7 +174,7 @@ def write_token_files(
                 if writer is None:
                     system, local = fs.FileSystem.from_uri(folder)
                     system.create_dir(local, recursive=True)
-                    writer = TokenFileWriter(system.open_output_stream(f"{local}/{os.path.basename(path)}"))
+                    writer = TokenFileWriter(system.open_output_stream(f"{local}/{os.path.basename(path)}", compression=None))
                 tokens = encoder.encode(batch.column("text").slice(row, stop - row).to_pylist())
                 writer.append(ids.slice(row, stop - row).to_pylist(), [np.append(t, end) for t in tokens])
                 count += stop - row
