@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelift.llm.embedding_duplicates import near_duplicate_vectors
 from storelift.llm.host_reputation import page_outcomes, url_verdicts
 from storelift.llm.mixing import mix_sources
 from storelift.llm.near_duplicates import near_duplicates
@@ -89,3 +90,8 @@ def web_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive_pages(_table(spark, base_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding's links, its group of near copies, and whether it is the one to keep."""
+    return near_duplicate_vectors(_table(spark, base_dir, "embeddings"))
