@@ -13,6 +13,7 @@ from storelift.llm.mixing import mix_sources
 from storelift.llm.near_duplicates import near_duplicates
 from storelift.llm.packing import pack, token_pieces
 from storelift.llm.token_files import encode_documents
+from storelift.llm.top_inner_products import top_inner_products
 from storelift.llm.toxicity import ToxicityModel, learn, toxicity
 from storelift.llm.warc import archive_pages
 
@@ -95,3 +96,8 @@ def web_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each embedding's links, its group of near copies, and whether it is the one to keep."""
     return near_duplicate_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return top_inner_products(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
