@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storelift.llm.embedding_duplicates import near_duplicate_vectors
 from storelift.llm.host_reputation import page_outcomes, url_verdicts
+from storelift.llm.language_scores import language_scores
 from storelift.llm.mixing import mix_sources
 from storelift.llm.near_duplicates import near_duplicates
 from storelift.llm.packing import pack, token_pieces
@@ -101,3 +102,10 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     return top_inner_products(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is under a model of six sevenths of the documents."""
+    return language_scores(
+        _table(spark, base_dir, "documents"), _held_out("doc_id", 7, 2), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    )
