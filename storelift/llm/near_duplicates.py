@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelift.llm.components import connected_components
@@ -255,3 +255,15 @@ def near_duplicates(
         .withColumn("component_id", F.coalesce("component", "id"))
         .select(F.col("id").alias(id_column), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int) -> DataFrame:
+    """The rows of `docs`, all columns unchanged, with one document of each group of near duplicates.
+
+    The one with the smallest id stays; of rows that repeat an id, one stays. Rows with a null id all stay.
+    """
+    found = near_duplicates(docs, id_column, text_column, **options)
+    kept = found.where(F.col("kept") & F.col(id_column).isNotNull()).select(F.col(id_column).alias("_kept")).distinct()
+    repeat = F.row_number().over(Window.partitionBy("_id").orderBy("_id"))
+    first = docs.withColumn("_id", F.col(id_column)).join(kept, F.col("_id") == F.col("_kept"), "left_semi").withColumn("_repeat", repeat)
+    return first.where("_repeat = 1").select(docs.columns).union(docs.where(F.col(id_column).isNull()))

@@ -23,7 +23,7 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def _tokenizer() -> str:
+def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -34,7 +34,7 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place, length and checksum of each document in newly written token files."""
-    return encode_documents(_table(spark, base_dir, "documents"), _tokenizer()).select(
+    return encode_documents(_table(spark, base_dir, "documents"), tokenizer_file()).select(
         "doc_id",
         "start",
         (F.length("tokens") / 4).cast("long").alias("n_tokens"),
@@ -44,7 +44,7 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    pieces = token_pieces(_table(spark, base_dir, "documents"), _tokenizer(), 1024)
+    pieces = token_pieces(_table(spark, base_dir, "documents"), tokenizer_file(), 1024)
     return pack(pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens"), 1024)
 
 
@@ -53,7 +53,7 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix_sources(_table(spark, base_dir, "documents"))
 
 
-def _label_model(spark: SparkSession, base_dir: str, docs: DataFrame) -> ToxicityModel:
+def learned_toxicity(spark: SparkSession, base_dir: str, docs: DataFrame) -> ToxicityModel:
     """Learned from the labelled documents outside the held-out fifth."""
     labels = _table(spark, base_dir, "labels").where(~_held_out("doc_id", 5, 0)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     return learn(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
@@ -66,7 +66,7 @@ def _held_out(id_column: str, parts: int, part: int) -> Column:
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each document is toxic, by a lexicon learned from the labels."""
     docs = _table(spark, base_dir, "documents")
-    scored = toxicity(docs, _label_model(spark, base_dir, docs))
+    scored = toxicity(docs, learned_toxicity(spark, base_dir, docs))
     return scored.select("doc_id", _held_out("doc_id", 5, 0).alias("held_out"), "score", "predicted")
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelift.llm.storage import saved
@@ -161,20 +161,20 @@ def _logistic(x: np.ndarray, label: np.ndarray, n: np.ndarray) -> tuple[float, f
     return float(fit[0]), float(fit[1])
 
 
-def weigh(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]) -> DataFrame:
-    """The columns `keep` of `docs` and the strength of the matches in `text`."""
+def weigh(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...], text_column: str = "text") -> DataFrame:
+    """The columns `keep` of `docs` and the strength of the matches in the text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(shared.value)
         for batch in batches:
-            found = np.array([matcher.weight(x.as_py()) for x in batch.column("text")], float).reshape(-1, 2)
+            found = np.array([matcher.weight(x.as_py()) for x in batch.column(text_column)], float).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(_strength(found[:, 0], found[:, 1]))], [*keep, "strength"]
             )
 
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*keep, "text").mapInArrow(match, f"{kinds}, strength double")
+    return docs.select(*dict.fromkeys([*keep, text_column])).mapInArrow(match, f"{kinds}, strength double")
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -184,5 +184,13 @@ def toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", t
     repeated ids are scored row by row; other columns are ignored.
     """
     rows = weigh(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")), model, ("id",))
-    score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("strength") + F.lit(model.intercept))))
-    return rows.select(F.col("id").alias(id_column), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return rows.select(F.col("id").alias(id_column), _score(model).alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _score(model: ToxicityModel) -> Column:
+    return 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("strength") + F.lit(model.intercept))))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
+    """The rows of `docs`, all columns unchanged, whose score is under 0.5."""
+    return weigh(docs, model, tuple(docs.columns), text_column).where(_score(model) < 0.5).drop("strength")
