@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelift.llm.storage import saved
-from storelift.llm.token_ids import TokenIds
+from storelift.llm.token_ids import token_ids
 from storelift.llm.words import text_slices
 
 #: Length classes; a piece counts as the longest of its class when patterns are made.
@@ -38,7 +38,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TokenIds(tokenizer), np.array([end_id], np.uint32)
+        encoder, end = token_ids(tokenizer), np.array([end_id], np.uint32)
         for batch in batches:
             for row, stop, *_ in text_slices(batch.column("text")):
                 rows = []

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelift.llm.storage import new_folder, saved
-from storelift.llm.token_ids import TokenIds
+from storelift.llm.token_ids import token_ids
 from storelift.llm.words import text_slices
 
 MAGIC = b"TOKPFOR1"
@@ -165,7 +165,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = TokenIds(tokenizer), None
+        encoder, writer = token_ids(tokenizer), None
         part, count, path = TaskContext.get().partitionId(), 0, f"{folder}/{uuid.uuid4().hex}.tokens"
         end = np.array([end_id], np.uint32)
         for batch in batches:

@@ -1,7 +1,7 @@
 """Token ids of whole texts with an existing tokenizer file.
 
 A byte-level BPE vocabulary never merges across a space that follows a word, so
-a text is cut there and each distinct piece is encoded only once per task. The
+a text is cut there and each distinct piece is encoded only once per worker. The
 ids equal those of encoding the text as a whole.
 """
 
@@ -9,14 +9,23 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct pieces that a task remembers before it starts anew.
-REMEMBERED = 400_000
+#: Distinct pieces that a worker process remembers before it starts anew.
+REMEMBERED = 800_000
 #: Characters of text whose new pieces are encoded together.
 _TOGETHER = 1 << 20
+#: Signs that form a token group of their own at the end of a word.
+_SIGNS = ".,;:!?*#$%&|"
+
+
+@lru_cache(maxsize=2)
+def token_ids(path: str) -> TokenIds:
+    """The encoder for a file, shared by all tasks of a worker process."""
+    return TokenIds(path)
 
 
 class TokenIds:
@@ -27,6 +36,8 @@ class TokenIds:
             settings = json.load(file)
         self._tokenizer = Tokenizer.from_str(json.dumps(settings))
         self._tokenizer.encode_special_tokens = True
+        self._tokenizer.model._resize_cache(0)
+        self._signs: dict[str, bytes] = {}
         step = settings.get("pre_tokenizer") or {}
         self._by_piece = (
             settings.get("normalizer") is None
@@ -59,34 +70,50 @@ class TokenIds:
         # Each piece stands for itself and the space before it, or the line feed that it begins with.
         split = [f"\n{text}".replace("\n", " \n").split(" ")[1:] for text in texts]
         self._learn(set().union(*split))
-        out = []
+        out, known = [], self._known.__getitem__
         for text, pieces in zip(texts, split, strict=True):
-            coded = [self._known[p] for p in pieces]
-            if None in coded or " \n" in text:
-                out.append(self._whole(text))
-            else:
-                out.append(np.frombuffer(b"".join(coded), np.uint32)[1:])
+            try:
+                coded = b"".join(map(known, pieces)) if " \n" not in text else None
+            except TypeError:  # a piece that only the whole text decides
+                coded = None
+            out.append(self._whole(text) if coded is None else np.frombuffer(coded, np.uint32)[1:])
         return out
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of each piece, or None where white space before the next space makes them depend on it."""
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        after_space, after_line = [], []
+        after_space: dict[str, None] = {}
+        after_line: dict[str, None] = {}
+        signed = []
         for piece in pieces.difference(self._known):
             if not piece or piece[-1].isspace():
                 self._known[piece] = None
-            else:
-                (after_line if piece[0] == "\n" else after_space).append(piece)
-        # A line feed between pieces is a token of its own and shows where each one ends.
-        mark = self._mark.tobytes()
-        for new, before, own in ((after_space, " ", b""), (after_line, "", mark)):
-            for k in range(0, len(new), 1000):
-                part = new[k : k + 1000]
-                text = "".join([f"{before}{piece.lstrip('\n')}\n" for piece in part])
-                (coded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-                ids = np.array(coded.ids, np.uint32)
-                data, start = ids.tobytes(), 0
-                for piece, end in zip(part, (4 * np.flatnonzero(ids == self._mark[0])).tolist(), strict=True):
-                    self._known[piece] = own + data[start:end]
-                    start = end + 4
+                continue
+            word = piece.rstrip(_SIGNS)
+            if word != piece and word[-1:].isalpha():
+                signed.append((piece, word))
+                if word in self._known:
+                    continue
+                piece = word
+            (after_line if piece[0] == "\n" else after_space)[piece] = None
+        self._encode_pieces(list(after_space), " ", b"")
+        self._encode_pieces(list(after_line), "", self._mark.tobytes())
+        for piece, word in signed:
+            signs = piece[len(word) :]
+            if signs not in self._signs:
+                self._signs[signs] = self._whole(signs).tobytes()
+            self._known[piece] = self._known[word] + self._signs[signs]
+
+    def _encode_pieces(self, pieces: list[str], before: str, own: bytes) -> None:
+        """Remember the ids `own` and those of each piece with `before` in front."""
+        for k in range(0, len(pieces), 1000):
+            part = pieces[k : k + 1000]
+            # A line feed between pieces is a token of its own and shows where each one ends.
+            text = "".join([f"{before}{piece.lstrip('\n')}\n" for piece in part])
+            (coded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(coded.ids, np.uint32)
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(part, (4 * np.flatnonzero(ids == self._mark[0])).tolist(), strict=True):
+                self._known[piece] = own + data[start:end]
+                start = end + 4
