@@ -28,3 +28,11 @@ def saved(df: DataFrame) -> DataFrame:
     """The rows written once to the shared folder and read from there, so lost executors cost no recomputation."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def spread(files: DataFrame, *columns: str) -> DataFrame:
+    """Rows that each stand for a file or a part of one, about one to a task.
+
+    The rows themselves are tiny, so without a number of partitions they would end up in one.
+    """
+    return files.repartition(min(max(files.count(), 1), 100_000), *columns)

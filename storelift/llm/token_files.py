@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelift.llm.storage import new_folder, saved
+from storelift.llm.storage import new_folder, saved, spread
 from storelift.llm.token_ids import token_ids
 from storelift.llm.words import text_slices
 
@@ -214,7 +214,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row for each file, so a single ordered window is small.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, tokens binary")
+    return spread(placed, "path").mapInArrow(read, "doc_id long, start long, tokens binary")
 
 
 def _documents(rows: list[tuple[int | None, int, bytes]]) -> pa.RecordBatch:

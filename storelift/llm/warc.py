@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelift.llm.storage import new_folder, saved
+from storelift.llm.storage import new_folder, saved, spread
 
 MEMBER = b"\x1f\x8b\x08"
 #: Bytes of a file that one task searches for records.
@@ -156,7 +156,7 @@ def _candidates(files: DataFrame) -> DataFrame:
     schema = f"path string, start long, next long, {_RECORD}"
     names = [field.split()[0] for field in schema.split(", ")]
     splits = files.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(SPLIT)))).select("path", "low")
-    return splits.repartition("path", "low").mapInArrow(search, schema)
+    return spread(splits, "path", "low").mapInArrow(search, schema)
 
 
 def chained(records: DataFrame) -> DataFrame:
