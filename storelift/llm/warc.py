@@ -3,9 +3,10 @@
 Every record is a gzip member of its own, so a reader can start at any record.
 A task that reads part of a file only sees bytes that look like the beginning
 of a member, and such bytes also occur inside payloads. Each task therefore
-emits, for every place where a record can be read, where its successor would
-begin. Only records on the chain from the file's first byte are real; pointer
-jumping finds them in logarithmically many steps.
+emits, for every place where a record can be read, where the chain of its
+successors leaves the task's part of the file. Only the chain from the file's
+first byte is real; pointer jumping finds where it enters each part, in
+logarithmically many steps, and the parts are read from there.
 """
 
 from __future__ import annotations
@@ -133,13 +134,16 @@ def write_warc(pages: DataFrame, folder: str, least_revisit: int = 0, id_column:
 
 
 def _candidates(files: DataFrame) -> DataFrame:
-    """Every place in the files where a record can be read, with the place after it and the record's fields."""
+    """(path, start, next): every place in the files where a record can be read, with where its chain leaves the task's part.
+
+    Successors in the same part are followed at once; a chain that breaks off there has no row.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, low in zip(batch.column("path").to_pylist(), batch.column("low").to_pylist(), strict=True):
+            for path, size, low in zip(*(batch.column(c).to_pylist() for c in ("path", "size", "low")), strict=True):
                 system, local = fs.FileSystem.from_uri(path)
-                rows = []
+                after: dict[int, int] = {}
                 with system.open_input_file(local) as source:
                     for at in range(low, low + SPLIT, _CHUNK):
                         source.seek(at)
@@ -147,16 +151,19 @@ def _candidates(files: DataFrame) -> DataFrame:
                         found = data.find(MEMBER)
                         while found >= 0:
                             if record := _read_member(source, at + found):
-                                rows.append((path, at + found, record[0], *_parse(record[1])))
+                                after[at + found] = record[0]
                             found = data.find(MEMBER, found + 1)
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+                for start in sorted(after, reverse=True):
+                    if after[start] < low + SPLIT and after[start] != size:
+                        after[start] = after.get(after[start], -1)
+                places = [(s, n) for s, n in after.items() if n >= 0]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path] * len(places), pa.string()), *(pa.array([p[k] for p in places], pa.int64()) for k in (0, 1))],
+                    ["path", "start", "next"],
+                )
 
-    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-    schema = f"path string, start long, next long, {_RECORD}"
-    names = [field.split()[0] for field in schema.split(", ")]
-    splits = files.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(SPLIT)))).select("path", "low")
-    return spread(splits, "path", "low").mapInArrow(search, schema)
+    splits = files.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(SPLIT)))).select("path", "size", "low")
+    return spread(splits, "path", "low").mapInArrow(search, "path string, start long, next long")
 
 
 def chained(records: DataFrame) -> DataFrame:
@@ -182,7 +189,21 @@ def chained(records: DataFrame) -> DataFrame:
 
 def read_warc(files: DataFrame) -> DataFrame:
     """The records of the files (path, size), each read once, whatever bytes their payloads hold."""
-    return chained(saved(_candidates(files))).drop("path", "start", "next")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist(), strict=True):
+                system, local = fs.FileSystem.from_uri(path)
+                end, rows = (start // SPLIT + 1) * SPLIT, []
+                with system.open_input_file(local) as source:
+                    while start < end and (record := _read_member(source, start)):
+                        start = record[0]
+                        rows.append(_parse(record[1]))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    names = [field.split()[0] for field in _RECORD.split(", ")]
+    return spread(chained(saved(_candidates(files))).select("path", "start"), "path", "start").mapInArrow(read, _RECORD)
 
 
 def archive_pages(pages: DataFrame, **options: str | int) -> DataFrame:
