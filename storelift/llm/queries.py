@@ -15,7 +15,7 @@ from storelift.llm.near_duplicates import near_duplicates
 from storelift.llm.packing import pack, token_pieces
 from storelift.llm.token_files import encode_documents
 from storelift.llm.top_inner_products import top_inner_products
-from storelift.llm.toxicity import ToxicityModel, learn, toxicity
+from storelift.llm.toxicity import ToxicityModel, learn_from_labels, toxicity
 from storelift.llm.warc import archive_pages
 
 
@@ -55,8 +55,7 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def learned_toxicity(spark: SparkSession, base_dir: str, docs: DataFrame) -> ToxicityModel:
     """Learned from the labelled documents outside the held-out fifth."""
-    labels = _table(spark, base_dir, "labels").where(~_held_out("doc_id", 5, 0)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return learn(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    return learn_from_labels(docs, _table(spark, base_dir, "labels").where(~_held_out("doc_id", 5, 0)))
 
 
 def _held_out(id_column: str, parts: int, part: int) -> Column:

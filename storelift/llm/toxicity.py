@@ -34,6 +34,8 @@ BEGINNINGS = (4, 5, 6, 7, 8)
 #: An entry occurs in so many toxic documents at least, and the lexicon has so many entries at most.
 LEAST_DOCUMENTS = 4
 MOST_ENTRIES = 20_000
+#: Labelled documents to learn from, at most.
+MOST_LABELLED = 50_000
 #: Natural logarithm of how many times more common an entry is in toxic documents, at least.
 LEAST_WEIGHT = 3.0
 
@@ -149,6 +151,19 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = (), prior: float =
     return ToxicityModel(model.entries, exceptions, slope, intercept)
 
 
+def learn_from_labels(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, exceptions: tuple[str, ...] = ()) -> ToxicityModel:
+    """A model from documents (doc_id, text) and their labels (doc_id, toxic).
+
+    At most about `most` labels are used, chosen by a hash of the id. This bound
+    lets the labels travel to the documents, so that no text is shuffled. An id
+    with several labels counts as toxic if one of them says so.
+    """
+    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, most / max(known.count(), 1))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return learn(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), exceptions)
+
+
 def _logistic(x: np.ndarray, label: np.ndarray, n: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Newton's method with a slight pull towards zero."""
     points, fit = np.stack([x, np.ones(len(x))], axis=1), np.zeros(2)
