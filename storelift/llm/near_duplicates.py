@@ -154,13 +154,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _unlinked_candidates(members: DataFrame, percent: int) -> DataFrame:
+def _unlinked_candidates(members: DataFrame, details: DataFrame, percent: int) -> DataFrame:
     """Pairs of similar sketches that share a left half but no component yet.
 
     Halves whose documents already form one component have nothing left to
     find. Other groups are compared in blocks of about BLOCK rows inside the
     tasks, and only pairs whose FINE_VALUES sketch comes within four standard
     deviations of the wanted similarity leave them, each from one group only.
+    `members` has (id, left_half, component), `details` (id, fine, left_halves).
     """
     least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / FINE_VALUES) ** 0.5
 
@@ -195,11 +196,12 @@ def _unlinked_candidates(members: DataFrame, percent: int) -> DataFrame:
     )
     blocks = members.join(groups, "left_half").withColumn("side", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     meetings = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "component", "fine", "left_halves", "left_half", "side",
+        "id", "component", "left_half", "side",
         F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"),
     )
     return (
-        meetings.withColumn("meeting", F.xxhash64("left_half", "i", "j"))
+        meetings.join(details, "id")
+        .withColumn("meeting", F.xxhash64("left_half", "i", "j"))
         .repartition("meeting")
         .sortWithinPartitions("meeting", "id")
         .mapInArrow(compare, "a long, b long")
@@ -242,12 +244,11 @@ def near_duplicates(
     joined = connected_components(links)
     members = (
         rows.select("id", "left_half").distinct()
-        .join(sets.select("id", "fine"), "id")
-        .join(distinct.select("id", F.slice("halves", 1, HALVES).alias("left_halves")), "id")
         .join(joined.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
-    more = _confirmed(_unlinked_candidates(saved(members), percent).distinct(), sets, percent)
+    details = sets.select("id", "fine").join(distinct.select("id", F.slice("halves", 1, HALVES).alias("left_halves")), "id")
+    more = _confirmed(_unlinked_candidates(saved(members), details, percent).distinct(), sets, percent)
     components = connected_components(copies.union(links).union(more))
     return (
         sketch.select("id", "n_shingles")
