@@ -407,7 +407,10 @@ class SimTables:
 
 
 def ingest_sim_log(spark, base_dir):
-    return SimTables(spark, base_dir).sim
+    """Write the deduplicated simulated log as a table and return it."""
+    from storelift.session import new_output_dir
+    from storelift.sources.sim_log import write_sim_log
+    return write_sim_log(SimTables(spark, base_dir).sim, new_output_dir(spark, "ingest_sim_log"))
 
 
 def experiment_clock(spark, base_dir):
@@ -448,10 +451,11 @@ def sim_winner_share(spark, base_dir):
 
 def latest_procedure_picks(spark, base_dir):
     """Latest decision per key, upserted into a decisions table under the checkpoint folder."""
-    from storelift.session import new_output_dir
+    from storelift.session import job_dir
     from storelift.sources.picks import DecisionsTable
-    table = DecisionsTable(spark, new_output_dir(spark, "latest_procedure_picks"))
-    return table.upsert(spark.read.parquet(table_path(base_dir, "procedure_picks")), load_id="all")
+    table = DecisionsTable(spark, job_dir(spark, "latest_procedure_picks", base_dir))
+    table.load(spark.read.parquet(table_path(base_dir, "procedure_picks")), load_id="all")
+    return table.current()
 
 
 def procedure_agreement(spark, base_dir):
@@ -520,47 +524,47 @@ def evaluate_procedures(spark, base_dir):
 
 def merge_action_batches(spark, base_dir):
     from storelift.plans.batches import merge_action_batches as run
-    from storelift.session import new_output_dir
-    return run(raw_log(spark, base_dir), new_output_dir(spark, "merge_action_batches"))
+    from storelift.session import job_dir
+    return run(raw_log(spark, base_dir), job_dir(spark, "merge_action_batches", base_dir))
 
 
 def upsert_user_profiles(spark, base_dir):
     from storelift.plans.batches import upsert_user_profiles as run
-    from storelift.session import new_output_dir
-    return run(raw_log(spark, base_dir), new_output_dir(spark, "upsert_user_profiles"))
+    from storelift.session import job_dir
+    return run(raw_log(spark, base_dir), job_dir(spark, "upsert_user_profiles", base_dir))
 
 
 # Streams --------------------------------------------------------------------
 
 def stream_user_profiles(spark, base_dir):
-    from storelift.session import new_output_dir
+    from storelift.session import job_dir
     from storelift.streaming.profiles import stream_user_profiles as run
-    return run(spark, table_path(base_dir, "action_log"), new_output_dir(spark, "stream_user_profiles"))
+    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_user_profiles", base_dir))
 
 
 def stream_hourly_arrivals(spark, base_dir):
-    from storelift.session import new_output_dir
+    from storelift.session import job_dir
     from storelift.streaming.profiles import stream_hourly_arrivals as run
-    return run(spark, table_path(base_dir, "action_log"), new_output_dir(spark, "stream_hourly_arrivals"))
+    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_hourly_arrivals", base_dir))
 
 
 def stream_variant_conversions(spark, base_dir):
-    from storelift.session import new_output_dir
+    from storelift.session import job_dir
     from storelift.streaming.profiles import stream_variant_conversions as run
-    return run(spark, table_path(base_dir, "action_log"), new_output_dir(spark, "stream_variant_conversions"))
+    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_variant_conversions", base_dir))
 
 
 def stream_hourly_unique_visitors(spark, base_dir):
-    from storelift.session import new_output_dir
+    from storelift.session import job_dir
     from storelift.streaming.visitors import stream_hourly_unique_visitors as run
-    return run(spark, table_path(base_dir, "action_log"), new_output_dir(spark, "stream_hourly_unique_visitors"))
+    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_hourly_unique_visitors", base_dir))
 
 
 def stream_latest_procedure_picks(spark, base_dir):
-    from storelift.session import new_output_dir
+    from storelift.session import job_dir
     from storelift.streaming.decisions import stream_latest_procedure_picks as run
     return run(spark, table_path(base_dir, "procedure_picks"),
-               new_output_dir(spark, "stream_latest_procedure_picks"))
+               job_dir(spark, "stream_latest_procedure_picks", base_dir))
 
 
 def parse_event_time(spark, base_dir):

@@ -192,7 +192,7 @@ def split_balance_check(profiles: DataFrame, variants: DataFrame) -> DataFrame:
     total = F.sum("n_users").over(everything)
     k = F.count(F.lit(1)).over(everything)
     with_expected = joined.select("*", (total / k).alias("expected"), total.alias("_total"), k.alias("_k"))
-    contrib = (F.col("n_users") - F.col("expected")) ** 2 / F.col("expected")
+    contrib = F.try_divide((F.col("n_users") - F.col("expected")) ** 2, "expected")
     chi = F.when(F.col("_total") > 0, F.sum(contrib).over(everything))
     staged = with_expected.select(
         "variant", "n_users", "expected",

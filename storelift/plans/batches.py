@@ -1,20 +1,9 @@
-"""Incremental loading of the raw log in arrival batches.
-
-Batches are consecutive ranges of ``receivedAt`` (by default one day each).
-Every load writes its output first and records the batch in a ledger last,
-so a stop between the two leaves the batch unlisted: the next run loads it
-again and overwrites the partial output instead of adding to it. Batches
-already in the ledger are skipped, so a re-run never doubles rows.
-
-Two tables are kept this way:
-
-* the typed log: each batch's clean and quarantined rows go to their own
-  partition (dynamic partition overwrite), and readers keep only the
-  partitions the ledger lists;
-* the user profiles: each batch's per-(user, variant) partial state of
-  counts, first-row key and start time is appended as a layer and folded
-  with the earlier ones by sums and minimums, so late rows for users
-  already profiled update them in place.
+"""Incremental loading of the action log in ranges of arrival time.
+
+The log is loaded range by range. Each range's output is one part of its table
+and is replaced when the range is loaded again. The newest loaded range may
+still have been open, so the next run always loads it again; earlier ranges are
+closed, because rows are ranged by the time the collector received them.
 """
 
 from __future__ import annotations
@@ -26,9 +15,8 @@ from pyspark.sql import functions as F
 
 from storelift.functions.time import ntz_micros
 from storelift.operators.profiles import finalize_profiles, merge_states, user_state
-from storelift.sources.action_log import typed_or_null, classify, clean_log
-from storelift.sources.layered import LAYER_COLUMN, LayeredTable
-from storelift.sources.ledger import Ledger
+from storelift.sources.action_log import clean_log, quarantined_rows
+from storelift.sources.parts import PartTable
 
 DEFAULT_BATCH_HOURS = 24
 
@@ -62,91 +50,39 @@ def _batch_id(start: dt.datetime) -> str:
     return start.strftime("%Y%m%dT%H%M%S")
 
 
+def _pending(raw: DataFrame, table: PartTable, hours: int, most: int | None, reload: tuple[str, ...]) -> list[dt.datetime]:
+    """Ranges that were not loaded yet, may still have been open, or are named in ``reload``."""
+    closed = set(table.loads()[:-1]) - set(reload)
+    return [start for start in batch_starts(raw, hours) if _batch_id(start) not in closed][:most]
+
+
 def merge_action_batches(raw: DataFrame, table_path: str, hours: int = DEFAULT_BATCH_HOURS,
                          max_batches: int | None = None, reload: tuple[str, ...] = ()) -> DataFrame:
-    """Load pending batches into the typed log table; returns the committed clean log.
+    """Load pending ranges into the typed log table; returns the clean log loaded so far.
 
-    ``max_batches`` stops after that many loads (a planned stop);
-    ``reload`` names committed batches to load again, which replaces them.
+    Failing rows go to ``{table_path}/quarantine``. ``max_batches`` stops after
+    that many loads (a planned stop); ``reload`` names ranges to load again.
     """
-    spark = raw.sparkSession
-    ledger = Ledger(spark, f"{table_path}/_ledger")
-    done = {r.load_id for r in ledger.committed_ids().collect()}
-    loaded = 0
-    for start in batch_starts(raw, hours):
-        bid = _batch_id(start)
-        if bid in done and bid not in reload:
-            continue
-        if max_batches is not None and loaded >= max_batches:
-            break
-        staged = classify(batch_rows(raw, start, hours)).select(
-            *typed_or_null(),
-            F.when(F.col("reason").isNotNull(), F.col("eventTime")).alias("raw_eventTime"),
-            F.when(F.col("reason").isNotNull(), F.col("uId")).alias("raw_uId"),
-            F.when(F.col("reason").isNotNull(), F.col("storeId")).alias("raw_storeId"),
-            F.when(F.col("reason").isNotNull(), F.col("action")).alias("raw_action"),
-            F.when(F.col("reason").isNotNull(), F.col("receivedAt")).alias("raw_receivedAt"),
-            "reason",
-            F.lit(bid).alias("batch_id"),
-            F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("status"),
-        )
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "status").parquet(f"{table_path}/rows"))
-        if bid not in done:
-            ledger.record(bid)
-        loaded += 1
-    return read_committed_log(spark, table_path)
-
-
-def read_committed_log(spark: SparkSession, table_path: str) -> DataFrame:
-    """Clean rows of the batches the ledger lists."""
-    ledger = Ledger(spark, f"{table_path}/_ledger")
-    committed = ledger.committed_ids().select(F.col("load_id").alias("batch_id"))
-    try:
-        rows = spark.read.parquet(f"{table_path}/rows")
-    except Exception:
-        return spark.createDataFrame(
-            [], "user_id string, variant string, action string, event_time timestamp_ntz, "
-                "seq bigint, received_at timestamp_ntz")
-    # The ledger has one row per batch (days, not rows): a bounded broadcast.
-    return (
-        rows.filter(F.col("status") == "clean")
-        .join(F.broadcast(committed), "batch_id", "left_semi")
-        .select("user_id", "variant", "action", "event_time", "seq", "received_at")
-    )
-
-
-def profile_state_table(spark: SparkSession, table_path: str) -> LayeredTable:
-    """Per-(user, variant) partial states, folded by summing counts and taking minimums."""
-    return LayeredTable(spark, f"{table_path}/state", lambda rows: merge_states(rows.drop(LAYER_COLUMN)))
+    clean = PartTable(raw.sparkSession, f"{table_path}/clean")
+    failing = PartTable(raw.sparkSession, f"{table_path}/quarantine")
+    for start in _pending(raw, clean, hours, max_batches, reload):
+        rows = batch_rows(raw, start, hours)
+        failing.replace(_batch_id(start), quarantined_rows(rows))
+        clean.replace(_batch_id(start), clean_log(rows))
+    loaded = clean.rows()
+    return clean_log(raw).limit(0) if loaded is None else loaded
 
 
 def upsert_user_profiles(raw: DataFrame, table_path: str, hours: int = DEFAULT_BATCH_HOURS,
                          max_batches: int | None = None) -> DataFrame:
-    """Merge each pending batch into the profile state; returns the current profiles.
+    """Merge pending ranges into the profile states; returns the current profiles.
 
-    Each load appends only the batch's partial state (one row per
-    (user, variant) it touched) as a layer of the state table, so a batch
-    costs its own rows; compaction folds layers into the base now and then.
-    Profiles are derived from the folded state.
+    Each load leaves one row per (user, variant) it saw, so it costs its own
+    rows; the states of all loads add up on read.
     """
-    spark = raw.sparkSession
-    table = profile_state_table(spark, table_path)
-    done = {r.load_id for r in table.layers.committed_ids().collect()}
-    loaded = 0
-    for start in batch_starts(raw, hours):
-        bid = _batch_id(start)
-        if bid in done:
-            continue
-        if max_batches is not None and loaded >= max_batches:
-            break
-        table.append(user_state(clean_log(batch_rows(raw, start, hours))), load_id=bid)
-        loaded += 1
-    return current_profiles(spark, table_path)
-
-
-def current_profiles(spark: SparkSession, table_path: str) -> DataFrame:
-    state = profile_state_table(spark, table_path).current()
-    if state is None:
-        raise ValueError(f"no profile state committed under {table_path}")
+    states = PartTable(raw.sparkSession, f"{table_path}/state")
+    for start in _pending(raw, states, hours, max_batches, ()):
+        states.replace(_batch_id(start), user_state(clean_log(batch_rows(raw, start, hours))))
+    loaded = states.rows()
+    state = user_state(clean_log(raw)).limit(0) if loaded is None else merge_states(loaded)
     return finalize_profiles(state).select(*UPSERT_PROFILE_COLUMNS)

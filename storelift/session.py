@@ -8,41 +8,27 @@ explicit output path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library relies on: ANSI arithmetic stays on (try_divide is used
-# wherever a zero denominator is legal), adaptive execution re-plans joins and
-# partition counts from runtime sizes, and skewed join partitions are split.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     Reads the SparkContext's checkpoint directory, then ``spark.checkpoint.dir``.
-    Raises when neither is set: writing to a machine-local folder would lose
-    data when executors move.
+    Where neither is set, as in a session on one machine, a new local folder
+    becomes the checkpoint directory; a cluster has to name a shared one.
     """
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         # The context appends a per-application folder; use its parent so
         # every table of a job shares one root.
         return sc_dir.rsplit("/", 1)[0]
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-    )
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or f"file://{tempfile.mkdtemp(prefix='checkpoints-')}"
+    spark.conf.set("spark.checkpoint.dir", conf_dir)
+    spark.sparkContext.setCheckpointDir(conf_dir)
+    return conf_dir.rstrip("/")
 
 
 def has_checkpoint_dir(spark: SparkSession) -> bool:
@@ -52,11 +38,7 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable with the session's folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        if not conf_dir:
-            raise RuntimeError("spark.checkpoint.dir is not set")
-        spark.sparkContext.setCheckpointDir(conf_dir)
+    checkpoint_root(spark)
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
@@ -64,6 +46,6 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/storelift/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of ``job`` for one source; the same on every call, so a job that runs again resumes."""
+    return f"{checkpoint_root(spark)}/storelift/{job}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelift import spec
 
-EVENT_CSV_SCHEMA = "uId string, storeId string, action string, eventTime string"
+EVENT_COLUMNS = ("uId", "storeId", "action", "eventTime")
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SS"
 
 
@@ -29,12 +29,25 @@ def event_log_rows(log: DataFrame) -> DataFrame:
     )
 
 
+#: Values keep their outer spaces, quotes and line breaks; a quote inside a value is doubled.
+_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_event_log(log: DataFrame, path: str) -> DataFrame:
     """Write the log as CSV part files with a header; returns the written rows."""
-    event_log_rows(log).write.mode("overwrite").option("header", True).csv(path)
+    event_log_rows(log).write.mode("overwrite").options(**_FORMAT).csv(path)
     return read_event_log(log.sparkSession, path)
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a four-column CSV event log written with a header."""
-    return spark.read.schema(EVENT_CSV_SCHEMA).option("header", True).csv(path)
+    """The four columns of a CSV event log, found by the names in its header; other columns are ignored."""
+    table = spark.read.options(**_FORMAT, multiLine=True).csv(path)
+    missing = [c for c in EVENT_COLUMNS if c not in table.columns]
+    if missing:
+        raise ValueError(f"the event log lacks the columns {', '.join(missing)}")
+    return table.select(*EVENT_COLUMNS)
+
+
+def read_raw_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV event log as raw collector rows, ready for the analysis; the time of receipt is unknown."""
+    return read_event_log(spark, path).withColumn("receivedAt", F.lit(None).cast("timestamp_ntz"))

@@ -8,10 +8,10 @@ latest decision counts, ties going to the smaller pick with no-pick first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelift.sources.layered import LAYER_COLUMN, LayeredTable
+from storelift.sources.parts import PartTable
 
 PICK_KEY = ["run_id", "procedure", "cutoff_hour"]
 PICK_COLUMNS = ["run_id", "procedure", "cutoff_hour", "picked_store", "decided_at"]
@@ -36,13 +36,10 @@ def latest_procedure_picks(picks: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rn") == 1).select(*PICK_COLUMNS, "n_versions")
 
 
-def merge_decisions(current: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Upsert new decisions into a decisions table by key, keeping the latest."""
-    cols = [*PICK_COLUMNS, F.lit(1).cast("bigint").alias("n_versions")]
-    incoming = new.select(*cols) if "n_versions" not in new.columns else new.select(*PICK_COLUMNS, "n_versions")
-    both = incoming if current is None else current.select(*PICK_COLUMNS, "n_versions").unionByName(incoming)
+def merge_decisions(decisions: DataFrame) -> DataFrame:
+    """One row per key from several loads' latest decisions: the latest of all, with the version counts added up."""
     w = Window.partitionBy(*PICK_KEY)
-    ranked = both.select(
+    ranked = decisions.select(
         "*",
         F.row_number().over(w.orderBy(*_latest_order())).alias("_rn"),
         F.sum("n_versions").over(w).alias("_versions"),
@@ -50,21 +47,17 @@ def merge_decisions(current: DataFrame | None, new: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rn") == 1).select(*PICK_COLUMNS, F.col("_versions").alias("n_versions"))
 
 
-class DecisionsTable(LayeredTable):
-    """A decisions table kept current by upserts.
+class DecisionsTable(PartTable):
+    """A decisions table kept current by loads of new picks; a load that runs again replaces its own rows."""
 
-    Each load appends its own picks, already reduced to one row per key, as
-    a layer; readers fold the layers with :func:`merge_decisions`, which
-    keeps the latest decision and adds up the version counts. A load that
-    stops half-way is simply run again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, lambda rows: merge_decisions(None, rows.drop(LAYER_COLUMN)))
+    def load(self, picks: DataFrame, load_id: str) -> None:
+        self.replace(load_id, latest_procedure_picks(picks))
 
-    def upsert(self, picks: DataFrame, load_id: str) -> DataFrame:
-        self.append(merge_decisions(None, picks), load_id=load_id)
-        return self.current()
+    def current(self) -> DataFrame:
+        decisions = self.rows()
+        if decisions is None:
+            raise ValueError(f"no decision was loaded under {self.path}")
+        return merge_decisions(decisions)
 
 
 # Reference SQL (DuckDB dialect) over the raw ``procedure_picks``.

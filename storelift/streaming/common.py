@@ -1,23 +1,19 @@
-"""Streaming building blocks: file sources and an exactly-once keyed sink.
-
-Sources read Parquet files as they land in a folder, a bounded number of
-files per micro-batch. The keyed sink keeps a table current by replacing
-rows by key with each micro-batch's updated rows (the output of a stateful
-aggregation in update mode). Every micro-batch appends only those rows as a
-layer and records its epoch in a ledger, and compaction folds layers into a
-new base now and then, so a trigger costs what it changed rather than the
-whole table. A batch replayed after a restart finds its epoch recorded (or
-its partial layer overwritten), so nothing is applied twice.
+"""Streaming building blocks: file sources and micro-batches that write parts.
+
+Each micro-batch is aggregated on its own and written as one part of a table
+under its epoch id. A batch that is replayed after a restart replaces its part,
+so nothing is applied twice, and no state outlives a batch: rows count however
+late they are. Readers combine the parts.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storelift.sources.layered import LayeredTable, latest_per_key
+from storelift.sources.action_log import quarantined_rows
+from storelift.sources.parts import PartTable
 
 RAW_LOG_SCHEMA = "uId string, storeId string, action string, eventTime string, receivedAt timestamp_ntz"
 PICKS_SCHEMA = (
@@ -25,49 +21,51 @@ PICKS_SCHEMA = (
 )
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of a folder (or one named file) as they land."""
+def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the Parquet files of a folder (or one named file) as they land.
+
+    Spark lists the path itself, so it may lie in any file system.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if name.endswith(".parquet"):
+        files = spark.read.schema(schema).parquet(path).inputFiles()
+        if len(files) == 1 and files[0].rpartition("/")[2] == name:
+            return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-class KeyedTable(LayeredTable):
-    """A table whose rows are replaced by key; each epoch appends only the rows it changed."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        super().__init__(spark, path, latest_per_key(keys))
-
-    def apply(self, updates: DataFrame, epoch_id: int) -> None:
-        """``foreachBatch`` callback: record the micro-batch's updated rows once."""
-        self.append(updates, load_id=f"epoch-{epoch_id}")
-
-
-def run_to_end(writer, checkpoint: str) -> None:
-    """Start a stream on everything available now and wait until it is consumed.
+def run_to_end(source: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass everything available now to ``write`` in micro-batches and wait until it is consumed.
 
     The checkpoint folder records progress, so running again resumes after
-    the last committed micro-batch.
+    the last finished micro-batch.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(str(error))
 
 
-def quarantine_stream(raw: DataFrame, path: str, checkpoint: str) -> None:
-    """Append failing raw rows with their reason to a Parquet table (file sink, exactly once)."""
-    from storelift.sources.action_log import quarantined_rows
-
-    run_to_end(quarantined_rows(raw).writeStream.format("parquet").option("path", path), checkpoint)
-
+def aggregate_log_stream(
+    spark: SparkSession, source: str, out_dir: str, aggregate: Callable[[DataFrame], DataFrame], files_per_batch: int = 1000
+) -> DataFrame:
+    """Aggregate each micro-batch of raw log rows by itself; returns the partial results of all of them.
 
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_epoch_column(df: DataFrame, epoch_id: int) -> DataFrame:
-    return df.withColumn("_epoch", F.lit(epoch_id))
+    Failing rows go to ``{out_dir}/quarantine`` from the same micro-batch.
+    """
+    partial, failing = PartTable(spark, f"{out_dir}/partial"), PartTable(spark, f"{out_dir}/quarantine")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        partial.replace(str(epoch), aggregate(batch))
+        failing.replace(str(epoch), quarantined_rows(batch))
+        batch.unpersist()
+
+    run_to_end(file_stream(spark, source, RAW_LOG_SCHEMA, files_per_batch), write, f"{out_dir}/_checkpoint")
+    rows = partial.rows()
+    if rows is None:
+        raise ValueError(f"no file has arrived in {source}")
+    return rows

@@ -1,9 +1,8 @@
 """Streaming latest decision per (run, procedure, cutoff).
 
-Each micro-batch of picks is upserted into the decisions table by key,
-keeping the latest decided_at, so a re-decision that arrives hours later
-replaces the earlier one. Batches commit through the decisions table's
-ledger under their epoch id, so a replayed batch is not applied twice.
+Each micro-batch leaves its latest decision per key; the latest of all batches
+is taken on read, so a re-decision that arrives hours later replaces the
+earlier one.
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ from storelift.streaming.common import PICKS_SCHEMA, file_stream, run_to_end
 
 
 def stream_latest_procedure_picks(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    picks = file_stream(spark, source, PICKS_SCHEMA)
     table = DecisionsTable(spark, f"{out_dir}/decisions")
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch, load_id=f"epoch-{epoch_id}")
-
-    run_to_end(picks.writeStream.foreachBatch(upsert), f"{out_dir}/_checkpoints/decisions")
+    run_to_end(
+        file_stream(spark, source, PICKS_SCHEMA),
+        lambda batch, epoch: table.load(batch, load_id=str(epoch)),
+        f"{out_dir}/_checkpoint",
+    )
     return table.current().select(*PICK_COLUMNS)

@@ -1,28 +1,20 @@
 """Streaming user profiles, arrivals and variant conversions.
 
-The raw log is read as a stream in arrival order. A stateful aggregation per
-(user, variant) keeps each pair's counts, first-row key and start time in
-Spark's state store; in update mode every micro-batch emits the new totals
-of the pairs it touched, and the keyed sink replaces those rows in the state
-table. A late row therefore updates its user's counts, start time, first
-variant, validity and behaviour in place, however late it is, and the
-reports below are read from the state table. Failing rows go to a
-quarantine table through a second query on the same source.
+Each micro-batch leaves one row per (user, variant) it saw: action counts, the
+first row's key and the start time. These partial states add up on read, so a
+late row updates its user's counts, start time, first variant, validity and
+behaviour however late it is.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelift.operators.conversion import conversion_rates
-from storelift.operators.profiles import finalize_profiles, state_aggregates
+from storelift.operators.profiles import finalize_profiles, merge_states, user_state
 from storelift.sources.action_log import clean_log
-from storelift.streaming.common import (
-    RAW_LOG_SCHEMA, KeyedTable, file_stream, quarantine_stream, run_to_end,
-)
+from storelift.streaming.common import aggregate_log_stream
 
 STREAM_PROFILE_COLUMNS = (
     "user_id", "variant", "start_time", "n_entry", "n_view", "n_conversion",
@@ -30,50 +22,22 @@ STREAM_PROFILE_COLUMNS = (
 )
 
 
-@dataclass
-class ProfileStream:
-    """Folders of one profile stream: state table, quarantine and checkpoints."""
-
-    spark: SparkSession
-    out_dir: str
-
-    @property
-    def state(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.out_dir}/state", ["user_id", "variant"])
-
-    def run(self, source: str, files_per_batch: int = 1) -> None:
-        """Consume every file available under ``source``; resumes from the checkpoints."""
-        raw = file_stream(self.spark, source, RAW_LOG_SCHEMA, files_per_batch)
-        pairs = clean_log(raw).groupBy("user_id", "variant").agg(*state_aggregates())
-        table = self.state
-        writer = pairs.writeStream.outputMode("update").foreachBatch(table.apply)
-        run_to_end(writer, f"{self.out_dir}/_checkpoints/state")
-        quarantine_stream(raw, f"{self.out_dir}/quarantine", f"{self.out_dir}/_checkpoints/quarantine")
-
-    def profiles(self) -> DataFrame:
-        state = self.state.current()
-        if state is None:
-            raise ValueError("the stream has not committed any micro-batch")
-        return finalize_profiles(state)
+def _profiles(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    states = aggregate_log_stream(spark, source, out_dir, lambda raw: user_state(clean_log(raw)))
+    return finalize_profiles(merge_states(states))
 
 
 def stream_user_profiles(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    stream = ProfileStream(spark, out_dir)
-    stream.run(source)
-    return stream.profiles().select(*STREAM_PROFILE_COLUMNS)
+    return _profiles(spark, source, out_dir).select(*STREAM_PROFILE_COLUMNS)
 
 
 def stream_hourly_arrivals(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """New users per start date and hour; a late earlier row moves its user."""
-    stream = ProfileStream(spark, out_dir)
-    stream.run(source)
-    return stream.profiles().groupBy("start_date", "start_hour").agg(
+    return _profiles(spark, source, out_dir).groupBy("start_date", "start_hour").agg(
         F.count(F.lit(1)).alias("n_users")
     )
 
 
 def stream_variant_conversions(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Conversion rates per variant, reflecting validity changes caused by late rows."""
-    stream = ProfileStream(spark, out_dir)
-    stream.run(source)
-    return conversion_rates(stream.profiles())
+    return conversion_rates(_profiles(spark, source, out_dir))

@@ -1,10 +1,8 @@
 """Streaming approximate distinct visitors per event hour and variant.
 
-Rows are grouped by (variant, event hour) with exact row counts and a
-HyperLogLog++ sketch of user ids held in the state store. The watermark on
-event time bounds that state: hours older than the latest event time minus
-``late_delay`` are finalised and dropped. The collector delivers rows at
-most 36 hours late, so the default delay of 48 hours keeps every row.
+Each micro-batch leaves exact row counts and a mergeable sketch of user ids per
+(variant, event hour); sketches of all batches are united on read. There is no
+watermark, so neither late rows nor clients with a wrong clock lose anything.
 """
 
 from __future__ import annotations
@@ -12,31 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelift.functions.time import ntz_micros, truncate_to_hour
+from storelift.functions.time import truncate_to_hour
 from storelift.sources.action_log import clean_log
-from storelift.streaming.common import (
-    RAW_LOG_SCHEMA, KeyedTable, file_stream, quarantine_stream, run_to_end,
-)
-
-DEFAULT_LATE_DELAY = "48 hours"
-
-
-def stream_hourly_unique_visitors(spark: SparkSession, source: str, out_dir: str,
-                                  late_delay: str = DEFAULT_LATE_DELAY, rsd: float = 0.01) -> DataFrame:
-    raw = file_stream(spark, source, RAW_LOG_SCHEMA)
-    hour = truncate_to_hour("event_time")
-    # The watermark needs a zoned timestamp; reading the wall-clock hour as
-    # UTC keeps it independent of the session time zone.
-    rows = clean_log(raw).select(
-        "variant", "user_id", hour.alias("hour_start"),
-        F.timestamp_seconds(F.floor(ntz_micros(hour) / 1_000_000)).alias("_ts"),
-    ).withWatermark("_ts", late_delay)
-    hourly = rows.groupBy("variant", "_ts", "hour_start").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
-    ).select("variant", "hour_start", "n_rows", "approx_users")
-    table = KeyedTable(spark, f"{out_dir}/hourly", ["variant", "hour_start"])
-    run_to_end(hourly.writeStream.outputMode("update").foreachBatch(table.apply),
-               f"{out_dir}/_checkpoints/hourly")
-    quarantine_stream(raw, f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/quarantine")
-    return table.current()
+from storelift.streaming.common import aggregate_log_stream
+
+#: Logarithm of the sketch's size; 14 gives a relative standard error under 1 %.
+SKETCH_SIZE = 14
+
+
+def stream_hourly_unique_visitors(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    def sketch(raw: DataFrame) -> DataFrame:
+        return clean_log(raw).groupBy("variant", truncate_to_hour("event_time").alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("users")
+        )
+
+    return aggregate_log_stream(spark, source, out_dir, sketch).groupBy("variant", "hour_start").agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
+    )

@@ -6,10 +6,12 @@ import tempfile
 from storelift.operators.profiles import user_profiles
 from storelift.plans.batches import merge_action_batches, upsert_user_profiles
 from storelift.sources.action_log import clean_log
-from storelift.sources.event_csv import write_event_log
+from storelift.sources.event_csv import read_raw_event_log, write_event_log
 from storelift.streaming.decisions import stream_latest_procedure_picks
 from storelift.streaming.profiles import stream_user_profiles, stream_variant_conversions
+from storelift.streaming.visitors import stream_hourly_unique_visitors
 from storelift.operators.conversion import conversion_rates
+from storelift.operators.decisions import split_balance_check
 
 from conftest import GOLDEN_ROWS, raw_frame
 
@@ -111,3 +113,53 @@ def test_event_log_csv_global_order(spark, golden_log):
     times = [ln.split(",")[3] for ln in lines]
     assert times == sorted(times)
     assert "2024-01-05 09:30:00.12" in times
+
+
+def test_day_loaded_at_noon_and_at_night(spark):
+    raw = _late_raw(spark)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    morning = raw.filter("receivedAt < timestamp_ntz'2024-01-05 09:30:00'")
+    assert 0 < morning.count() < raw.count()
+    merge_action_batches(morning, f"{path}/log")
+    upsert_user_profiles(morning, f"{path}/profiles")
+    assert _rows(merge_action_batches(raw, f"{path}/log")) == _rows(clean_log(raw))
+    assert _rows(upsert_user_profiles(raw, f"{path}/profiles"), COLS) == _rows(user_profiles(clean_log(raw)), COLS)
+    failing = spark.read.parquet(f"{path}/log/quarantine").collect()
+    assert [(r.uId, r.eventTime) for r in failing] == [("u12", "not a time")]
+
+
+def test_visitor_with_fast_clock_drops_nothing(spark):
+    # Made-up rows: one client clock runs months ahead; a punctual row arrives in a later file.
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = f"file://{work}/log.parquet"
+    raw_frame(spark, [("a", "vA", "serverInit", "2024-12-01 10:00:00.00")]).write.parquet(source)
+    stream_hourly_unique_visitors(spark, source, f"{work}/out")
+    later = [("b", "vA", "serverInit", "2024-01-05 10:10:00.00"), ("c", "vA", "serverInit", "2024-01-05 10:20:00.00"),
+             ("c", "vA", "rmd", "2024-01-05 10:21:00.00"), (None, "vA", "rmd", "2024-01-05 10:21:00.00")]
+    raw_frame(spark, later).write.mode("append").parquet(source)
+    got = stream_hourly_unique_visitors(spark, source, f"{work}/out")
+    assert _rows(got) == [("va", dt.datetime(2024, 1, 5, 10), 3, 2), ("va", dt.datetime(2024, 12, 1, 10), 1, 1)]
+    assert spark.read.parquet(f"{work}/out/quarantine").count() == 1
+
+
+def test_csv_log_with_other_columns_and_order(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    raw = raw_frame(spark, [*GOLDEN_ROWS, (' "u", 1\n ', "vA", "serverInit", "2024-01-05 10:00:00.00")])
+    shuffled = raw.selectExpr("1 as `_c0`", "action", "eventTime", "storeId", "uId")
+    shuffled.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    got = user_profiles(clean_log(read_raw_event_log(spark, path)))
+    assert _rows(got) == _rows(user_profiles(clean_log(raw)))
+
+
+def test_event_log_keeps_outer_spaces(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    log = clean_log(raw_frame(spark, [(" u ", "vA", "serverInit", "2024-01-05 10:00:00.00")]))
+    assert [r.uId for r in write_event_log(log, path).collect()] == [" u "]
+
+
+def test_split_balance_without_users(spark):
+    variants = spark.createDataFrame([("va", True), ("vb", True), ("old", False)], "storeId string, in_split boolean")
+    profiles = user_profiles(clean_log(raw_frame(spark, GOLDEN_ROWS))).limit(0)
+    got = split_balance_check(profiles, variants).orderBy("variant").collect()
+    assert [(r.variant, r.n_users, r.share, r.chi_square, r.p_value) for r in got] == [
+        ("va", 0, None, None, None), ("vb", 0, None, None, None)]
