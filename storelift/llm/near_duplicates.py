@@ -249,7 +249,7 @@ def near_duplicates(
     )
     details = sets.select("id", "fine").join(distinct.select("id", F.slice("halves", 1, HALVES).alias("left_halves")), "id")
     more = _confirmed(_unlinked_candidates(saved(members), details, percent).distinct(), sets, percent)
-    components = connected_components(copies.union(links).union(more))
+    components = connected_components(copies.union(joined).union(more))
     return (
         sketch.select("id", "n_shingles")
         .join(components.withColumnRenamed("node", "id"), "id", "left")
