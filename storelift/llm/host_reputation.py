@@ -22,6 +22,12 @@ TWO_PART_SUFFIXES = (
     "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
     "com.mx", "com.tr", "com.tw", "gov.uk", "net.au", "or.jp", "org.au", "org.uk",
 )
+#: The ampersand comes last, so that nothing is decoded twice.
+_ENTITIES = (
+    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&#39;", "'"), ("&apos;", "'"), ("&nbsp;", ""), ("&amp;", "&"),
+)
+_MARKUP = r"<[^>]*>|\s+"
+_HEADING = r"(?s)^\s*<h1\b[^>]*>(.*?)</h1>"
 
 
 def url_host(url: Column) -> Column:
@@ -132,25 +138,38 @@ def url_verdicts(
     )
 
 
-def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame, length: int = 40) -> DataFrame:
-    """(url, bad) for pages whose text was judged: bad is 1 if most documents that begin like the page's title have low quality.
+def _text_key(text: Column) -> Column:
+    """Equal for texts that differ in white space only; null for null."""
+    return F.md5(F.regexp_replace(text, r"\s+", ""))
 
-    A title repeats the beginning of its page's text, and documents are such
-    texts. Both sides are counted by their first `length` characters before they
-    meet, so a very common title costs one row. Pages without a title or a
-    judged document are left out.
-    """
-    title = F.regexp_extract("html", r"(?s)<title>([^<]*)", 1)
-    for escaped, plain in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
-        title = F.replace(title, F.lit(escaped), F.lit(plain))
 
-    def begins(text: Column) -> Column:
-        return F.trim(F.substring(F.translate(text, "\n\t\r", "   "), 1, length))
+def page_text(html: Column) -> Column:
+    """The text of a page's article, or of its body if it has none, without tags and white space.
 
+    A heading that only repeats how the text after it begins is left out. The two
+    are compared before entities are decoded, as a heading may end inside one.
+    """
+    article = F.regexp_extract(html, r"(?s)<article\b[^>]*>(.*?)(?:</article>|$)", 1)
+    body = F.regexp_replace(html, r"(?s)^.*?<body\b[^>]*>|<(script|style|head)\b.*?</\1>", "")
+    main = F.when(F.rlike(html, F.lit(r"<article\b")), article).otherwise(body)
+    heading = F.regexp_replace(F.regexp_extract(main, _HEADING, 1), _MARKUP, "")
+    rest = F.regexp_replace(F.regexp_replace(main, _HEADING, ""), _MARKUP, "")
+    text = F.when(F.startswith(rest, heading), rest).otherwise(F.concat(heading, rest))
+    for escaped, plain in _ENTITIES:
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
+
+
+def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(url, bad) for pages whose text was judged: bad is 1 if most documents with the page's whole text have low quality.
+
+    Texts are compared by a hash that ignores white space. Documents are counted
+    by it before they meet the pages, so a very common text costs one row. Pages
+    without a judged document are left out.
+    """
     judged = (
-        documents.select("doc_id", begins(F.col("text")).alias("begins"))
+        documents.select("doc_id", _text_key(F.col("text")).alias("key"))
         .join(labels.select("doc_id", "quality").where("quality in (0, 1)"), "doc_id")
-        .groupBy("begins").agg((F.avg("quality") < 0.5).cast("long").alias("bad"))
+        .groupBy("key").agg((F.avg("quality") < 0.5).cast("long").alias("bad"))
     )
-    titles = pages.select("url", begins(title).alias("begins")).where("begins != ''")
-    return titles.join(judged, "begins").select("url", "bad")
+    return pages.select("url", _text_key(page_text(F.col("html"))).alias("key")).join(judged, "key").select("url", "bad")

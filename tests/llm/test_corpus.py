@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storelift.llm.embedding_duplicates import near_duplicate_vectors
-from storelift.llm.host_reputation import host_reputation, url_verdicts
+from storelift.llm.host_reputation import host_reputation, page_outcomes, url_verdicts
 from storelift.llm.language_scores import language_scores
 from storelift.llm.mixing import mix_sources, mixed_documents
 from storelift.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -144,6 +144,21 @@ def test_url_rules_and_reputation(spark):
     assert host_reputation(outcomes.select(F.lit(None).cast("string").alias("host"), "bad")).count() == 0
 
 
+def test_page_outcomes_compare_whole_texts(spark):
+    opening = "The same opening of more than forty characters, & then "
+    texts = {1: (opening + "good\nwords", 1), 2: (opening + "bad words", 0), 3: (opening + "bad  words", 0), 4: ("Other <b> text", 0)}
+    documents = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, (_, q) in texts.items()], "doc_id long, quality int")
+    head, start = "<html><head><title>The same opening of more than forty characters</title></head><body><nav>x</nav>", opening.replace("&", "&amp;")
+    pages = [("good", f"{head}<article><h1>The same opening</h1><p>{start}</p><p>good <b>words</p></article>y</body>"),
+             ("bad", f"{head}<article><h1>{start[:51]}</h1><p>{start}bad words</article></body>"),
+             ("unjudged", f"{head}<article><h1>The same opening</h1><p>{start}</p></article></body>"),
+             ("heading", "<article><h1>Other</h1> &lt;b&gt; text</article>"), ("no article", "<head><title>x</title></head><body><p>Other &lt;b&gt;<p>text</body></html>"),
+             ("empty", "<article></article>"), ("null", None)]
+    got = page_outcomes(spark.createDataFrame(pages, "url string, html string"), documents, labels)
+    assert {r.url: r.bad for r in got.collect()} == {"good": 0, "bad": 1, "heading": 1, "no article": 1}
+
+
 def test_archives_refer_to_copies_and_ignore_records_in_payloads(spark):
     pages = [(1, "u", "same"), (2, "u\r\nv", "same"), (3, None, None), (4, "w", ""), (5, "x", "é" * 5000)]
     got = {r.page_id: r for r in archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
