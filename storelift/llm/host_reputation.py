@@ -4,7 +4,8 @@ A host's reputation is the share of its pages that turned out bad. Hosts with
 few judged pages lean on their registered domain, domains on their suffix, and
 suffixes on the whole collection: each level is a beta-binomial model whose
 prior mean is the level above and whose prior strength is estimated from how
-much the groups of that level really differ. A host is blocked only if even the
+much the groups of that level really differ. A host without judged pages has the
+reputation of the nearest level that has some. A host is blocked only if even the
 lower bound of its posterior share is too high.
 
 Only DataFrame functions are used.
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelift.llm.storage import saved
+
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Suffixes of two parts under which domains are registered.
@@ -71,10 +74,11 @@ def _shrunk(groups: DataFrame) -> DataFrame:
 
     If all groups had the prior's share, the squared deviations of their counts
     would follow the binomial variance; the excess gives the correlation within
-    groups and with it the strength of the prior.
+    groups and with it the strength of the prior. Groups with n = 0 say nothing
+    about that and get the prior itself.
     """
     spread = F.col("prior") * (1 - F.col("prior"))
-    excess = groups.agg(
+    excess = groups.where("n > 0").agg(
         (
             F.sum(F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2) / (F.col("n") * spread)) - F.count("*")
         ).alias("surplus"),
@@ -91,13 +95,13 @@ def _shrunk(groups: DataFrame) -> DataFrame:
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """(host, mean, deviation) of the share of bad pages, from judged pages (host, bad), bad being 1 or 0.
+    """(host, mean, deviation) of the share of bad pages, from pages (host, bad), bad being 1 or 0, or null if not judged.
 
-    Rows with a null in either column are left out; without any judged page the result is empty.
+    Rows without a host are left out. Without any judged page all hosts have a mean of one half.
     """
-    hosts = (
-        outcomes.where("host is not null and bad is not null")
-        .groupBy("host").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
+    hosts = saved(
+        outcomes.where("host is not null")
+        .groupBy("host").agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("n"))
         .withColumn("domain", _domain(F.col("host")))
         .withColumn("suffix", _suffix(F.col("host")))
     )
@@ -123,15 +127,17 @@ def url_verdicts(
     The longest fitting rule decides. Elsewhere a page is blocked if its host's
     posterior share of bad pages, less `deviations` standard deviations (1.645:
     one chance in twenty), is still above `worst`. Hosts without judged pages
-    are allowed and have a null bad_share. `outcomes` has (url, bad).
+    are held to the same bound with what is known of their registered domain,
+    else of their suffix, else of all pages. `outcomes` has (url, bad).
     Null and repeated ids are judged row by row; other columns are ignored.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    known = host_reputation(outcomes.select(url_host(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad")))
+    judged = outcomes.select(host.alias("host"), F.col("bad").cast("long").alias("bad"))
+    known = host_reputation(judged.union(pages.select(url_host(F.col(url_column)).alias("host"), F.lit(None).cast("long"))))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"))
-    rows = rows.select("id", host.alias("host"), path.alias("path")).join(known, "host", "left")
+    rows = rows.select("id", host.alias("host"), path.alias("path")).join(known, "host")
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
-    bad = F.coalesce(F.col("mean") - deviations * F.col("deviation") > worst, F.lit(False))
+    bad = F.col("mean") - deviations * F.col("deviation") > worst
     return rows.select(
         F.col("id").alias(id_column), "host", "path", rule.alias("rule"),
         F.coalesce(verdict, F.when(bad, "block").otherwise("allow")).alias("verdict"), F.col("mean").alias("bad_share"),

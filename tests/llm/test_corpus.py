@@ -144,6 +144,17 @@ def test_url_rules_and_reputation(spark):
     assert host_reputation(outcomes.select(F.lit(None).cast("string").alias("host"), "bad")).count() == 0
 
 
+def test_hosts_without_judged_pages_take_the_reputation_above_them(spark):
+    judged = [(f"http://h{i}.{domain}/{k}", bad) for domain, bad in (("spam.com", 1), ("good.com", 0), ("fine.org", 0)) for i in range(20) for k in range(3)]
+    pages = {"http://new.spam.com/": "block", "http://spam.com/": "block", "http://new.good.com/": "allow", "http://other.com/": "allow", "http://other.net/": "allow"}
+    urls = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+    got = url_verdicts(urls, spark.createDataFrame(judged, "url string, bad int"), {}).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == list(pages.values()) and got[0].bad_share > 0.9 and got[2].bad_share < 0.1
+    assert 0.1 < got[4].bad_share < 0.5
+    unknown = url_verdicts(urls, spark.createDataFrame([], "url string, bad int"), {}).collect()
+    assert [(r.verdict, r.bad_share) for r in unknown] == [("allow", 0.5)] * len(pages)
+
+
 def test_page_outcomes_compare_whole_texts(spark):
     opening = "The same opening of more than forty characters, & then "
     texts = {1: (opening + "good\nwords", 1), 2: (opening + "bad words", 0), 3: (opening + "bad  words", 0), 4: ("Other <b> text", 0)}
