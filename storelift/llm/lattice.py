@@ -5,11 +5,10 @@ from __future__ import annotations
 import numpy as np
 import sentencepiece
 
-from storelift.llm.words import word_hashes
+from storelift.llm.words import range_hashes, word_hashes
 
-#: Bytes of the longest piece in use, and of the part of a word that is segmented as one.
-LONGEST_PIECE = 12
-LONGEST_PART = 200
+#: Least and most bytes of each word whose pieces are looked up together.
+_STRETCH = 16, 256
 _SLOTS = 1 << 18
 
 
@@ -32,10 +31,11 @@ class PieceVocabulary:
                 piece = b"\0"
             else:
                 piece = text.replace("▁", " ").encode().lower()
-            if len(piece) > LONGEST_PIECE or b" " in piece[1:]:
+            if b" " in piece[1:]:
                 piece = piece.strip(b" ")[:1] or b" "
             self.piece_of_id[k] = number.setdefault(piece, len(number))
         self.size = len(number)
+        self.longest = max(map(len, number))
         raw = np.frombuffer(b"".join(number), np.uint8)
         ends = np.cumsum([len(p) for p in number])
         self._place(word_hashes(raw, np.append(0, ends[:-1]), ends))
@@ -64,30 +64,35 @@ def log_probabilities(vocabulary: PieceVocabulary, scores: np.ndarray, raw: np.n
 
     `raw[start:end]` is a word with the space before it, `scores` the logarithm
     of each piece's probability. The forward recursion runs over all words of a
-    call together, one byte position after another. Words over LONGEST_PART
-    bytes are segmented in parts of that size.
+    call together, one byte position after another. Pieces are looked up for one
+    stretch of the words at a time and may reach back into earlier ones, so a
+    word of any length is segmented as a whole.
     """
-    parts = np.maximum(-(-(ends - starts) // LONGEST_PART), 1)
-    word = np.repeat(np.arange(len(starts)), parts)
-    part_starts = starts[word] + LONGEST_PART * (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts))
-    part_ends = np.minimum(part_starts + LONGEST_PART, ends[word])
-    order = np.argsort(part_starts - part_ends, kind="stable")
-    begin, length = part_starts[order], (part_ends - part_starts)[order]
-
-    # The score of the piece of each size that ends at each byte; minus infinity where there is none.
-    scores, stops = np.append(scores, -np.inf), np.arange(len(raw) + 1)
-    arcs = np.full((LONGEST_PIECE, len(raw) + 1), -np.inf)
-    for size in range(1, min(LONGEST_PIECE, len(raw)) + 1):
-        arcs[size - 1, size:] = scores[vocabulary.find(word_hashes(raw, stops[:-size], stops[size:]))]
-
+    order = np.argsort(starts - ends, kind="stable")
+    begin, length = starts[order], (ends - starts)[order]
+    scores, hashes = np.append(scores, -np.inf), range_hashes(raw)
     at = np.concatenate([[0], np.cumsum(length + 1)])[:-1]
     forward = np.full(int((length + 1).sum()), -np.inf)
     forward[at] = 0.0
-    for position in range(1, int(length.max(initial=0)) + 1):
-        n = int(np.searchsorted(-length, -position, "right"))
-        ways = np.empty((min(position, LONGEST_PIECE), n))
-        for size in range(1, len(ways) + 1):
-            ways[size - 1] = forward[at[:n] + position - size] + arcs[size - 1][begin[:n] + position]
-        most = ways.max(axis=0)
-        forward[at[:n] + position] = most + np.log(np.exp(ways - most).sum(axis=0))
-    return np.bincount(word[order], forward[at + length], len(starts))
+    first = 0
+    while n := int(np.searchsorted(-length, -first, "left")):
+        stretch = min(max(first, _STRETCH[0]), _STRETCH[1])
+        widths = np.minimum(length[:n] - first, stretch)
+        column = np.cumsum(widths) - widths
+        position = first + 1 + np.arange(int(widths.sum())) - np.repeat(column, widths)
+        stops = np.repeat(begin[:n], widths) + position
+        # The score of the piece of each size that ends at each byte; minus infinity where there is none.
+        arcs = np.full((min(first + stretch, vocabulary.longest), len(stops)), -np.inf)
+        for size in range(1, len(arcs) + 1):
+            inside = slice(None) if size <= first + 1 else np.flatnonzero(position >= size)
+            arcs[size - 1, inside] = scores[vocabulary.find(hashes(stops[inside] - size, stops[inside]))]
+        for k in range(int(widths[0])):
+            n, end = int(np.searchsorted(-length, -(first + k + 1), "right")), first + k + 1
+            back = np.arange(min(end, len(arcs)))[:, None]
+            ways = forward[at[:n] + first + k - back] + arcs[back, column[:n] + k]
+            most = ways.max(axis=0)
+            forward[at[:n] + end] = most + np.log(np.exp(ways - most).sum(axis=0))
+        first += stretch
+    result = np.empty(len(starts))
+    result[order] = forward[at + length]
+    return result

@@ -8,7 +8,7 @@ of a polynomial over the bytes give the hash of any byte range at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -80,12 +80,17 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.flatnonzero(ends_here) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per word, equal for words equal after folding A-Z."""
+def range_hashes(raw: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from start and end bytes to one 64-bit hash per range, equal for ranges equal after folding A-Z."""
     powers, inverse = _power_tables(len(raw) + 1)
     prefix = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_VALUE[raw] * powers[: len(raw)], out=prefix[1:], dtype=np.uint64)
-    return mix((prefix[ends] - prefix[starts]) * inverse[starts])
+    return lambda starts, ends: mix((prefix[ends] - prefix[starts]) * inverse[starts])
+
+
+def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash per word, equal for words equal after folding A-Z."""
+    return range_hashes(raw)(starts, ends)
 
 
 def shingle_sets(hashes: np.ndarray, rows: np.ndarray, width: int) -> list[np.ndarray]:

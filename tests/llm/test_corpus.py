@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from storelift.llm.embedding_duplicates import near_duplicate_vectors
 from storelift.llm.host_reputation import host_reputation, page_outcomes, url_verdicts
 from storelift.llm.language_scores import language_scores
+from storelift.llm.lattice import PieceVocabulary, log_probabilities
 from storelift.llm.mixing import mix_sources, mixed_documents
 from storelift.llm.near_duplicates import near_duplicates, without_near_duplicates
 from storelift.llm.packing import cutting_patterns, pack, token_pieces
@@ -229,6 +230,23 @@ def test_language_scores_match_counts(docs, texts):
         assert r.base_score == pytest.approx(base) and -math.inf < r.score <= 0
 
 
+def test_lattice_sums_over_all_segmentations_of_long_words():
+    vocabulary = PieceVocabulary(PIECES)
+    pieces = {bytes([b]) for b in range(256)}
+    for k in range(vocabulary.processor.get_piece_size()):
+        if not (vocabulary.processor.is_byte(k) or vocabulary.processor.is_control(k) or vocabulary.processor.is_unknown(k)):
+            pieces.add(vocabulary.processor.id_to_piece(k).replace("▁", " ").encode().lower())
+    pieces = {p for p in pieces if b" " not in p[1:]}
+    words = [w.encode() for w in (" international", " a", " " + "国际日本語の文章" * 40, " " + "includegraphics" * 30, " ")]
+    ends = np.cumsum([len(w) for w in words])
+    got = log_probabilities(vocabulary, np.full(vocabulary.size, -3.0), np.frombuffer(b"".join(words), np.uint8), np.append(0, ends[:-1]), ends)
+    for word, score in zip(words, got, strict=True):
+        ways = [0.0]
+        for end in range(1, len(word) + 1):
+            ways.append(np.logaddexp.reduce([ways[start] - 3 for start in range(max(0, end - 40), end) if word[start:end] in pieces]))
+        assert score == pytest.approx(ways[-1])
+
+
 def test_mix_reaches_capped_targets(docs, texts):
     got = mix_sources(docs).collect()
     assert sorted(map(str, got)) == sorted(map(str, mix_sources(docs.repartition(2)).collect()))
