@@ -109,18 +109,16 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: object) -> DataFrame:
     """The rows of `docs` as often as the mix takes them, all other columns unchanged.
 
-    A document that is taken in part ends after the words that were taken. One
-    without words comes as often as its source is repeated in full. Rows with a
-    null id cannot be told apart, so each stays once; of rows that repeat an id,
-    all are taken like the first.
+    A document that the mix takes in part comes whole or not at all, whichever is
+    nearer to the target. One without words comes as often as its source is
+    repeated in full. Rows with a null id cannot be told apart, so each stays
+    once; of rows that repeat an id, all are taken like the first.
     """
     taken = mix_sources(docs, id_column=id_column, text_column=text_column, **options)
-    whole = F.when(F.col("size") > 0, F.floor(F.try_divide("taken", "size"))).otherwise(F.floor(F.try_divide("target", "source_size")))
+    times = F.when(F.col("size") > 0, F.round(F.try_divide("taken", "size"))).otherwise(F.floor(F.try_divide("target", "source_size")))
     plan = taken.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("_id")).agg(
-        F.max(F.coalesce(whole, F.lit(1))).alias("_whole"), F.max(F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0)).alias("_words")
+        F.max(F.coalesce(times, F.lit(1))).cast("long").alias("_times")
     )
-    rows = docs.join(plan, F.col(id_column) == F.col("_id")).withColumn("_times", F.col("_whole") + (F.col("_words") > 0).cast("long"))
-    rows = rows.where("_times > 0").withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))))
-    beginning = F.array_join(F.slice(F.regexp_extract_all(text_column, F.lit(rf"[\x20\x09-\x0D]*{WORDS}"), F.lit(0)), 1, F.col("_words").cast("int")), "")
-    rows = rows.withColumn(text_column, F.when(F.col("_time") <= F.col("_whole"), F.col(text_column)).otherwise(beginning))
+    rows = docs.join(plan, F.col(id_column) == F.col("_id")).where("_times > 0")
+    rows = rows.withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))))
     return rows.select(docs.columns).union(docs.where(F.col(id_column).isNull()))

@@ -259,6 +259,7 @@ def test_mix_reaches_capped_targets(docs, texts):
     assert all(abs(sum(taken) - target) <= 1 for (_, target), taken in groups.items())
     mixed = mixed_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]))
     assert mixed.columns == docs.columns
+    assert {r.text for r in mixed.collect()} <= set(texts)
 
 
 def test_empty_tables(spark, docs):
