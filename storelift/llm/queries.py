@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from storelift.llm.embedding_duplicates import near_duplicate_vectors
 from storelift.llm.host_reputation import page_outcomes, url_verdicts
 from storelift.llm.language_scores import language_scores
+from storelift.llm.lexical_search import ranked_search
+from storelift.llm.manifest import folded_root, row_digest, siblings_digest, write_manifest
 from storelift.llm.mixing import mix_sources
 from storelift.llm.near_duplicates import near_duplicates
 from storelift.llm.packing import pack, token_pieces
@@ -17,6 +20,7 @@ from storelift.llm.token_files import encode_documents
 from storelift.llm.top_inner_products import top_inner_products
 from storelift.llm.toxicity import ToxicityModel, learn_from_labels, toxicity
 from storelift.llm.warc import archive_pages
+from storelift.llm.word_bpe import encode_words
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -108,3 +112,43 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return language_scores(
         _table(spark, base_dir, "documents"), _held_out("doc_id", 7, 2), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     )
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return ranked_search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), 10)
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether its proof holds after some texts were altered.
+
+    The texts of about a fifth of the documents lose their capital letters after
+    the manifest is written; a proof fails exactly where that changed a text.
+    """
+    values = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, base_dir, "documents").select("doc_id", "source", row_digest(*values, "text").alias("leaf"),
+                                                       F.when(altered, row_digest(*values, lowered)).alias("altered_leaf"))
+    manifest = write_manifest(docs, "source", "doc_id", "leaf")
+    root = F.lit(manifest.root).cast("string")
+    proofs = manifest.proofs().select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        root.alias("root"),
+        siblings_digest(F.col("path")).alias("proof_sha256"),
+        folded_root(F.coalesce("row.altered_leaf", "row.leaf"), F.col("path")).alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def word_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checksums of each document's token ids and of the text that they decode to."""
+    encoded = encode_words(_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return encoded.select(
+        "doc_id",
+        (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -14,8 +14,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct pieces that a worker process remembers before it starts anew.
-REMEMBERED = 800_000
+#: Bytes of remembered pieces and their ids in a worker process, about, before it starts anew.
+REMEMBERED_BYTES = 48 << 20
 #: Characters of text whose new pieces are encoded together.
 _TOGETHER = 1 << 20
 #: Signs that form a token group of their own at the end of a word.
@@ -46,6 +46,7 @@ class TokenIds:
             and not step.get("add_prefix_space", True)
         )
         self._known: dict[str, bytes | None] = {}
+        self._known_bytes = 0
         self._mark = self._whole("\n")
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
@@ -80,14 +81,18 @@ class TokenIds:
         return out
 
     def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of each piece, or None where white space before the next space makes them depend on it."""
-        if len(self._known) > REMEMBERED:
+        """Remember the ids of each piece, or None where white space at either end makes them depend on what is beside it."""
+        if self._known_bytes > REMEMBERED_BYTES:
             self._known.clear()
+            self._known_bytes = 0
         after_space: dict[str, None] = {}
         after_line: dict[str, None] = {}
         signed = []
-        for piece in pieces.difference(self._known):
-            if not piece or piece[-1].isspace():
+        new = pieces.difference(self._known)
+        # An entry of the store takes about 200 bytes besides its letters and ids.
+        self._known_bytes += sum(map(len, new)) * 2 + 200 * len(new)
+        for piece in new:
+            if not piece or piece[-1].isspace() or piece.removeprefix("\n")[0].isspace():
                 self._known[piece] = None
                 continue
             word = piece.rstrip(_SIGNS)

@@ -20,6 +20,7 @@ from storelift.llm.near_duplicates import near_duplicates, without_near_duplicat
 from storelift.llm.packing import cutting_patterns, pack, token_pieces
 from storelift.llm.storage import new_folder
 from storelift.llm.token_files import encode_documents, pack_block, unpack_block
+from storelift.llm.token_ids import TokenIds
 from storelift.llm.top_inner_products import top_inner_products
 from storelift.llm.toxicity import ToxicityModel, Matcher, learn_from_labels, toxicity
 from storelift.llm.warc import archive_pages, payload_digest, read_warc, record_bytes
@@ -112,6 +113,14 @@ def test_token_files_and_pieces_hold_every_id(docs, texts):
     assert len(sequences) * 100 < 1.1 * sum(p.length for p in packed) + 100
 
 
+def test_token_ids_match_the_library_whatever_the_white_space():
+    rnd, tokenizer, encoder = random.Random(4), Tokenizer.from_file(TOKENIZER), TokenIds(TOKENIZER)
+    letters = ["a", "Bc", "it's", "12", ".", ",", "é", "日", " ", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u3000", "\x0b", "\x1c", "\x85", "\u2028"]
+    texts = ["Title\n\u00a0\u00a0First\n\u00a0\u00a0Second", None, *["".join(rnd.choices(letters, k=rnd.randrange(40))) for _ in range(5000)]]
+    got = encoder.encode(texts)
+    assert [ids.tolist() for ids in got] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_cutting_patterns_cover_demand_with_little_waste():
     # Pieces of up to half a sequence, which can fill sequences almost completely.
     demand = np.append(np.random.default_rng(2).integers(0, 500, 32), np.zeros(32, int))
