@@ -65,15 +65,15 @@ def fraction_micros(text: Column | str) -> Column:
     """
     text = _col(text)
     six = F.substring(text, 21, 6)
-    fast = F.when(
-        (F.substring(text, 20, 1) == ".") & _digit(F.substring(text, 21, 1)),
-        F.rpad(six, 6, "0").try_cast("bigint"),
-    )
+    whole = (F.substring(text, 20, 1) == ".") & (F.translate(six, "0123456789", "") == "") & (F.length(six) == 6)
     digits = F.regexp_extract(text, _DATETIME_HEAD, 3)
-    slow = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(
+    other = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(
         F.rpad(F.substring(digits, 2, 6), 6, "0").cast("bigint")
     )
-    return F.coalesce(fast, slow)
+    # Three digits are the usual form; they end the text or are followed by a zone.
+    three = F.substring(text, 21, 3)
+    short = (F.length(text) == 23) & (F.substring(text, 20, 1) == ".") & (F.translate(three, "0123456789", "") == "")
+    return F.when(short, three.cast("bigint") * 1000).when(whole, six.cast("bigint")).otherwise(other)
 
 
 def weekday(ts: Column | str) -> Column:
@@ -110,11 +110,6 @@ def truncate_to_hour(ts: Column | str) -> Column:
     )
 
 
-def millis_between(start: Column | str, end: Column | str) -> Column:
-    """Whole milliseconds from ``start`` to ``end`` (zone-less timestamps)."""
-    return F.floor((ntz_micros(end) - ntz_micros(start)) / 1000).cast("bigint")
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end`` as a double, microsecond precision."""
     return (ntz_micros(end) - ntz_micros(start)).cast("double") / 1e6

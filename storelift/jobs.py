@@ -106,9 +106,14 @@ class Tables:
     def arrival(self) -> DataFrame:
         return self._get("arrival", lambda: traffic.arrival_rates(self.valid))
 
+    @property
+    def steps(self) -> DataFrame:
+        """Every row with the same user's next action."""
+        return self._get("steps", lambda: timing.next_events(self.log))
+
     @property
     def gaps(self) -> DataFrame:
-        return self._get("gaps", lambda: timing.time_to_next_event(self.log))
+        return self._get("gaps", lambda: self.steps.select(*timing.GAP_COLUMNS))
 
     @property
     def consecutive(self) -> DataFrame:
@@ -194,6 +199,19 @@ def segment_posterior(spark, base_dir):
     return Tables(spark, base_dir, reuse_profiles=True).posterior
 
 
+def segment_posterior_by_cutoff(spark, base_dir):
+    t = Tables(spark, base_dir, reuse_profiles=True)
+    return conversion.segment_posterior_by_cutoff(t.valid, t.evidence, t.bounds, t.prior)
+
+
+def segment_posterior_per_person(spark, base_dir):
+    return conversion.segment_posterior_per_person(Tables(spark, base_dir, reuse_profiles=True).profiles)
+
+
+def conversion_model_backtest(spark, base_dir):
+    return conversion.conversion_model_backtest(Tables(spark, base_dir).profiles)
+
+
 def score_users(spark, base_dir):
     t = Tables(spark, base_dir, reuse_profiles=True)
     return conversion.score_users(t.profiles, t.posterior, t.prior)
@@ -273,6 +291,15 @@ def traffic_report(spark, base_dir):
     return traffic.traffic_report(Tables(spark, base_dir).valid)
 
 
+def traffic_report_by_grain(spark, base_dir):
+    return traffic.traffic_report_by_grain(Tables(spark, base_dir).valid)
+
+
+def observed_experiment_clock(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return traffic.observed_experiment_clock(t.log, t.bounds)
+
+
 def daily_variant_traffic(spark, base_dir):
     return traffic.daily_variant_traffic(Tables(spark, base_dir).profiles)
 
@@ -303,6 +330,12 @@ def approx_median_action_time(spark, base_dir):
     return timing.approx_median_action_time(Tables(spark, base_dir).consecutive)
 
 
+def paths_to_download(spark, base_dir):
+    from storelift.operators.paths import paths_to_download as run
+    t = Tables(spark, base_dir)
+    return run(t.steps, t.valid)
+
+
 # Data quality ---------------------------------------------------------------
 
 def quarantine_report(spark, base_dir):
@@ -373,6 +406,12 @@ def bootstrap_winner_share(spark, base_dir):
     return run(Tables(spark, base_dir).profiles)
 
 
+def results_as_received(spark, base_dir):
+    from storelift.operators.received import results_as_received as run
+    t = Tables(spark, base_dir)
+    return run(t.log, t.valid)
+
+
 def split_balance_check(spark, base_dir):
     from storelift.operators.decisions import split_balance_check as run
     return run(Tables(spark, base_dir).profiles, store_variants(spark, base_dir))
@@ -476,6 +515,34 @@ def sim_vs_observed_rates(spark, base_dir):
     return run(s.profiles, s.runs, Tables(spark, base_dir).arrival)
 
 
+def real_vs_simulated_timeline(spark, base_dir):
+    from storelift.operators.simulated import real_vs_simulated_timeline as run
+    s = SimTables(spark, base_dir)
+    t = Tables(spark, base_dir, reuse_profiles=True)
+    return run(t.valid, t.bounds, s.profiles, s.runs)
+
+
+def sim_vs_observed_flow(spark, base_dir):
+    from storelift.operators.simulated import sim_vs_observed_flow as run
+    s = SimTables(spark, base_dir)
+    t = Tables(spark, base_dir)
+    return run(t.steps, t.valid, s.sim, s.profiles)
+
+
+def procedure_scorecard(spark, base_dir):
+    from storelift.operators.procedures import procedure_scorecard as run
+    s = SimTables(spark, base_dir)
+    return run(s.picks, s.winners, s.profiles, s.runs)
+
+
+def replay_ztest_on_runs(spark, base_dir):
+    """Write the z-test's picks and their agreement per cutoff; returns the picks."""
+    from storelift.plans.evaluate import replay_ztest_on_runs as run
+    from storelift.session import new_output_dir
+    s = SimTables(spark, base_dir)
+    return run(s.sim, s.runs, new_output_dir(spark, "replay_ztest_on_runs"))
+
+
 def sim_vs_observed_behaviour_mix(spark, base_dir):
     from storelift.operators.encoding import encode_store_ids
     from storelift.operators.simulated import sim_vs_observed_behaviour_mix as run
@@ -560,6 +627,12 @@ def stream_hourly_unique_visitors(spark, base_dir):
     return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_hourly_unique_visitors", base_dir))
 
 
+def stream_quarantine_report(spark, base_dir):
+    from storelift.session import job_dir
+    from storelift.streaming.quality import stream_quarantine_report as run
+    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_quarantine_report", base_dir))
+
+
 def stream_latest_procedure_picks(spark, base_dir):
     from storelift.session import job_dir
     from storelift.streaming.decisions import stream_latest_procedure_picks as run

@@ -16,6 +16,9 @@ from storelift import spec
 from storelift.operators.profiles import exposed_users, valid_users
 from storelift.operators.segments import SEGMENT_KEYS
 
+#: Segments up to which their table is sent to every task, about 10 MB.
+MOST_BROADCAST_SEGMENTS = 100_000
+
 
 def round_half_even_ratio(num: Column, den: Column) -> Column:
     """``num / den`` rounded to an integer, halves to the even neighbour.
@@ -70,15 +73,113 @@ def segment_posterior(evidence: DataFrame, prior: DataFrame) -> DataFrame:
     return post.select("*", mean.alias("mean"), var.alias("variance"))
 
 
+def segment_posterior_by_cutoff(valid: DataFrame, evidence: DataFrame, bounds: DataFrame, prior: DataFrame) -> DataFrame:
+    """The posterior of every segment on every date of the test, from the users started up to then.
+
+    Users are counted per segment and start date; the rest works on that table,
+    which has at most one row for each segment and date.
+    """
+    first, last = bounds.select("first_date").scalar(), bounds.select("last_date").scalar()
+    pa, pb = prior.select("prior_a").scalar(), prior.select("prior_b").scalar()
+    daily = valid.groupBy(*SEGMENT_KEYS, F.col("start_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("n_conversion").alias("_c")
+    )
+    grid = evidence.select(*SEGMENT_KEYS, F.explode(F.sequence(first, last)).alias("date"))
+    so_far = Window.partitionBy(*SEGMENT_KEYS).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    counts = grid.join(daily, [*SEGMENT_KEYS, "date"], "left").select(
+        "date", *SEGMENT_KEYS,
+        F.coalesce(F.sum("_n").over(so_far), F.lit(0)).cast("bigint").alias("cum_users"),
+        F.coalesce(F.sum("_c").over(so_far), F.lit(0)).cast("bigint").alias("cum_conversions"),
+    )
+    params = counts.select(
+        "*",
+        (pa + F.col("cum_conversions")).cast("bigint").alias("alpha"),
+        (pb + F.col("cum_users") - F.col("cum_conversions")).cast("bigint").alias("beta"),
+    )
+    mean, variance = beta_moments(F.col("alpha"), F.col("beta"))
+    return params.select("*", mean.alias("mean"), variance.alias("variance"))
+
+
+def count_people(profiles: DataFrame) -> DataFrame:
+    """The profiles with at most one conversion each, so that rates count people and not clicks."""
+    return profiles.withColumn("n_conversion", F.least("n_conversion", F.lit(1).cast("bigint")))
+
+
+def segment_posterior_per_person(profiles: DataFrame) -> DataFrame:
+    """Per segment: how many people downloaded, and the posterior of their share."""
+    people = count_people(profiles)
+    prior = conversion_prior(people)
+    pa, pb = prior.select("prior_a").scalar(), prior.select("prior_b").scalar()
+    counts = valid_users(people).groupBy(*SEGMENT_KEYS).agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum("n_conversion").cast("bigint").alias("n_converted")
+    )
+    params = counts.select(
+        "*",
+        (F.col("n_users") - F.col("n_converted")).alias("n_not_converted"),
+        (pa + F.col("n_converted")).cast("bigint").alias("alpha"),
+        (pb + F.col("n_users") - F.col("n_converted")).cast("bigint").alias("beta"),
+    )
+    mean, _ = beta_moments(F.col("alpha"), F.col("beta"))
+    return params.select("*", mean.alias("mean"))
+
+
+def conversion_model_backtest(profiles: DataFrame, strength: int = spec.DEFAULT_SPEC.prior_strength) -> DataFrame:
+    """Per start date: downloads that the segment model expected from earlier days alone, and its squared error.
+
+    A later user never changes an earlier row. ``base_brier`` is the error of
+    giving everyone the prior's rate. Users of one segment and day share a
+    prediction, so everything after the first aggregate works on those groups.
+    """
+    people = valid_users(count_people(profiles))
+    groups = people.groupBy("start_date", *SEGMENT_KEYS).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("n_conversion").alias("_c"),
+        F.count_if(F.col("n_view") == 1).alias("_exposed"),
+        F.sum(F.when(F.col("n_view") == 1, F.col("n_conversion")).otherwise(0)).alias("_exposed_c"),
+    )
+    # One row per date, so a window over the whole table is small.
+    earlier = Window.orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = groups.groupBy("start_date").agg(F.sum("_exposed").alias("_e"), F.sum("_exposed_c").alias("_ec")).select(
+        "start_date", F.sum("_e").over(earlier).alias("_e"), F.sum("_ec").over(earlier).alias("_ec")
+    ).filter(F.col("_e") > 0)
+    priors = days.select("start_date", round_half_even_ratio(F.col("_ec") * strength, F.col("_e")).alias("_prior"))
+    before = Window.partitionBy(*SEGMENT_KEYS).orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = groups.select(
+        "*",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_known_n"),
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_known_c"),
+    ).join(priors, "start_date")
+    left_at_once = F.col("behaviour") == "00000"
+    predicted = known.select(
+        "start_date", "_n", "_c",
+        F.when(left_at_once, 0.0).otherwise((F.col("_prior") + F.col("_known_c")) / (strength + F.col("_known_n"))).alias("_p"),
+        F.when(left_at_once, 0.0).otherwise(F.col("_prior") / strength).alias("_base"),
+    )
+
+    def brier(p: str) -> Column:
+        missed = F.col("_c") * (1 - F.col(p)) ** 2 + (F.col("_n") - F.col("_c")) * F.col(p) ** 2
+        return F.sum(missed) / F.sum("_n")
+
+    return predicted.groupBy("start_date").agg(
+        F.sum("_n").cast("bigint").alias("n_users"),
+        F.sum("_c").cast("bigint").alias("n_converted"),
+        F.sum(F.col("_p") * F.col("_n")).alias("expected_converted"),
+        brier("_p").alias("brier"),
+        brier("_base").alias("base_brier"),
+    )
+
+
 def score_users(profiles: DataFrame, posterior: DataFrame, prior: DataFrame) -> DataFrame:
     """Each user's segment conversion probability.
 
     '00000' scores 0; a segment without valid users gets prior_a / 100. The
-    posterior table has at most 17 rows per (variant, day type), so the join
-    is planned as a broadcast by adaptive execution from its measured size.
+    posterior table has at most 17 rows per (variant, day type), so it is
+    broadcast unless there are very many variants; the users are not shuffled.
     """
     pa = prior.select("prior_a").scalar()
     seg = posterior.select(*SEGMENT_KEYS, F.col("mean").alias("_mean"), F.lit(True).alias("_seen"))
+    if seg.count() <= MOST_BROADCAST_SEGMENTS:
+        seg = F.broadcast(seg)
     joined = profiles.select("user_id", *SEGMENT_KEYS).join(seg, SEGMENT_KEYS, "left")
     seen = F.coalesce(F.col("_seen"), F.lit(False))
     p = (
@@ -302,3 +403,50 @@ SELECT e.variant, e.weekend, coalesce(a.n_users, 0) AS n_users, e.expected_rate,
        e.expected_rate - a.actual_rate AS difference
 FROM expected e LEFT JOIN act a USING (variant, weekend)
 """
+
+SEGMENT_POSTERIOR_BY_CUTOFF_SQL = r"""
+WITH b AS (SELECT min(start_date) AS f, max(start_date) AS l FROM valid),
+grid AS (SELECT CAST(d AS DATE) AS date, e.variant, e.weekend, e.behaviour
+         FROM b, evidence e, range(b.f, b.l + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+c AS (
+  SELECT g.date, g.variant, g.weekend, g.behaviour, CAST(count(v.user_id) AS BIGINT) AS cum_users,
+    CAST(coalesce(sum(v.n_conversion), 0) AS BIGINT) AS cum_conversions
+  FROM grid g LEFT JOIN valid v ON v.variant = g.variant AND v.weekend = g.weekend AND v.behaviour = g.behaviour
+    AND v.start_date <= g.date
+  GROUP BY ALL
+), p AS (SELECT c.*, prior_a + cum_conversions AS alpha, prior_b + cum_users - cum_conversions AS beta FROM c, prior)
+SELECT *, CASE WHEN alpha > 0 AND beta > 0 THEN alpha / (alpha + beta) END AS mean,
+  CASE WHEN alpha > 0 AND beta > 0
+       THEN CAST(alpha AS DOUBLE) * beta / (CAST(alpha + beta AS DOUBLE) * (alpha + beta) * (alpha + beta + 1)) END AS variance
+FROM p
+"""
+
+SEGMENT_POSTERIOR_PER_PERSON_SQL = r"""
+WITH m AS (SELECT CAST(round_even(100.0 * count_if(n_conversion >= 1) / count(*), 0) AS BIGINT) AS a FROM valid WHERE n_view = 1),
+s AS (SELECT variant, weekend, behaviour, CAST(count(*) AS BIGINT) AS n_users,
+        CAST(count_if(n_conversion >= 1) AS BIGINT) AS n_converted, CAST(count_if(n_conversion = 0) AS BIGINT) AS n_not_converted
+      FROM valid GROUP BY ALL),
+p AS (SELECT s.*, a + n_converted AS alpha, 100 - a + n_not_converted AS beta FROM s, m)
+SELECT *, CASE WHEN alpha > 0 AND beta > 0 THEN alpha / (alpha + beta) END AS mean FROM p
+"""
+
+# Brute force: every user is compared with all users who started earlier.
+CONVERSION_MODEL_BACKTEST_SQL = r"""
+WITH d AS (SELECT DISTINCT start_date FROM valid),
+pr AS (
+  SELECT d.start_date, round_even(100.0 * count_if(v.n_conversion >= 1) / count(*), 0) AS a
+  FROM d JOIN valid v ON v.start_date < d.start_date AND v.n_view = 1 GROUP BY ALL
+), u AS (
+  SELECT v.user_id, v.start_date, v.behaviour, v.n_conversion >= 1 AS y, pr.a, count(e.user_id) AS n,
+    count_if(coalesce(e.n_conversion >= 1, false)) AS c
+  FROM valid v JOIN pr USING (start_date) LEFT JOIN valid e ON e.start_date < v.start_date AND e.variant = v.variant
+    AND e.weekend = v.weekend AND e.behaviour = v.behaviour
+  GROUP BY ALL
+), p AS (
+  SELECT *, CASE WHEN behaviour = '00000' THEN 0 ELSE (a + c) / (100 + n) END AS p,
+    CASE WHEN behaviour = '00000' THEN 0 ELSE a / 100 END AS base FROM u
+)
+SELECT start_date, CAST(count(*) AS BIGINT) AS n_users, CAST(count_if(y) AS BIGINT) AS n_converted,
+  sum(p) AS expected_converted, avg((p - CAST(y AS INT)) ** 2) AS brier, avg((base - CAST(y AS INT)) ** 2) AS base_brier
+FROM p GROUP BY start_date
+"""

@@ -21,7 +21,7 @@ from storelift.functions import distributions as D
 from storelift.operators.conversion import best_variant
 from storelift.operators.profiles import exposed_users, valid_users
 
-DEFAULT_REPLICATES = 1000
+DEFAULT_REPLICATES = 5000
 
 
 def _posterior_params(df: DataFrame, prior: DataFrame, conv: str, exposed: str) -> list[Column]:

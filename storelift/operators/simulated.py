@@ -71,14 +71,6 @@ def sim_user_profiles(sim: DataFrame) -> DataFrame:
     ).select("*", *_profile_columns())
 
 
-def _summary_aggregates(valid: Column, exposed: Column, conversions: Column) -> list[Column]:
-    return [
-        F.sum(valid).cast("bigint").alias("n_users"),
-        F.sum(exposed).cast("bigint").alias("n_exposed"),
-        F.sum(conversions).cast("bigint").alias("n_conversions"),
-    ]
-
-
 def _rate(df: DataFrame) -> Column:
     return F.try_divide(F.col("n_conversions").cast("double"), F.col("n_exposed"))
 
@@ -250,6 +242,84 @@ def sim_vs_observed_rates(profiles: DataFrame, sim_runs: DataFrame, observed: Da
     return joined.select("weekend", "hour", "sim_rate", "observed_rate", ratio.alias("ratio"))
 
 
+def real_vs_simulated_timeline(valid: DataFrame, bounds: DataFrame, profiles: DataFrame, sim_runs: DataFrame) -> DataFrame:
+    """Observed users and conversions per hour of the test, next to the mean of comparable simulated runs.
+
+    A run is comparable if it finished and started on the weekday of the
+    observed test's first date. Runs differ in start and length: each adds one
+    where its hours begin and takes it away where they end, and a running sum
+    over the hours gives the number of runs that cover each.
+    """
+    first = bounds.select("first_date").scalar()
+    observed = valid.select(
+        (F.datediff("start_date", first).cast("bigint") * 24 + F.col("start_hour")).alias("test_hour"), "n_conversion"
+    ).groupBy("test_hour").agg(
+        F.count(F.lit(1)).alias("_users"), F.sum("n_conversion").cast("bigint").alias("_conversions")
+    )
+    span = F.col("start_hour") + 24 * F.col("duration_in_days")
+    runs = sim_runs.filter(F.col("finished_at").isNotNull() & (F.col("start_day") == F.weekday(first))).select(
+        "run_id", F.col("start_hour").cast("bigint").alias("_from"), F.ceil(span).cast("bigint").alias("_to")
+    ).filter(F.col("_from") < F.col("_to"))
+    simulated = profiles.filter(F.col("validity_score") == 1).select(
+        "run_id", F.floor("first_hours").cast("bigint").alias("test_hour"), "n_conversion"
+    ).join(runs, "run_id").filter((F.col("test_hour") >= F.col("_from")) & (F.col("test_hour") < F.col("_to")))
+    simulated = simulated.groupBy("test_hour").agg(
+        F.count(F.lit(1)).alias("_sim_users"), F.sum("n_conversion").alias("_sim_conversions")
+    )
+    changes = runs.select(F.explode(F.array(
+        F.struct(F.col("_from").alias("test_hour"), F.lit(1).alias("_change")),
+        F.struct(F.col("_to").alias("test_hour"), F.lit(-1).alias("_change")),
+    )).alias("c")).select("c.*").groupBy("test_hour").agg(F.sum("_change").alias("_change"))
+    every_hour = changes.agg(F.min("test_hour").alias("_a"), F.max("test_hour").alias("_b")).filter(
+        F.col("_a").isNotNull()
+    ).select(F.explode(F.sequence("_a", "_b")).alias("test_hour"))
+    # One row per hour of the longest run.
+    so_far = Window.orderBy("test_hour").rowsBetween(Window.unboundedPreceding, 0)
+    covered = every_hour.join(changes, "test_hour", "left").select(
+        "test_hour", F.sum(F.coalesce("_change", F.lit(0))).over(so_far).alias("_runs")
+    ).filter(F.col("_runs") > 0)
+    joined = observed.join(covered, "test_hour", "full_outer").join(simulated, "test_hour", "left")
+    n_runs = F.coalesce("_runs", F.lit(0)).cast("bigint")
+
+    def mean(total: str) -> Column:
+        return F.try_divide(F.coalesce(total, F.lit(0)).cast("double"), n_runs)
+
+    return joined.select(
+        "test_hour",
+        F.coalesce("_users", F.lit(0)).cast("bigint").alias("actual_users"),
+        F.coalesce("_conversions", F.lit(0)).cast("bigint").alias("actual_conversions"),
+        n_runs.alias("n_runs"),
+        mean("_sim_users").alias("sim_users"),
+        mean("_sim_conversions").alias("sim_conversions"),
+    )
+
+
+#: What follows a visitor's last action.
+END = "end"
+
+
+def sim_vs_observed_flow(steps: DataFrame, valid: DataFrame, sim: DataFrame, profiles: DataFrame) -> DataFrame:
+    """What visitors do next after each action, as counts and shares, observed and simulated.
+
+    ``steps`` are all observed rows with the action that follows. A simulated
+    visitor has few rows, so those are ordered within each visitor.
+    """
+    observed = steps.join(valid.select("user_id"), "user_id", "left_semi").select("action", "next_action")
+    w = Window.partitionBy(*USER).orderBy("event_hours", "row_index")
+    kept = profiles.filter((F.col("validity_score") == 1) & F.col("finished")).select(*USER)
+    simulated = sim.join(kept, USER, "left_semi").select("action", F.lead("action").over(w).alias("next_action"))
+
+    def shares(rows: DataFrame, side: str) -> DataFrame:
+        counts = rows.groupBy("action", F.coalesce("next_action", F.lit(END)).alias("next_action")).agg(
+            F.count(F.lit(1)).alias(f"{side}_steps")
+        )
+        total = F.sum(f"{side}_steps").over(Window.partitionBy("action"))
+        return counts.select("*", (F.col(f"{side}_steps") / total).alias(f"{side}_share"))
+
+    joined = shares(observed, "observed").join(shares(simulated, "sim"), ["action", "next_action"], "full_outer")
+    return joined.na.fill(0).select("action", "next_action", "observed_steps", "sim_steps", "observed_share", "sim_share")
+
+
 def sim_behaviour_shares(profiles: DataFrame, sim_runs: DataFrame) -> DataFrame:
     """Behaviour shares of valid users of finished runs per (store, weekend)."""
     placed = first_row_calendar(
@@ -316,6 +386,39 @@ SELECT *, CASE WHEN n_entry <> 1 THEN 0 WHEN active_actions = 0 THEN 1 ELSE n_vi
 FROM p
 """
 
+# Brute force: every run is compared with every hour.
+REAL_VS_SIMULATED_TIMELINE_SQL = r"""
+WITH f AS (SELECT min(start_date) AS d FROM valid),
+o AS (SELECT CAST(date_diff('day', d, start_date) * 24 + start_hour AS BIGINT) AS h, count(*) AS n, sum(n_conversion) AS c
+      FROM valid, f GROUP BY ALL),
+r AS (SELECT run_id, start_hour AS a, start_hour + 24 * duration_in_days AS b FROM sim_runs, f
+      WHERE finished_at IS NOT NULL AND start_day = isodow(d) - 1),
+hours AS (SELECT unnest(range(0, (SELECT CAST(ceil(max(b)) AS BIGINT) FROM r))) AS h),
+cover AS (SELECT h, run_id FROM hours JOIN r ON a <= h AND h < b),
+s AS (SELECT c.h, count(DISTINCT c.run_id) AS runs, count(p.user_no) AS n, coalesce(sum(p.n_conversion), 0) AS k
+      FROM cover c LEFT JOIN (SELECT * FROM sim_profiles WHERE validity_score = 1) p
+      ON p.run_id = c.run_id AND floor(p.first_hours) = c.h GROUP BY c.h)
+SELECT coalesce(o.h, s.h) AS test_hour, CAST(coalesce(o.n, 0) AS BIGINT) AS actual_users,
+  CAST(coalesce(o.c, 0) AS BIGINT) AS actual_conversions, CAST(coalesce(s.runs, 0) AS BIGINT) AS n_runs,
+  s.n / s.runs AS sim_users, CAST(s.k AS DOUBLE) / s.runs AS sim_conversions
+FROM o FULL JOIN s ON o.h = s.h
+"""
+
+SIM_VS_OBSERVED_FLOW_SQL = r"""
+WITH a AS (SELECT action, coalesce(lead(action) OVER (PARTITION BY user_id ORDER BY event_time, seq, action, variant), 'end')
+             AS next_action FROM clean WHERE user_id IN (SELECT user_id FROM valid)),
+b AS (SELECT action, coalesce(lead(action) OVER (PARTITION BY run_id, user_no ORDER BY event_hours, row_index), 'end')
+        AS next_action FROM sim JOIN (SELECT run_id, user_no FROM sim_profiles WHERE validity_score = 1 AND finished) p
+        USING (run_id, user_no)),
+o AS (SELECT action, next_action, count(*) AS n FROM a GROUP BY ALL),
+s AS (SELECT action, next_action, count(*) AS n FROM b GROUP BY ALL),
+j AS (SELECT action, next_action, CAST(coalesce(o.n, 0) AS BIGINT) AS observed_steps, CAST(coalesce(s.n, 0) AS BIGINT) AS sim_steps
+      FROM o FULL JOIN s USING (action, next_action))
+SELECT *, coalesce(observed_steps / nullif(sum(observed_steps) OVER w, 0), 0) AS observed_share,
+  coalesce(sim_steps / nullif(sum(sim_steps) OVER w, 0), 0) AS sim_share
+FROM j WINDOW w AS (PARTITION BY action)
+"""
+
 SIM_RUN_SUMMARY_SQL = r"""
 SELECT run_id, variant, CAST(count(*) AS BIGINT) AS n_users, CAST(count_if(n_view = 1) AS BIGINT) AS n_exposed,
   CAST(sum(n_conversion) AS BIGINT) AS n_conversions,

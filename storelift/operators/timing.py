@@ -1,12 +1,10 @@
 """Time between a user's consecutive events, and medians of it per action.
 
 The gap after a row is the time to the same user's next row in
-(event_time, seq, action, variant) order. A window partitioned by user would
-put every row of a crawler id (which can hold a large share of the log) into
-one task, so users with more than ``hot_rows`` rows are split into time
-slices: each slice is a window partition of about ``hot_rows`` rows, and the
-last row of a slice takes its next time from the first row of the user's
-next non-empty slice, found from a small per-slice table.
+(event_time, seq, action, variant) order. One user, such as a crawler, can hold
+a large share of the log, so rows are not grouped by user: the whole log is sorted
+by user and time into parts of about equal size, whoever the rows belong to. Each
+part then only needs the first row of the part after it.
 
 Medians are exact: gaps are counted per (group, value) first, which is
 bounded by the number of distinct gap values rather than by the row count,
@@ -15,63 +13,99 @@ and the middle ranks are located with a running sum over those counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelift import spec
 from storelift.functions.time import ntz_micros
+from storelift.session import ensure_checkpoint_dir
 
 GAP_COLUMNS = ("user_id", "variant", "action", "event_time", "seq", "gap_ms")
 
-# Rows per window partition above which a user is split into time slices.
-DEFAULT_HOT_ROWS = 1_000_000
-
-
-def time_to_next_event(log: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Every row with the milliseconds to the same user's next row (NULL if last)."""
-    rows = log.select("user_id", "variant", "action", "event_time", "seq",
-                      ntz_micros("event_time").alias("_t"))
-
-    # Users too large for one window partition. Their number is at most
-    # rows / hot_rows, which bounds the broadcast tables below.
-    hot = (
-        rows.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1"))
-        .filter(F.col("_n") > hot_rows)
-        .select(
-            "user_id", "_t0",
-            # Equal-width time slices holding hot_rows rows on average.
-            (F.floor((F.col("_t1") - F.col("_t0")) / F.ceil(F.col("_n") / hot_rows)) + 1)
-            .cast("bigint").alias("_width"),
-        )
-    )
-    sliced = rows.join(F.broadcast(hot), "user_id", "left").select(
-        *[F.col(c) for c in ("user_id", "variant", "action", "event_time", "seq", "_t")],
-        F.coalesce(F.floor((F.col("_t") - F.col("_t0")) / F.col("_width")), F.lit(0))
-        .cast("bigint").alias("_slice"),
-        F.col("_width").isNotNull().alias("_hot"),
-    )
-
-    order = [F.col(c) for c in spec.ORDER_COLUMNS]
-    w = Window.partitionBy("user_id", "_slice").orderBy(*order)
-    windowed = sliced.select("*", F.lead("_t").over(w).alias("_next"))
-
-    # First time of each hot slice and the first time of the next slice. They
-    # are read off the windowed rows, so both branches share one shuffle of
-    # the log instead of scanning and parsing it again.
-    heads = windowed.filter("_hot").groupBy("user_id", "_slice").agg(F.min("_t").alias("_head"))
-    next_head = heads.select(
-        "user_id", "_slice",
-        F.lead("_head").over(Window.partitionBy("user_id").orderBy("_slice")).alias("_next_head"),
+_STEP_SCHEMA = (
+    "user_id string, variant string, action string, event_time timestamp_ntz, seq bigint, "
+    "gap_us bigint, next_action string, first_of int, last_of int"
+)
+
+
+def _steps(rows: pa.Table, following: pa.Table, first_of: int | None, last_of: int | None) -> pa.Table:
+    """Rows with the gap to the row after each; ``first_of`` and ``last_of`` mark the ends of a part."""
+    n = rows.num_rows
+    if following.num_rows:
+        same = pc.equal(rows["user_id"], following["user_id"])
+        gap = pc.subtract(following["event_time"].cast(pa.int64()), rows["event_time"].cast(pa.int64()))
+        # Rows of another user give a null place, and so nulls.
+        place = pc.if_else(same, pa.array(np.arange(n)), pa.scalar(None, pa.int64()))
+        gap, action = gap.take(place), following["action"].take(place)
+    else:
+        gap, action = pa.nulls(n, pa.int64()), pa.nulls(n, pa.string())
+    columns = {
+        "gap_us": gap,
+        "next_action": action,
+        "first_of": pa.array([first_of] + [None] * (n - 1), pa.int32()),
+        "last_of": pa.array([None] * (n - 1) + [last_of], pa.int32()),
+    }
+    for name, values in columns.items():
+        rows = rows.append_column(name, values)
+    return rows
+
+
+def _sorted_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gaps within one sorted part; its last row is held back until it is known to be the last."""
+    part = TaskContext.get().partitionId()
+    held, first_of = None, part
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        n = rows.num_rows - 1
+        if n > 0:
+            yield from _steps(rows.slice(0, n), rows.slice(1), first_of, None).to_batches()
+            first_of = None
+        if n >= 0:
+            held = rows.slice(n).to_batches()[0]
+    if held is not None:
+        last = pa.Table.from_batches([held])
+        yield from _steps(last, last.slice(1), first_of, part).to_batches()
+
+
+def next_events(log: DataFrame) -> DataFrame:
+    """Every row with the gap to the same user's next row and that row's action (both NULL after the last).
+
+    The sorted rows are written once to the checkpoint folder, so that the parts
+    and their first rows come from the same sort whatever is recomputed.
+    """
+    ensure_checkpoint_dir(log.sparkSession)
+    rows = log.select("user_id", "variant", "action", "event_time", "seq")
+    keys = ["user_id", *spec.ORDER_COLUMNS]
+    steps = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(_sorted_steps, _STEP_SCHEMA).checkpoint()
+
+    # One row per part, so a whole-table window and a broadcast are small.
+    heads = steps.filter(F.col("first_of").isNotNull()).select(
+        F.lag("first_of").over(Window.orderBy("first_of")).alias("last_of"),
+        "user_id",
+        F.col("event_time").alias("_head_time"),
+        F.col("action").alias("_head_action"),
     )
-    joined = windowed.join(F.broadcast(next_head), ["user_id", "_slice"], "left")
-    nxt = F.coalesce(F.col("_next"), F.col("_next_head"))
+    joined = steps.join(F.broadcast(heads), ["last_of", "user_id"], "left")
+    over_border = ntz_micros("_head_time") - ntz_micros("event_time")
+    gap = F.coalesce("gap_us", F.when(F.col("_head_time").isNotNull(), over_border))
     return joined.select(
         "user_id", "variant", "action", "event_time", "seq",
-        F.floor((nxt - F.col("_t")) / 1000).cast("bigint").alias("gap_ms"),
+        F.floor(gap / 1000).cast("bigint").alias("gap_ms"),
+        F.coalesce("next_action", "_head_action").alias("next_action"),
     )
 
 
+def time_to_next_event(log: DataFrame) -> DataFrame:
+    """Every row with the milliseconds to the same user's next row (NULL if last)."""
+    return next_events(log).select(*GAP_COLUMNS)
+
+
 def consecutive_events(gaps: DataFrame) -> DataFrame:
     """Rows followed by another row of the same user (each user's last dropped)."""
     return gaps.filter(F.col("gap_ms").isNotNull())

@@ -9,13 +9,13 @@ hourly calendar; the rate table has at most 48 rows, so it is broadcast.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from storelift.functions.time import hour_of_day, is_weekend, truncate_to_hour, weekday
-from storelift.operators.profiles import valid_users
+from storelift.functions.time import hour_of_day, is_weekend, ntz_micros, truncate_to_hour, weekday
 
 DEFAULT_WINDOW_START = dt.datetime(2025, 9, 5, 8, 0, 0)
 DEFAULT_WINDOW_HOURS = 343
@@ -122,6 +122,47 @@ def traffic_report(valid: DataFrame) -> DataFrame:
     )
 
 
+#: Columns that tell the periods of each grain apart.
+GRAINS = {"date": ["start_date"], "hour": ["start_hour"], "date_hour": ["start_date", "start_hour"], "all": []}
+
+
+def traffic_report_by_grain(valid: DataFrame, grains: Sequence[str] = tuple(GRAINS)) -> DataFrame:
+    """Valid users and conversions per period of each wanted grain, from one pass over the users.
+
+    'hour' pools all dates; the columns that a grain does not use are NULL.
+    """
+    unknown = set(grains) - set(GRAINS)
+    if unknown or not grains:
+        raise ValueError(f"grains must be some of {', '.join(GRAINS)}, not {', '.join(sorted(unknown)) or 'none'}")
+    # Users meet in (date, hour) cells first, so only cells are repeated for each grain.
+    cells = traffic_report(valid)
+    sets = [[F.col(c) for c in GRAINS[g]] for g in dict.fromkeys(grains)]
+    pooled_date, pooled_hour = F.grouping("start_date") == 1, F.grouping("start_hour") == 1
+    grain = F.when(pooled_date & pooled_hour, "all").when(pooled_date, "hour").when(pooled_hour, "date").otherwise("date_hour")
+    totals = cells.groupingSets(sets, "start_date", "start_hour").agg(
+        grain.alias("grain"),
+        F.sum("n_users").cast("bigint").alias("n_users"),
+        F.sum("n_conversions").cast("bigint").alias("n_conversions"),
+    )
+    return totals.filter(F.col("n_users") > 0).select("grain", "start_date", "start_hour", "n_users", "n_conversions")
+
+
+def observed_experiment_clock(log: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Every clean row in hours since 00:00 of the test's first date, so that tests of different dates line up."""
+    first = bounds.select("first_date").scalar()
+    whole_days = F.datediff(F.to_date("event_time"), first).cast("bigint")
+    in_day = ntz_micros("event_time") - ntz_micros(F.to_date("event_time").cast("timestamp_ntz"))
+    day = weekday("event_time")
+    return log.select(
+        "user_id", "variant", "action", "event_time", "seq",
+        ((whole_days * 86_400_000_000 + in_day) / 3_600_000_000).alias("event_hours"),
+        whole_days.alias("day"),
+        hour_of_day("event_time").alias("hour"),
+        day.alias("weekday"),
+        is_weekend(day).alias("weekend"),
+    )
+
+
 def daily_variant_traffic(profiles: DataFrame) -> DataFrame:
     """All users, valid users and the valid share per start date and variant."""
     agg = profiles.groupBy("start_date", "variant").agg(
@@ -143,10 +184,6 @@ def approx_unique_visitors(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def valid_profiles(profiles: DataFrame) -> DataFrame:
-    return valid_users(profiles)
-
-
 # Reference SQL (DuckDB dialect) over ``valid`` and ``profiles`` relations.
 EXPERIMENT_BOUNDS_SQL = r"""
 SELECT min(start_date) AS first_date, max(start_date) AS last_date,
@@ -194,6 +231,23 @@ SELECT start_date, start_hour, CAST(count(*) AS BIGINT) AS n_users,
        CAST(sum(n_conversion) AS BIGINT) AS n_conversions FROM valid GROUP BY ALL
 """
 
+TRAFFIC_REPORT_BY_GRAIN_SQL = r"""
+SELECT 'date' AS grain, start_date, CAST(NULL AS BIGINT) AS start_hour, CAST(count(*) AS BIGINT) AS n_users,
+       CAST(sum(n_conversion) AS BIGINT) AS n_conversions FROM valid GROUP BY start_date
+UNION ALL SELECT 'hour', NULL, start_hour, count(*), sum(n_conversion) FROM valid GROUP BY start_hour
+UNION ALL SELECT 'date_hour', start_date, start_hour, count(*), sum(n_conversion) FROM valid GROUP BY ALL
+UNION ALL SELECT 'all', NULL, NULL, count(*), sum(n_conversion) FROM valid HAVING count(*) > 0
+"""
+
+OBSERVED_EXPERIMENT_CLOCK_SQL = r"""
+WITH o AS (SELECT CAST(min(start_date) AS TIMESTAMP) AS t0 FROM valid)
+SELECT user_id, variant, action, event_time, seq, (epoch_us(event_time) - epoch_us(t0)) / 3600000000.0 AS event_hours,
+  CAST(floor((epoch_us(event_time) - epoch_us(t0)) / 86400000000.0) AS BIGINT) AS day,
+  CAST(hour(event_time) AS BIGINT) AS hour, CAST(isodow(event_time) - 1 AS BIGINT) AS weekday,
+  isodow(event_time) >= 6 AS weekend
+FROM clean, o
+"""
+
 DAILY_VARIANT_TRAFFIC_SQL = r"""
 SELECT start_date, variant, CAST(count(*) AS BIGINT) AS n_users,
        CAST(count_if(validity_score = 1) AS BIGINT) AS n_valid,

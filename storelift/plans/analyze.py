@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelift.operators import conversion, profiles, segments, timing, traffic
 from storelift.sources.action_log import ingest_action_log
+from storelift.sources.event_csv import read_raw_event_log
 
 OUTPUTS = (
     "user_profiles", "segment_statistics", "conversion_prior", "arrival_rates",
@@ -32,6 +33,16 @@ class AnalysisResult:
         return spark.read.parquet(f"{self.out_dir}/{name}")
 
 
+def analyze_csv_log(spark: SparkSession, path: str, out_dir: str) -> AnalysisResult:
+    """The same statistics straight from a CSV log without times of receipt.
+
+    Columns are found by the names in the header; the run fails if one of the
+    four is missing. Failing rows stay in the written log with their raw values
+    and a reason (see ``read_quarantine_table``).
+    """
+    return analyze_test(read_raw_event_log(spark, path), out_dir)
+
+
 def analyze_test(raw: DataFrame, out_dir: str) -> AnalysisResult:
     """Write the named statistics of one test log under ``out_dir``."""
     spark = raw.sparkSession

@@ -17,6 +17,19 @@ from storelift.sources.picks import DecisionsTable
 from storelift.sources.sim_log import ingest_sim_log, write_sim_log
 
 
+def replay_ztest_on_runs(sim: DataFrame, sim_runs: DataFrame, out_dir: str, z_min: float = 1.96) -> DataFrame:
+    """Replay a z-test on every simulated run; returns its pick at each cutoff.
+
+    Its agreement with the full runs is written to ``{out_dir}/agreement``.
+    """
+    winners = simulated.sim_run_winner(simulated.sim_run_summary(simulated.sim_user_profiles(sim)))
+    rates = simulated.sim_cutoff_rates(sim, sim_runs)
+    procedures.replay_ztest(rates, winners, z_min).write.mode("overwrite").parquet(f"{out_dir}/picks")
+    picks = sim.sparkSession.read.parquet(f"{out_dir}/picks")
+    procedures.replayed_agreement(picks, winners).write.mode("overwrite").parquet(f"{out_dir}/agreement")
+    return picks
+
+
 def evaluate_procedures(sim_log: DataFrame, sim_runs: DataFrame, picks: DataFrame, out_dir: str,
                         threshold: float = procedures.DEFAULT_THRESHOLD) -> DataFrame:
     """Write the evaluation outputs under ``out_dir``; returns the agreement table."""
@@ -28,9 +41,10 @@ def evaluate_procedures(sim_log: DataFrame, sim_runs: DataFrame, picks: DataFram
     winners.write.mode("overwrite").parquet(f"{out_dir}/sim_run_winner")
     winners = spark.read.parquet(f"{out_dir}/sim_run_winner")
 
-    latest = DecisionsTable(spark, f"{out_dir}/latest_procedure_picks").upsert(picks, load_id="all")
+    decisions = DecisionsTable(spark, f"{out_dir}/latest_procedure_picks")
+    decisions.load(picks, load_id="all")
 
-    agreement = procedures.procedure_agreement(latest, winners)
+    agreement = procedures.procedure_agreement(decisions.current(), winners)
     agreement.write.mode("overwrite").parquet(f"{out_dir}/procedure_agreement")
     agreement = spark.read.parquet(f"{out_dir}/procedure_agreement")
 

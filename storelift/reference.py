@@ -13,14 +13,17 @@ from storelift.operators import decisions as DC
 from storelift.operators import encoding as E
 from storelift.operators import procedures as PR
 from storelift.operators import simulated as SIM
+from storelift.operators import paths as PA
 from storelift.operators import profiles as P
 from storelift.operators import quality as Q
+from storelift.operators import received as RC
 from storelift.operators import segments as S
 from storelift.operators import timing as T
 from storelift.operators import traffic as R
 from storelift.sources import action_log as L
 from storelift.sources import picks as PK
 from storelift.sources import sim_log as SL
+from storelift.streaming import quality as SQ
 
 # Derived tables in dependency order: name -> SQL over earlier names.
 _VIEWS = (
@@ -41,6 +44,7 @@ _VIEWS = (
     ("sim_summary", SIM.SIM_RUN_SUMMARY_SQL),
     ("sim_winners", SIM.SIM_RUN_WINNER_SQL),
     ("latest_picks", PK.LATEST_PROCEDURE_PICKS_SQL),
+    ("cutoff_rates", SIM.SIM_CUTOFF_RATES_SQL),
     ("agreement", PR.PROCEDURE_AGREEMENT_SQL),
 )
 
@@ -122,7 +126,19 @@ def reference_sql() -> dict[str, str]:
         "sim_run_validity": statement(SIM.SIM_RUN_VALIDITY_SQL),
         "stopped_runs_report": statement(SIM.STOPPED_RUNS_REPORT_SQL),
         "sim_winner_share": statement(SIM.SIM_WINNER_SHARE_SQL),
-        "sim_cutoff_rates": statement(SIM.SIM_CUTOFF_RATES_SQL),
+        "sim_cutoff_rates": view("cutoff_rates"),
+        "real_vs_simulated_timeline": statement(SIM.REAL_VS_SIMULATED_TIMELINE_SQL),
+        "sim_vs_observed_flow": statement(SIM.SIM_VS_OBSERVED_FLOW_SQL),
+        "procedure_scorecard": statement(PR.PROCEDURE_SCORECARD_SQL),
+        "replay_ztest_on_runs": statement(PR.REPLAY_ZTEST_SQL),
+        "traffic_report_by_grain": statement(R.TRAFFIC_REPORT_BY_GRAIN_SQL),
+        "observed_experiment_clock": statement(R.OBSERVED_EXPERIMENT_CLOCK_SQL),
+        "segment_posterior_by_cutoff": statement(C.SEGMENT_POSTERIOR_BY_CUTOFF_SQL),
+        "segment_posterior_per_person": statement(C.SEGMENT_POSTERIOR_PER_PERSON_SQL),
+        "conversion_model_backtest": statement(C.CONVERSION_MODEL_BACKTEST_SQL),
+        "paths_to_download": statement(PA.PATHS_TO_DOWNLOAD_SQL),
+        "results_as_received": statement(RC.RESULTS_AS_RECEIVED_SQL),
+        "stream_quarantine_report": SQ.STREAM_QUARANTINE_REPORT_SQL,
         "latest_procedure_picks": view("latest_picks"),
         "procedure_agreement": view("agreement"),
         "earliest_reliable_cutoff": statement(PR.EARLIEST_RELIABLE_CUTOFF_SQL),

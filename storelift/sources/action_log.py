@@ -81,17 +81,6 @@ def classify(raw: DataFrame) -> DataFrame:
     )
 
 
-def _typed(classified: DataFrame) -> DataFrame:
-    return classified.select(
-        F.col("uId").alias("user_id"),
-        clean_variant("storeId").alias("variant"),
-        canonical_action("action").alias("action"),
-        F.col("_event_time").alias("event_time"),
-        fraction_micros("eventTime").alias("seq"),
-        F.col("receivedAt").alias("received_at"),
-    )
-
-
 def clean_log(raw: DataFrame) -> DataFrame:
     """Rows that pass validation, typed. Exact duplicates stay, once per copy.
 

@@ -9,13 +9,25 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelift import spec
 
 EVENT_COLUMNS = ("uId", "storeId", "action", "eventTime")
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SS"
+
+
+def event_time_text(ts: str) -> Column:
+    """A zone-less time as ``yyyy-MM-dd HH:mm:ss.SS``, from its own fields.
+
+    ``date_format`` would read it in the session's time zone, which lacks an hour
+    where daylight saving begins.
+    """
+    fraction = F.floor(F.date_part(F.lit("SECOND"), ts) * 100).cast("int")
+    return F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d.%02d", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+        (fraction / 100).cast("int"), fraction % 100,
+    )
 
 
 def event_log_rows(log: DataFrame) -> DataFrame:
@@ -25,7 +37,7 @@ def event_log_rows(log: DataFrame) -> DataFrame:
         F.col("user_id").alias("uId"),
         F.col("variant").alias("storeId"),
         "action",
-        F.date_format("event_time", EVENT_TIME_FORMAT).alias("eventTime"),
+        event_time_text("event_time").alias("eventTime"),
     )
 
 

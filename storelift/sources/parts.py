@@ -26,7 +26,8 @@ class PartTable:
         try:
             return self.spark.read.parquet(self.path)
         except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
+            # A stop during the very first write leaves a folder without data.
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
 
