@@ -116,9 +116,10 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     taken = mix_sources(docs, id_column=id_column, text_column=text_column, **options)
     times = F.when(F.col("size") > 0, F.round(F.try_divide("taken", "size"))).otherwise(F.floor(F.try_divide("target", "source_size")))
-    plan = taken.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("_id")).agg(
-        F.max(F.coalesce(times, F.lit(1))).cast("long").alias("_times")
+    plan = taken.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id")).agg(
+        F.max(F.coalesce(times, F.lit(1))).cast("long").alias("times")
     )
-    rows = docs.join(plan, F.col(id_column) == F.col("_id")).where("_times > 0")
-    rows = rows.withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))))
-    return rows.select(docs.columns).union(docs.where(F.col(id_column).isNull()))
+    # As one value, the columns cannot clash with those added here.
+    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row")).join(plan, "id").where("times > 0")
+    rows = rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))))
+    return rows.select("row.*").union(docs.where(F.col(id_column).isNull()))

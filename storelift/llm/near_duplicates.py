@@ -264,7 +264,9 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     The one with the smallest id stays; of rows that repeat an id, one stays. Rows with a null id all stay.
     """
     found = near_duplicates(docs, id_column, text_column, **options)
-    kept = found.where(F.col("kept") & F.col(id_column).isNotNull()).select(F.col(id_column).alias("_kept")).distinct()
-    repeat = F.row_number().over(Window.partitionBy("_id").orderBy("_id"))
-    first = docs.withColumn("_id", F.col(id_column)).join(kept, F.col("_id") == F.col("_kept"), "left_semi").withColumn("_repeat", repeat)
-    return first.where("_repeat = 1").select(docs.columns).union(docs.where(F.col(id_column).isNull()))
+    kept = found.where(F.col("kept") & F.col(id_column).isNotNull()).select(F.col(id_column).alias("id")).distinct()
+    repeat = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    # As one value, the columns cannot clash with those added here.
+    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    first = rows.join(kept, "id", "left_semi").withColumn("repeat", repeat).where("repeat = 1")
+    return first.select("row.*").union(docs.where(F.col(id_column).isNull()))

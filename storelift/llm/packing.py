@@ -114,13 +114,16 @@ def cutting_patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
 def pack(pieces: DataFrame, length: int = 1024, piece: tuple[str, ...] = ("doc_id", "start")) -> DataFrame:
     """`pieces` with sequence_id and offset: sequences of at most `length` tokens without gaps between pieces.
 
-    Needs a column `length` from 1 to `length`; all others are kept. `piece`
+    Needs a column `length` from 1 to `length`; all others are kept, but for
+    earlier columns sequence_id and offset, which are replaced. `piece`
     names the columns that tell pieces apart; rows alike in them and in length
     are interchangeable. An empty table stays empty.
     """
     step = -(-length // CLASSES)
     classes = length // step
-    rows = saved(pieces.withColumn("_class", F.least(F.ceil(F.col("length") / step), F.lit(classes)).cast("int")))
+    # As one value, the columns cannot clash with those added here.
+    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*piece).alias("draw"))
+    rows = saved(rows.withColumn("_class", F.least(F.ceil(F.col("length") / step), F.lit(classes)).cast("int")))
     counts = {r["_class"]: r["n"] for r in rows.groupBy("_class").agg(F.count("*").alias("n")).collect()}
     plan = cutting_patterns(np.array([counts.get(k, 0) for k in range(1, classes + 1)]))
 
@@ -136,15 +139,15 @@ def pack(pieces: DataFrame, length: int = 1024, piece: tuple[str, ...] = ("doc_i
 
     # A class may hold most rows, so it is ranked in parts that follow one another.
     parts = spark.createDataFrame([(k, n // RANKED_TOGETHER + 1) for k, n in counts.items()], "_class int, parts int")
-    rows = rows.join(F.broadcast(parts), "_class").withColumn("_part", F.pmod(F.xxhash64(*piece), "parts").cast("int"))
+    rows = rows.join(F.broadcast(parts), "_class").withColumn("_part", F.pmod("draw", "parts").cast("int"))
     sizes = rows.groupBy("_class", "_part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("_class").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("_class", "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     ranked = rows.join(sizes, ["_class", "_part"]).withColumn(
-        "_rank", F.col("before") + F.row_number().over(Window.partitionBy("_class", "_part").orderBy(*piece, "length")) - 1
+        "_rank", F.col("before") + F.row_number().over(Window.partitionBy("_class", "_part").orderBy(*[F.col("row")[c] for c in piece], "length")) - 1
     )
     placed = ranked.join(F.broadcast(dealt), "_class").where("_rank >= low and _rank < high")
     placed = placed.withColumn("sequence_id", F.col("first") + F.floor((F.col("_rank") - F.col("low")) / F.col("each")))
     inside = Window.partitionBy("sequence_id").orderBy("_class", "_rank").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0)))
-    return placed.select(*pieces.columns, "sequence_id", "offset")
+    return placed.select(*[F.col("row")[c].alias(c) for c in pieces.columns if c not in ("sequence_id", "offset")], "sequence_id", "offset")

@@ -4,12 +4,14 @@ Texts are folded first: letters that look like Latin ones and digits inside
 words become the letters they stand for, so disguised spellings meet the same
 entries. Entries are whole words and beginnings of words, which also catch
 inflected forms; one Aho-Corasick automaton finds them all in a single pass.
-Phrases that contain an entry but are harmless can be listed as exceptions.
+Phrases that contain an entry but are mostly met in harmless documents are
+exceptions, learned from the same labels; more can be listed.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,10 +33,9 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 
 #: Lengths of the beginnings of words that may become entries.
 BEGINNINGS = (4, 5, 6, 7, 8)
-#: An entry occurs in so many toxic documents at least, and the lexicon has so many entries at most.
+#: An entry occurs in so many toxic documents at least, an exception in so many harmless ones.
 LEAST_DOCUMENTS = 4
-MOST_ENTRIES = 20_000
-#: Labelled documents to learn from, at most.
+#: Labelled documents to learn from, at most. This also bounds the lexicon.
 MOST_LABELLED = 50_000
 #: Natural logarithm of how many times more common an entry is in toxic documents, at least.
 LEAST_WEIGHT = 3.0
@@ -43,16 +44,19 @@ LEAST_WEIGHT = 3.0
 def _folding() -> dict[int, str]:
     table = {ord(x): letter for letter, alike in LOOKALIKES.items() for x in alike}
     table |= {0xFF21 + k: chr(97 + k) for k in range(26)} | {0xFF41 + k: chr(97 + k) for k in range(26)}
-    table |= {ord(x): letter for x, letter in SUBSTITUTES.items()}
     return table | {k: " " for k in range(128) if not chr(k).isalnum() and chr(k) != "@"}
 
 
 _FOLDING = _folding()
+_REPLACED = str.maketrans(SUBSTITUTES)
+#: Words that hold a digit or sign which may stand for a letter.
+_DISGUISED = re.compile(rf"[^ ]*[{''.join(SUBSTITUTES)}][^ ]*")
 
 
 def fold(text: str | None) -> str:
-    """Lower-case words with disguises undone, each with a space on both sides."""
-    return f" {' '.join((text or '').lower().translate(_FOLDING).split())} "
+    """Lower-case words with disguises undone, each with a space on both sides. A bare number stays one."""
+    folded = f" {' '.join((text or '').lower().translate(_FOLDING).split())} "
+    return _DISGUISED.sub(lambda word: word[0].translate(_REPLACED) if any(map(str.isalpha, word[0])) else word[0], folded)
 
 
 @dataclass(frozen=True)
@@ -77,12 +81,8 @@ class Matcher:
         if len(self._automaton):
             self._automaton.make_automaton()
 
-    def weight(self, text: str | None) -> tuple[float, int]:
-        """(weight of all matches outside exception phrases, number of words); of entries that begin at one word, the heaviest counts."""
-        folded = fold(text)
-        words = folded.count(" ") - 1
-        if not len(self._automaton) or words < 1:
-            return 0.0, max(words, 0)
+    def _found(self, folded: str) -> dict[int, float]:
+        """Where entries begin outside exception phrases; of those that begin at one word, the weight of the heaviest."""
         best: dict[int, float] = {}
         harmless: list[tuple[int, int]] = []
         for end, (length, weight) in self._automaton.iter(folded):
@@ -91,7 +91,25 @@ class Matcher:
                 harmless.append((start, end))
             elif weight > best.get(start, 0.0):
                 best[start] = weight
-        return sum(w for at, w in best.items() if not any(a <= at < b for a, b in harmless)), words
+        return {at: w for at, w in best.items() if not any(a <= at < b for a, b in harmless)}
+
+    def weight(self, text: str | None) -> tuple[float, int]:
+        """(weight of all matches outside exception phrases, number of words)."""
+        folded = fold(text)
+        words = folded.count(" ") - 1
+        if not len(self._automaton) or words < 1:
+            return 0.0, max(words, 0)
+        return sum(self._found(folded).values()), words
+
+    def phrases(self, text: str | None) -> set[str]:
+        """Each word that matches, with the word before it and with the one after it."""
+        folded, out = fold(text), set()
+        for at in self._found(folded) if len(self._automaton) else ():
+            end = folded.index(" ", at + 1)
+            before, after = folded.rfind(" ", 0, at), folded.find(" ", end + 1)
+            out |= {folded[before + 1 : end]} if before >= 0 else set()
+            out |= {folded[at + 1 : after]} if after >= 0 else set()
+        return out
 
 
 def _strength(weight: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -105,7 +123,8 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = (), prior: float =
     A candidate's weight is the log-odds of meeting it in a toxic rather than a
     harmless document; those that are more common in toxic ones than chance
     explains become entries. Only counts of candidates and of document strengths leave the
-    tasks. Rows without a label are ignored; without toxic rows nothing matches.
+    tasks. Rows without a label are ignored; without toxic rows, as in an empty
+    table, nothing matches.
     """
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,16 +158,26 @@ def learn(labelled: DataFrame, exceptions: tuple[str, ...] = (), prior: float =
         counted.withColumn("weight", odds)
         .withColumn("surprise", surprise)
         .where((F.col("weight") > LEAST_WEIGHT) & (F.col("surprise") > math.log(counted.count() + 1)))
-        .orderBy(F.desc("surprise"), "entry")
-        .limit(MOST_ENTRIES)
     )
-    model = ToxicityModel({r["entry"]: r["weight"] for r in kept.select("entry", "weight").collect()}, exceptions)
+    entries = {r["entry"]: r["weight"] for r in kept.select("entry", "weight").collect()}
+    matcher_model = ToxicityModel(entries, exceptions)
+
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(matcher_model)
+        for batch in batches:
+            found = [(p, t) for x, t in zip(batch.column("text"), batch.column("toxic").to_pylist(), strict=True) for p in matcher.phrases(x.as_py())]
+            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.string()), pa.array([t for _, t in found], pa.int64())], ["phrase", "toxic"])
+
+    # Harmless phrases are relatively more common in harmless documents, although the entry is not.
+    met = rows.mapInArrow(phrases, "phrase string, toxic long").groupBy("phrase").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    met = met.where((harmless >= LEAST_DOCUMENTS) & (F.col("bad") / toxic < harmless / clean))
+    model = ToxicityModel(entries, (*exceptions, *sorted(r["phrase"] for r in met.select("phrase").collect())))
 
     # A logistic curve on one number needs only how many documents of each label have each rounded strength.
     strengths = weigh(rows, model, ("toxic",)).select("toxic", F.round("strength", 2).alias("strength"))
     points = strengths.groupBy("toxic", "strength").count().toPandas()
     slope, intercept = _logistic(points["strength"].to_numpy(), points["toxic"].to_numpy(), points["count"].to_numpy())
-    return ToxicityModel(model.entries, exceptions, slope, intercept)
+    return ToxicityModel(model.entries, model.exceptions, slope, intercept)
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, exceptions: tuple[str, ...] = ()) -> ToxicityModel:
@@ -176,8 +205,8 @@ def _logistic(x: np.ndarray, label: np.ndarray, n: np.ndarray) -> tuple[float, f
     return float(fit[0]), float(fit[1])
 
 
-def weigh(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...], text_column: str = "text") -> DataFrame:
-    """The columns `keep` of `docs` and the strength of the matches in the text."""
+def weigh(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...], text_column: str = "text", into: str = "strength") -> DataFrame:
+    """The columns `keep` of `docs`, and in the column `into` the strength of the matches in the text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,27 +214,29 @@ def weigh(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...], text_col
         for batch in batches:
             found = np.array([matcher.weight(x.as_py()) for x in batch.column(text_column)], float).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(_strength(found[:, 0], found[:, 1]))], [*keep, "strength"]
+                [*(batch.column(c) for c in keep), pa.array(_strength(found[:, 0], found[:, 1]))], [*keep, into]
             )
 
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*dict.fromkeys([*keep, text_column])).mapInArrow(match, f"{kinds}, strength double")
+    return docs.select(*dict.fromkeys([*keep, text_column])).mapInArrow(match, f"{kinds}, `{into}` double")
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, score, predicted) for each document: the chance that it is toxic, and whether that is 0.5 or more.
 
     An empty or null text has the score of a text without matches. Null and
-    repeated ids are scored row by row; other columns are ignored.
+    repeated ids are scored row by row; other columns are ignored. An empty table
+    gives no rows.
     """
     rows = weigh(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")), model, ("id",))
     return rows.select(F.col("id").alias(id_column), _score(model).alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _score(model: ToxicityModel) -> Column:
-    return 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("strength") + F.lit(model.intercept))))
+def _score(model: ToxicityModel, strength: str = "strength") -> Column:
+    return 1 / (1 + F.exp(-(F.lit(model.slope) * F.col(strength) + F.lit(model.intercept))))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """The rows of `docs`, all columns unchanged, whose score is under 0.5."""
-    return weigh(docs, model, tuple(docs.columns), text_column).where(_score(model) < 0.5).drop("strength")
+    strength = "strength" + "_" * max(map(len, docs.columns))  # longer than any name in use
+    return weigh(docs, model, tuple(docs.columns), text_column, strength).where(_score(model, strength) < 0.5).drop(strength)
