@@ -50,7 +50,8 @@ def _folding() -> dict[int, str]:
 _FOLDING = _folding()
 _REPLACED = str.maketrans(SUBSTITUTES)
 #: Words that hold a digit or sign which may stand for a letter.
-_DISGUISED = re.compile(rf"[^ ]*[{''.join(SUBSTITUTES)}][^ ]*")
+_SIGNS = "".join(SUBSTITUTES)
+_DISGUISED = re.compile(rf"(?<= )[^ {_SIGNS}]*[{_SIGNS}][^ ]*")
 
 
 def fold(text: str | None) -> str:
