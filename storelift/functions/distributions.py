@@ -61,7 +61,7 @@ def beta_quantile(q: float, a: float, b: float) -> float:
 def prob_best(alphas: list[float], betas: list[float]) -> list[float]:
     """P(X_i > X_j for all j != i) for independent X_i ~ Beta(alpha_i, beta_i).
 
-    Integrates pdf_i * prod_j cdf_j over one grid spanning every
+    Integrates pdf_i * prod_j cdf_j over a grid covering every
     distribution's mass; the results are renormalised to sum to 1.
     """
     k = len(alphas)
@@ -69,10 +69,10 @@ def prob_best(alphas: list[float], betas: list[float]) -> list[float]:
         return []
     if k == 1:
         return [1.0]
+    # Every distribution places points over its own mass, so a narrow one next
+    # to a wide one is not stepped over.
     ranges = [beta_range(a, b) for a, b in zip(alphas, betas)]
-    lo = min(r[0] for r in ranges)
-    hi = max(r[1] for r in ranges)
-    x = np.linspace(lo, hi, GRID_POINTS * 2)
+    x = np.unique(np.concatenate([np.linspace(lo, hi, GRID_POINTS) for lo, hi in ranges]))
     pdfs = [beta_pdf(x, a, b) for a, b in zip(alphas, betas)]
     cdfs = []
     for p in pdfs:
@@ -84,8 +84,8 @@ def prob_best(alphas: list[float], betas: list[float]) -> list[float]:
         for j in range(k):
             if j != i:
                 others = others * cdfs[j]
-        y = pdfs[i] / max(_cumtrapz(pdfs[i], x)[-1], 1e-300) * others
-        out.append(float(np.trapezoid(y, x)))
+        # Weights are steps of the CDF, which stay exact where the density is steep.
+        out.append(float(np.sum(np.diff(cdfs[i]) * (others[1:] + others[:-1]) / 2.0)))
     total = sum(out)
     return [v / total for v in out] if total > 0 else out
 

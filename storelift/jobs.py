@@ -492,7 +492,7 @@ def latest_procedure_picks(spark, base_dir):
     """Latest decision per key, upserted into a decisions table under the checkpoint folder."""
     from storelift.session import job_dir
     from storelift.sources.picks import DecisionsTable
-    table = DecisionsTable(spark, job_dir(spark, "latest_procedure_picks", base_dir))
+    table = DecisionsTable(spark, job_dir(spark, "latest_procedure_picks", table_path(base_dir, "procedure_picks")))
     table.load(spark.read.parquet(table_path(base_dir, "procedure_picks")), load_id="all")
     return table.current()
 
@@ -592,13 +592,13 @@ def evaluate_procedures(spark, base_dir):
 def merge_action_batches(spark, base_dir):
     from storelift.plans.batches import merge_action_batches as run
     from storelift.session import job_dir
-    return run(raw_log(spark, base_dir), job_dir(spark, "merge_action_batches", base_dir))
+    return run(raw_log(spark, base_dir), job_dir(spark, "merge_action_batches", table_path(base_dir, "action_log")))
 
 
 def upsert_user_profiles(spark, base_dir):
     from storelift.plans.batches import upsert_user_profiles as run
     from storelift.session import job_dir
-    return run(raw_log(spark, base_dir), job_dir(spark, "upsert_user_profiles", base_dir))
+    return run(raw_log(spark, base_dir), job_dir(spark, "upsert_user_profiles", table_path(base_dir, "action_log")))
 
 
 # Streams --------------------------------------------------------------------
@@ -606,38 +606,38 @@ def upsert_user_profiles(spark, base_dir):
 def stream_user_profiles(spark, base_dir):
     from storelift.session import job_dir
     from storelift.streaming.profiles import stream_user_profiles as run
-    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_user_profiles", base_dir))
+    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_user_profiles", table_path(base_dir, "action_log")))
 
 
 def stream_hourly_arrivals(spark, base_dir):
     from storelift.session import job_dir
     from storelift.streaming.profiles import stream_hourly_arrivals as run
-    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_hourly_arrivals", base_dir))
+    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_hourly_arrivals", table_path(base_dir, "action_log")))
 
 
 def stream_variant_conversions(spark, base_dir):
     from storelift.session import job_dir
     from storelift.streaming.profiles import stream_variant_conversions as run
-    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_variant_conversions", base_dir))
+    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_variant_conversions", table_path(base_dir, "action_log")))
 
 
 def stream_hourly_unique_visitors(spark, base_dir):
     from storelift.session import job_dir
     from storelift.streaming.visitors import stream_hourly_unique_visitors as run
-    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_hourly_unique_visitors", base_dir))
+    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_hourly_unique_visitors", table_path(base_dir, "action_log")))
 
 
 def stream_quarantine_report(spark, base_dir):
     from storelift.session import job_dir
     from storelift.streaming.quality import stream_quarantine_report as run
-    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_quarantine_report", base_dir))
+    return run(spark, table_path(base_dir, "action_log"), job_dir(spark, "stream_quarantine_report", table_path(base_dir, "action_log")))
 
 
 def stream_latest_procedure_picks(spark, base_dir):
     from storelift.session import job_dir
     from storelift.streaming.decisions import stream_latest_procedure_picks as run
     return run(spark, table_path(base_dir, "procedure_picks"),
-               job_dir(spark, "stream_latest_procedure_picks", base_dir))
+               job_dir(spark, "stream_latest_procedure_picks", table_path(base_dir, "procedure_picks")))
 
 
 def parse_event_time(spark, base_dir):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from storelift.functions.time import ntz_micros
 from storelift.operators.profiles import finalize_profiles, merge_states, user_state
 from storelift.sources.action_log import clean_log, quarantined_rows
-from storelift.sources.parts import PartTable
+from storelift.sources.parts import LevelledTable, PartTable
 
 DEFAULT_BATCH_HOURS = 24
 
@@ -78,11 +78,12 @@ def upsert_user_profiles(raw: DataFrame, table_path: str, hours: int = DEFAULT_B
     """Merge pending ranges into the profile states; returns the current profiles.
 
     Each load leaves one row per (user, variant) it saw, so it costs its own
-    rows; the states of all loads add up on read.
+    rows; the states of all loads add up on read, older ones merged in levels.
     """
-    states = PartTable(raw.sparkSession, f"{table_path}/state")
+    states = LevelledTable(raw.sparkSession, f"{table_path}/state", merge_states)
     for start in _pending(raw, states, hours, max_batches, ()):
         states.replace(_batch_id(start), user_state(clean_log(batch_rows(raw, start, hours))))
+    states.merge()
     loaded = states.rows()
     state = user_state(clean_log(raw)).limit(0) if loaded is None else merge_states(loaded)
     return finalize_profiles(state).select(*UPSERT_PROFILE_COLUMNS)

@@ -12,6 +12,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
@@ -46,6 +48,11 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/storelift/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The folder of ``job`` for one source; the same on every call, so a job that runs again resumes."""
-    return f"{checkpoint_root(spark)}/storelift/{job}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}"
+def job_dir(spark: SparkSession, job: str, table: str) -> str:
+    """The folder of ``job`` for one Parquet table; the same while files are added, so a job that runs again resumes.
+
+    A table that was written anew has another oldest file, and so a new folder.
+    """
+    oldest = F.min(F.struct("_metadata.file_modification_time", "_metadata.file_name", "_metadata.file_size")).cast("string")
+    state = f"{table} {spark.read.parquet(table).agg(oldest).first()[0]}"
+    return f"{checkpoint_root(spark)}/storelift/{job}-{uuid.uuid5(uuid.NAMESPACE_URL, state).hex[:12]}"

@@ -53,7 +53,8 @@ def write_event_log(log: DataFrame, path: str) -> DataFrame:
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """The four columns of a CSV event log, found by the names in its header; other columns are ignored."""
-    table = spark.read.options(**_FORMAT, multiLine=True).csv(path)
+    # An empty field is null and a quoted one is empty text; Spark only tells them apart if null has a text of its own.
+    table = spark.read.options(**_FORMAT, multiLine=True, nullValue="\0").csv(path)
     missing = [c for c in EVENT_COLUMNS if c not in table.columns]
     if missing:
         raise ValueError(f"the event log lacks the columns {', '.join(missing)}")

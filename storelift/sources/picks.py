@@ -8,10 +8,10 @@ latest decision counts, ties going to the smaller pick with no-pick first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelift.sources.parts import PartTable
+from storelift.sources.parts import LevelledTable
 
 PICK_KEY = ["run_id", "procedure", "cutoff_hour"]
 PICK_COLUMNS = ["run_id", "procedure", "cutoff_hour", "picked_store", "decided_at"]
@@ -47,9 +47,12 @@ def merge_decisions(decisions: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rn") == 1).select(*PICK_COLUMNS, F.col("_versions").alias("n_versions"))
 
 
-class DecisionsTable(PartTable):
+class DecisionsTable(LevelledTable):
     """A decisions table kept current by loads of new picks; a load that runs again replaces its own rows."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, merge_decisions)
+
     def load(self, picks: DataFrame, load_id: str) -> None:
         self.replace(load_id, latest_procedure_picks(picks))
 

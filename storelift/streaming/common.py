@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from storelift.sources.action_log import quarantined_rows
-from storelift.sources.parts import PartTable
+from storelift.sources.parts import LevelledTable, PartTable
 
 RAW_LOG_SCHEMA = "uId string, storeId string, action string, eventTime string, receivedAt timestamp_ntz"
 PICKS_SCHEMA = (
@@ -29,12 +29,17 @@ def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     folder, _, name = path.rstrip("/").rpartition("/")
     if name.endswith(".parquet"):
-        files = spark.read.schema(schema).parquet(path).inputFiles()
-        if len(files) == 1 and files[0].rpartition("/")[2] == name:
+        if _is_file(spark, path):
             return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path that ends in ``.parquet`` is one file, as its file system says; no list of files is made."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(hadoop).isFile()
+
+
 def run_to_end(source: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Pass everything available now to ``write`` in micro-batches and wait until it is consumed.
 
@@ -50,13 +55,14 @@ def run_to_end(source: DataFrame, write: Callable[[DataFrame, int], None], check
 
 
 def aggregate_log_stream(
-    spark: SparkSession, source: str, out_dir: str, aggregate: Callable[[DataFrame], DataFrame], files_per_batch: int = 1000
+    spark: SparkSession, source: str, out_dir: str, aggregate: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame], files_per_batch: int = 1000,
 ) -> DataFrame:
-    """Aggregate each micro-batch of raw log rows by itself; returns the partial results of all of them.
+    """Aggregate each micro-batch of raw log rows by itself; returns the combined results of all of them.
 
     Failing rows go to ``{out_dir}/quarantine`` from the same micro-batch.
     """
-    partial, failing = PartTable(spark, f"{out_dir}/partial"), PartTable(spark, f"{out_dir}/quarantine")
+    partial, failing = LevelledTable(spark, f"{out_dir}/partial", combine), PartTable(spark, f"{out_dir}/quarantine")
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -65,7 +71,8 @@ def aggregate_log_stream(
         batch.unpersist()
 
     run_to_end(file_stream(spark, source, RAW_LOG_SCHEMA, files_per_batch), write, f"{out_dir}/_checkpoint")
+    partial.merge()
     rows = partial.rows()
     if rows is None:
         raise ValueError(f"no file has arrived in {source}")
-    return rows
+    return combine(rows)

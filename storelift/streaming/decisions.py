@@ -20,4 +20,5 @@ def stream_latest_procedure_picks(spark: SparkSession, source: str, out_dir: str
         lambda batch, epoch: table.load(batch, load_id=str(epoch)),
         f"{out_dir}/_checkpoint",
     )
+    table.merge()
     return table.current().select(*PICK_COLUMNS)

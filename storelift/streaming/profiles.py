@@ -23,8 +23,8 @@ STREAM_PROFILE_COLUMNS = (
 
 
 def _profiles(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    states = aggregate_log_stream(spark, source, out_dir, lambda raw: user_state(clean_log(raw)))
-    return finalize_profiles(merge_states(states))
+    states = aggregate_log_stream(spark, source, out_dir, lambda raw: user_state(clean_log(raw)), merge_states)
+    return finalize_profiles(states)
 
 
 def stream_user_profiles(spark: SparkSession, source: str, out_dir: str) -> DataFrame:

@@ -21,8 +21,10 @@ def stream_quarantine_report(spark: SparkSession, source: str, out_dir: str) ->
         hour = truncate_to_hour("receivedAt").alias("received_hour")
         return quarantined_rows(raw).groupBy(hour, "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
-    counts = aggregate_log_stream(spark, source, out_dir, count)
-    return counts.groupBy("received_hour", "reason").agg(F.sum("n_rows").alias("n_rows"))
+    def add(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("received_hour", "reason").agg(F.sum("n_rows").alias("n_rows"))
+
+    return aggregate_log_stream(spark, source, out_dir, count, add)
 
 
 def batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:

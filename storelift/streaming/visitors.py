@@ -24,6 +24,9 @@ def stream_hourly_unique_visitors(spark: SparkSession, source: str, out_dir: str
             F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("users")
         )
 
-    return aggregate_log_stream(spark, source, out_dir, sketch).groupBy("variant", "hour_start").agg(
-        F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
+    def unite(sketches: DataFrame) -> DataFrame:
+        return sketches.groupBy("variant", "hour_start").agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("users").alias("users"))
+
+    return aggregate_log_stream(spark, source, out_dir, sketch, unite).select(
+        "variant", "hour_start", "n_rows", F.hll_sketch_estimate("users").alias("approx_users")
     )

@@ -3,10 +3,16 @@
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from storelift.operators.profiles import user_profiles
+from storelift.plans.analyze import OUTPUTS, analyze_csv_log, analyze_test
 from storelift.plans.batches import merge_action_batches, upsert_user_profiles
-from storelift.sources.action_log import clean_log
+from storelift.session import job_dir
+from storelift.sources.action_log import clean_log, read_quarantine_table
 from storelift.sources.event_csv import read_raw_event_log, write_event_log
+from storelift.sources.parts import LevelledTable
 from storelift.streaming.decisions import stream_latest_procedure_picks
 from storelift.streaming.profiles import stream_user_profiles, stream_variant_conversions
 from storelift.streaming.visitors import stream_hourly_unique_visitors
@@ -163,3 +169,66 @@ def test_split_balance_without_users(spark):
     got = split_balance_check(profiles, variants).orderBy("variant").collect()
     assert [(r.variant, r.n_users, r.share, r.chi_square, r.p_value) for r in got] == [
         ("va", 0, None, None, None), ("vb", 0, None, None, None)]
+
+
+def test_parts_merge_in_levels(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+
+    def add(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table, stopped = LevelledTable(spark, path, add), LevelledTable(spark, path, add)
+    table.FAN = stopped.FAN = 2
+    assert table.rows() is None
+    for load in range(11):
+        table.replace(str(load), spark.createDataFrame([(load % 2, 1), (9, load)], "k int, n long").coalesce(1))
+        # The newest load may be written again.
+        table.replace(str(load), spark.createDataFrame([(load % 2, 1), (9, 1)], "k int, n long").coalesce(1))
+        if load == 6:
+            stopped.combine = lambda rows: rows.select(F.raise_error(F.lit("stopped")))
+            with pytest.raises(Exception, match="stopped"):
+                stopped.merge()
+        if load != 5:
+            table.merge()
+        assert _rows(add(table.rows())) == [r for r in [(0, load // 2 + 1), (1, (load + 1) // 2), (9, load + 1)] if r[1]]
+    assert len(table._paths(table.loads(), table._merged())) == 3  # 8 + 2 + the newest
+
+
+def test_rewritten_table_is_loaded_anew(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log.parquet"
+    raw_frame(spark, GOLDEN_ROWS[:9]).write.parquet(path)
+    first = job_dir(spark, "job", path)
+    raw_frame(spark, GOLDEN_ROWS[9:]).write.mode("append").parquet(path)
+    assert job_dir(spark, "job", path) == first
+    raw_frame(spark, GOLDEN_ROWS[9:]).write.mode("overwrite").parquet(path)
+    assert job_dir(spark, "job", path) != first
+
+
+def test_written_times_ignore_daylight_saving(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    log = clean_log(raw_frame(spark, [("u", "vA", "serverInit", "2024-03-10 02:30:05.07")]))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r.eventTime for r in write_event_log(log, path).collect()] == ["2024-03-10 02:30:05.07"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_csv_analysis_equals_that_of_the_log(spark):
+    """Made-up values with quotes, commas, line breaks, backslashes, outer spaces and empty text."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    odd = [' "u", 1\r\n é', "back\\slash\\", "", "'", '"', " "]
+    extra = [(u, "vA", "serverInit", "2024-01-05 10:00:00.00") for u in odd] + [(None, "vB", "rmd", "2024-01-05 10:00:00.00"), ("u", "", "rmd", "soon")]
+    raw = raw_frame(spark, [*GOLDEN_ROWS, *extra])
+    columns = raw.selectExpr("1 as index", "action", "eventTime", "storeId", "uId")
+    columns.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{path}/csv")
+    result = analyze_csv_log(spark, f"{path}/csv", f"{path}/out")
+    expected = analyze_test(raw, f"{path}/expected")
+    for name in OUTPUTS:
+        assert sorted(map(str, result.output(spark, name).collect())) == sorted(map(str, expected.output(spark, name).collect())), name
+    failing = read_quarantine_table(spark, f"{path}/out/action_log").collect()
+    assert sorted((r.uId or "null", r.storeId, r.reason) for r in failing) == [("null", "vB", "null_user"), ("u", "", "bad_time")]
+    columns.drop("storeId").write.option("header", True).csv(f"{path}/short")
+    with pytest.raises(ValueError, match="storeId"):
+        analyze_csv_log(spark, f"{path}/short", f"{path}/none")

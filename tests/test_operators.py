@@ -5,10 +5,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storelift import jobs
 from storelift.functions import distributions as D
+from storelift.functions.time import fraction_micros, ntz_micros
 from storelift.operators import decisions, encoding, profiles, timing
 from storelift.sources.action_log import clean_log
 
@@ -25,10 +27,18 @@ def _sorted(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def test_hot_user_slicing_matches_plain_window(odd_log):
-    sliced = timing.time_to_next_event(odd_log, hot_rows=5)
-    plain = timing.time_to_next_event(odd_log, hot_rows=10**12)
-    assert _sorted(sliced) == _sorted(plain)
+def test_gaps_cross_the_borders_of_parts(spark, odd_log):
+    """One user holds most rows, so that sorted parts begin and end inside that user's rows."""
+    hot = odd_log.withColumn("user_id", F.when(F.crc32("user_id") % 10 > 0, "crawler").otherwise(F.col("user_id")))
+    w = Window.partitionBy("user_id").orderBy("event_time", "seq", "action", "variant")
+    gap = (ntz_micros(F.lead("event_time").over(w)) - ntz_micros("event_time")) / 1000
+    plain = hot.select("user_id", "variant", "action", "event_time", "seq", gap.cast("bigint"), F.lead("action").over(w))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert _sorted(timing.next_events(hot)) == _sorted(plain)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert timing.next_events(hot.limit(0)).collect() == []
 
 
 def test_results_ignore_partitioning_and_time_zone(spark, odd_log):
@@ -68,6 +78,19 @@ def test_distribution_helpers():
     assert D.prob_best(a, b) == pytest.approx(mc.tolist(), abs=5e-3)
 
 
+@pytest.mark.parametrize("users", [100, 10**7, 10**11])
+def test_win_probabilities_next_to_a_small_variant(users):
+    a, b = [0.1 * users, 0.1 * users + (0.09 * users) ** 0.5, 10], [0.9 * users, 0.9 * users, 90]
+    draws = np.random.default_rng(2).beta(a, b, (400_000, 3))
+    assert D.prob_best(a, b) == pytest.approx((np.bincount(draws.argmax(axis=1), minlength=3) / 400_000).tolist(), abs=5e-3)
+
+
+def test_fractions_of_a_second_in_any_form(spark):
+    texts = {"": 0, ".6": 600_000, ".693": 693_000, ".693   ": 693_000, ".693+00:00": 693_000, ".693581Z": 693_581, ".6935819": 693_581}
+    rows = spark.createDataFrame([(f"2025-09-05 08:00:15{t}", n) for t, n in texts.items()], "t string, n long")
+    assert all(got == n for got, n in rows.select(fraction_micros("t"), "n").collect())
+
+
 def test_bootstrap_matches_direct_resampling(spark, golden_log):
     prof = profiles.user_profiles(golden_log)
     share = {r.variant: r.share for r in decisions.bootstrap_winner_share(prof, 2000, seed=3).collect()}
