@@ -74,14 +74,14 @@ def merge_aggregates() -> list[Column]:
     ]
 
 
-def user_state(log: DataFrame) -> DataFrame:
-    """Per (user, variant): action counts, row count, first-row key, start time.
+def user_state(log: DataFrame, *by: str) -> DataFrame:
+    """Per (user, variant), and per value of the columns ``by``: action counts, row count, first-row key, start time.
 
     Grouping by (user, variant) keeps the variant a key rather than an
     aggregate buffer, so the pass over the raw log is a hash aggregate with
     map-side combining.
     """
-    return log.groupBy("user_id", "variant").agg(*state_aggregates())
+    return log.groupBy(*by, "user_id", "variant").agg(*state_aggregates())
 
 
 def merge_states(states: DataFrame) -> DataFrame:

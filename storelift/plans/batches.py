@@ -1,6 +1,6 @@
 """Incremental loading of the action log in ranges of arrival time.
 
-The log is loaded range by range. Each range's output is one part of its table
+All pending ranges are loaded in one pass over their rows. Each range's output is one part of its table
 and is replaced when the range is loaded again. The newest loaded range may
 still have been open, so the next run always loads it again; earlier ranges are
 closed, because rows are ranged by the time the collector received them.
@@ -38,14 +38,6 @@ def batch_starts(raw: DataFrame, hours: int = DEFAULT_BATCH_HOURS) -> list[dt.da
     return [epoch + dt.timedelta(seconds=int(r[0])) for r in starts.collect()]
 
 
-def batch_rows(raw: DataFrame, start: dt.datetime, hours: int = DEFAULT_BATCH_HOURS) -> DataFrame:
-    """Raw rows received in [start, start + hours); the range filter reaches the Parquet scan."""
-    end = start + dt.timedelta(hours=hours)
-    lo = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    hi = F.lit(end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    return raw.filter((F.col("receivedAt") >= lo) & (F.col("receivedAt") < hi))
-
-
 def _batch_id(start: dt.datetime) -> str:
     return start.strftime("%Y%m%dT%H%M%S")
 
@@ -56,6 +48,22 @@ def _pending(raw: DataFrame, table: PartTable, hours: int, most: int | None, rel
     return [start for start in batch_starts(raw, hours) if _batch_id(start) not in closed][:most]
 
 
+def _rows_of(raw: DataFrame, pending: list[dt.datetime]) -> DataFrame:
+    """The raw rows from the first pending range on; this filter reaches the Parquet scan."""
+    return raw.filter(F.col("receivedAt") >= F.lit(str(pending[0])).cast("timestamp_ntz"))
+
+
+def _with_load(rows: DataFrame, received: str, pending: list[dt.datetime], hours: int) -> DataFrame:
+    """Rows of pending ranges with the name of their load."""
+    width = hours * 3600
+    epoch = dt.datetime(1970, 1, 1)
+    names = [(int((start - epoch).total_seconds()), _batch_id(start)) for start in pending]
+    loads = rows.sparkSession.createDataFrame(names, "_start long, load string")
+    start = (F.floor(ntz_micros(received) / 1_000_000 / width) * width).alias("_start")
+    # One row per pending range.
+    return rows.select("*", start).join(F.broadcast(loads), "_start").drop("_start")
+
+
 def merge_action_batches(raw: DataFrame, table_path: str, hours: int = DEFAULT_BATCH_HOURS,
                          max_batches: int | None = None, reload: tuple[str, ...] = ()) -> DataFrame:
     """Load pending ranges into the typed log table; returns the clean log loaded so far.
@@ -65,10 +73,11 @@ def merge_action_batches(raw: DataFrame, table_path: str, hours: int = DEFAULT_B
     """
     clean = PartTable(raw.sparkSession, f"{table_path}/clean")
     failing = PartTable(raw.sparkSession, f"{table_path}/quarantine")
-    for start in _pending(raw, clean, hours, max_batches, reload):
-        rows = batch_rows(raw, start, hours)
-        failing.replace(_batch_id(start), quarantined_rows(rows))
-        clean.replace(_batch_id(start), clean_log(rows))
+    pending = _pending(raw, clean, hours, max_batches, reload)
+    if pending:
+        rows = _rows_of(raw, pending)
+        failing.replace_each(_with_load(quarantined_rows(rows), "receivedAt", pending, hours))
+        clean.replace_each(_with_load(clean_log(rows), "received_at", pending, hours))
     loaded = clean.rows()
     return clean_log(raw).limit(0) if loaded is None else loaded
 
@@ -81,8 +90,10 @@ def upsert_user_profiles(raw: DataFrame, table_path: str, hours: int = DEFAULT_B
     rows; the states of all loads add up on read, older ones merged in levels.
     """
     states = LevelledTable(raw.sparkSession, f"{table_path}/state", merge_states)
-    for start in _pending(raw, states, hours, max_batches, ()):
-        states.replace(_batch_id(start), user_state(clean_log(batch_rows(raw, start, hours))))
+    pending = _pending(raw, states, hours, max_batches, ())
+    if pending:
+        log = _with_load(clean_log(_rows_of(raw, pending)), "received_at", pending, hours)
+        states.replace_each(user_state(log, "load"))
     states.merge()
     loaded = states.rows()
     state = user_state(clean_log(raw)).limit(0) if loaded is None else merge_states(loaded)

@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class PartTable:
@@ -29,6 +30,16 @@ class PartTable:
         """Write the rows of a load in place of what it wrote before."""
         rows.write.mode("overwrite").parquet(f"{self.path}/load=id-{load}")
 
+    def replace_each(self, rows: DataFrame) -> None:
+        """Write the rows of several loads, named in their column ``load``, in place of what those wrote before.
+
+        Each load's folder appears as a whole, so after a stop it is complete or missing.
+        """
+        named = rows.withColumn("load", F.concat(F.lit("id-"), F.col("load")))
+        # One load may hold most rows, so files are evened out by size.
+        even = named.hint("rebalance", "load")
+        even.write.partitionBy("load").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def _read(self, path: str | None = None) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path or self.path)
