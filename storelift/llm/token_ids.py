@@ -10,12 +10,15 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from functools import lru_cache
+from threading import Lock, Timer
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Bytes of remembered pieces and their ids in a worker process, about, before it starts anew.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 144 << 20
+#: Seconds without a text after which it forgets them, so that later stages have the memory.
+IDLE_SECONDS = 3.0
 #: Characters of text whose new pieces are encoded together.
 _TOGETHER = 1 << 20
 #: Signs that form a token group of their own at the end of a word.
@@ -47,10 +50,27 @@ class TokenIds:
         )
         self._known: dict[str, bytes | None] = {}
         self._known_bytes = 0
+        self._in_use = Lock()
+        self._idle = Timer(0, self._forget)
         self._mark = self._whole("\n")
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; none for a null or empty text."""
+        self._idle.cancel()
+        with self._in_use:
+            out = self._encode_all(texts)
+        self._idle = Timer(IDLE_SECONDS, self._forget)
+        self._idle.daemon = True
+        self._idle.start()
+        return out
+
+    def _forget(self) -> None:
+        if self._in_use.acquire(blocking=False):
+            self._known.clear()
+            self._known_bytes = 0
+            self._in_use.release()
+
+    def _encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         out: list[np.ndarray] = []
         held: list[str] = []
         size = 0
