@@ -256,6 +256,11 @@ def expected_vs_actual_conversion(spark, base_dir):
     )
 
 
+def download_drivers(spark, base_dir):
+    from storelift.operators.drivers import download_drivers as run
+    return run(Tables(spark, base_dir).profiles)
+
+
 # Traffic --------------------------------------------------------------------
 
 def experiment_bounds(spark, base_dir):
@@ -543,6 +548,13 @@ def replay_ztest_on_runs(spark, base_dir):
     return run(s.sim, s.runs, new_output_dir(spark, "replay_ztest_on_runs"))
 
 
+def replay_bandit_on_runs(spark, base_dir):
+    """Write each run's replay and how often the bandit finds the winner; returns the replays."""
+    from storelift.plans.evaluate import replay_bandit_on_runs as run
+    from storelift.session import new_output_dir
+    return run(SimTables(spark, base_dir).sim, new_output_dir(spark, "replay_bandit_on_runs"))
+
+
 def sim_vs_observed_behaviour_mix(spark, base_dir):
     from storelift.operators.encoding import encode_store_ids
     from storelift.operators.simulated import sim_vs_observed_behaviour_mix as run

@@ -65,6 +65,7 @@ def sim_user_profiles(sim: DataFrame) -> DataFrame:
         *USER,
         F.col("_first.variant").alias("variant"),
         F.col("_first.event_hours").alias("first_hours"),
+        F.col("_first.row_index").alias("first_row"),
         F.col("_first.action").alias("first_action"),
         "multi_store", "finished",
         *[F.col(c) for c in spec.COUNT_COLUMNS.values()],

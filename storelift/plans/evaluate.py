@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from storelift.operators import procedures, simulated
+from storelift.operators import bandit, procedures, simulated
 from storelift.sources.picks import DecisionsTable
 from storelift.sources.sim_log import ingest_sim_log, write_sim_log
 
@@ -30,6 +30,19 @@ def replay_ztest_on_runs(sim: DataFrame, sim_runs: DataFrame, out_dir: str, z_mi
     return picks
 
 
+def replay_bandit_on_runs(sim: DataFrame, out_dir: str) -> DataFrame:
+    """Replay every finished simulated run under a bandit; returns one row per run.
+
+    How often it finds the full run's winner is written to ``{out_dir}/agreement``.
+    """
+    profiles = simulated.sim_user_profiles(sim)
+    winners = simulated.sim_run_winner(simulated.sim_run_summary(profiles))
+    bandit.replay_bandit(profiles, winners).write.mode("overwrite").parquet(f"{out_dir}/runs")
+    runs = sim.sparkSession.read.parquet(f"{out_dir}/runs")
+    bandit.bandit_agreement(runs).write.mode("overwrite").parquet(f"{out_dir}/agreement")
+    return runs
+
+
 def evaluate_procedures(sim_log: DataFrame, sim_runs: DataFrame, picks: DataFrame, out_dir: str,
                         threshold: float = procedures.DEFAULT_THRESHOLD) -> DataFrame:
     """Write the evaluation outputs under ``out_dir``; returns the agreement table."""
