@@ -1,8 +1,10 @@
 """Language-model scores of whole texts: word counts of the corpus over a subword lattice.
 
-A word seen often in training has nearly its relative frequency. The share of
-probability that discounting takes from seen words goes to the subword lattice,
-which gives every possible word the sum over all its segmentations.
+The lattice of a word has an arc for each piece of an existing vocabulary, and
+one for the whole word if it was seen in training. The word's probability is the
+sum over all paths. Whole words share their discounted relative frequency; the
+rest of the probability goes to paths through pieces, whose weights are learned
+by expectation maximisation.
 
 Words travel as 64-bit hashes. A chunk of documents sends each distinct word
 once, cut into hash ranges that are summed over all chunks, and gets the
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelift.llm.groups import whole_groups
-from storelift.llm.lattice import PieceVocabulary, log_probabilities
+from storelift.llm.lattice import PieceVocabulary, expected_pieces, log_probabilities, word_parts
 from storelift.llm.storage import saved
 from storelift.llm.words import text_slices, word_hashes, word_spans
 
@@ -30,6 +32,10 @@ from storelift.llm.words import text_slices, word_hashes, word_spans
 CHUNK = 16 << 20
 RANGE = 256 << 20
 _SEGMENTED_TOGETHER = 1 << 19
+#: Words from which piece weights are learned in one step, and steps that each task takes on its first ones beforehand.
+_LEARNED_TOGETHER, _FIRST_ROUNDS = 10_000, 3
+#: What each piece's count begins with, so that none is impossible.
+_SMOOTHING = 0.1
 
 
 @dataclass
@@ -71,28 +77,42 @@ def _chunks(texts: pa.Array) -> Iterator[_Chunk]:
 
 
 def learn_pieces(training: DataFrame, vocabulary: str) -> np.ndarray:
-    """Logarithm of the probability of each piece, from the vocabulary's own segmentation of all training words (text)."""
+    """Logarithm of the probability of each piece, from how often it is expected in all segmentations of the training words (text).
+
+    A chunk's words count once each, whatever their frequency: the lattice has to
+    foretell unseen words, and those are like rare words. Each task begins with even
+    weights, settles them on its first words, and improves them as it goes on; the
+    expected counts of all tasks add up.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceVocabulary(vocabulary)
-        total = np.zeros(pieces.size)
+        total, scores = np.full(pieces.size, _SMOOTHING), None
         for batch in batches:
             for chunk in _chunks(batch.column("text")):
-                times, data = chunk.counts(np.ones(len(chunk.rows) - 1, bool)), chunk.raw.tobytes()
-                for k in range(0, len(times), 20_000):
-                    spans = zip(chunk.starts[k : k + 20_000].tolist(), chunk.ends[k : k + 20_000].tolist(), strict=True)
-                    ids = pieces.processor.encode([data[a + 1 : b].decode() for a, b in spans], num_threads=1)
-                    lengths = np.array([len(i) for i in ids])
-                    flat = np.fromiter((i for word in ids for i in word), np.int64, int(lengths.sum()))
-                    total += np.bincount(pieces.piece_of_id[flat], np.repeat(times[k : k + 20_000], lengths), pieces.size)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "n"])
-
+                starts, ends = word_parts(chunk.starts, chunk.ends)
+                for k in range(0, len(starts), _LEARNED_TOGETHER):
+                    a, b = starts[k : k + _LEARNED_TOGETHER], ends[k : k + _LEARNED_TOGETHER]
+                    words = chunk.raw[a[0] : b[-1]], a - a[0], b - a[0]
+                    if scores is None:
+                        scores = np.full(pieces.size, -math.log(pieces.size))
+                        for _ in range(_FIRST_ROUNDS):
+                            scores = _log_shares(expected_pieces(pieces, scores, *words) + _SMOOTHING)
+                    total += expected_pieces(pieces, scores, *words)
+                    scores = _log_shares(total)
+        used = np.flatnonzero(total > _SMOOTHING)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used] - _SMOOTHING)], ["piece", "n"])
+
+    # One row per piece of the vocabulary at most.
     counted = training.select("text").mapInArrow(count, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
-    total = np.full(PieceVocabulary(vocabulary).size, 0.1)
+    total = np.full(PieceVocabulary(vocabulary).size, _SMOOTHING)
     for row in counted:
         total[row["piece"]] += row["n"]
-    return np.log(total / total.sum())
+    return _log_shares(total)
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    return np.log(counts / counts.sum())
 
 
 def _corpus_rows(docs: DataFrame, vocabulary: str, scores: np.ndarray, ranges: int) -> DataFrame:

@@ -20,20 +20,13 @@ class PieceVocabulary:
     """
 
     def __init__(self, path: str) -> None:
-        self.processor = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.processor = processor = sentencepiece.SentencePieceProcessor(model_file=path)
         number: dict[bytes, int] = {bytes([b]): b for b in range(256)}
-        self.piece_of_id = np.zeros(self.processor.get_piece_size(), np.int64)
-        for k in range(len(self.piece_of_id)):
-            text = self.processor.id_to_piece(k)
-            if self.processor.is_byte(k):
-                piece = bytes([int(text[1:-1], 16)])
-            elif self.processor.is_control(k) or self.processor.is_unknown(k):
-                piece = b"\0"
-            else:
-                piece = text.replace("▁", " ").encode().lower()
-            if b" " in piece[1:]:
-                piece = piece.strip(b" ")[:1] or b" "
-            self.piece_of_id[k] = number.setdefault(piece, len(number))
+        for k in range(processor.get_piece_size()):
+            if not (processor.is_byte(k) or processor.is_control(k) or processor.is_unknown(k)):
+                piece = processor.id_to_piece(k).replace("▁", " ").encode().lower()
+                if b" " not in piece[1:]:
+                    number.setdefault(piece, len(number))
         self.size = len(number)
         self.longest = max(map(len, number))
         raw = np.frombuffer(b"".join(number), np.uint8)
@@ -96,3 +89,50 @@ def log_probabilities(vocabulary: PieceVocabulary, scores: np.ndarray, raw: np.n
     result = np.empty(len(starts))
     result[order] = forward[at + length]
     return result
+
+
+def word_parts(starts: np.ndarray, ends: np.ndarray, longest: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Words cut into parts of at most `longest` bytes."""
+    parts = -(-(ends - starts) // longest)
+    place = np.arange(int(parts.sum())) - np.repeat(np.cumsum(parts) - parts, parts)
+    first = np.repeat(starts, parts) + longest * place
+    return first, np.minimum(np.repeat(ends, parts), first + longest)
+
+
+def expected_pieces(vocabulary: PieceVocabulary, scores: np.ndarray, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How often each piece is expected in the words, over all their segmentations weighted by probability.
+
+    Words are given as for `log_probabilities`.
+    """
+    length = ends - starts
+    at = np.cumsum(length + 1) - (length + 1)
+    position = 1 + np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
+    stops, node = np.repeat(starts, length) + position, np.repeat(at, length) + position
+    hashes, inside, arcs = range_hashes(raw), np.arange(len(position)), []
+    for size in range(1, vocabulary.longest + 1):
+        inside = inside[position[inside] >= size]
+        piece = vocabulary.find(hashes(stops[inside] - size, stops[inside]))
+        found = np.flatnonzero(piece >= 0)
+        arcs.append((position[inside[found]], node[inside[found]], np.full(len(found), size), piece[found]))
+    end, into, size, piece = map(np.concatenate, zip(*arcs, strict=True))
+    out_of, gain = into - size, scores[piece]
+
+    def sums(order: np.ndarray, depth: np.ndarray, target: np.ndarray, source: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Log-probability of reaching each node along the arcs, taken by rising depth."""
+        reached = np.full(int((length + 1).sum()), -np.inf)
+        reached[begin] = 0.0
+        target, source, value = target[order], source[order], gain[order]
+        heads = np.flatnonzero(np.diff(target, prepend=-1))
+        levels = np.searchsorted(depth[order], np.arange(1, int(length.max()) + 2))
+        for low, high in zip(levels[:-1].tolist(), levels[1:].tolist(), strict=True):
+            if low < high:
+                own = heads[np.searchsorted(heads, low) : np.searchsorted(heads, high)]
+                reached[target[own]] = np.logaddexp.reduceat(reached[source[low:high]] + value[low:high], own - low)
+        return reached
+
+    forward = sums(np.lexsort((into, end)), end, into, out_of, at)
+    whole = np.repeat(length, length + 1)
+    left = whole[out_of] - (end - size)
+    backward = sums(np.lexsort((out_of, left)), left, out_of, into, at + length)
+    total = np.repeat(forward[at + length], length + 1)
+    return np.bincount(piece, np.exp(forward[out_of] + gain + backward[into] - total[into]), vocabulary.size)
