@@ -105,13 +105,13 @@ class TokenIds:
         if self._known_bytes > REMEMBERED_BYTES:
             self._known.clear()
             self._known_bytes = 0
-        after_space: dict[str, None] = {}
-        after_line: dict[str, None] = {}
-        signed = []
+        signed, after_line = [], set()
         new = pieces.difference(self._known)
+        # Most pieces are letters only and need no closer look.
+        after_space = set(filter(str.isalpha, new))
         # An entry of the store takes about 200 bytes besides its letters and ids.
         self._known_bytes += sum(map(len, new)) * 2 + 200 * len(new)
-        for piece in new:
+        for piece in new - after_space:
             if not piece or piece[-1].isspace() or piece.removeprefix("\n")[0].isspace():
                 self._known[piece] = None
                 continue
@@ -121,24 +121,22 @@ class TokenIds:
                 if word in self._known:
                     continue
                 piece = word
-            (after_line if piece[0] == "\n" else after_space)[piece] = None
-        self._encode_pieces(list(after_space), " ", b"")
-        self._encode_pieces(list(after_line), "", self._mark.tobytes())
+            (after_line if piece[0] == "\n" else after_space).add(piece)
+        self._encode_pieces(list(after_space), list(after_space), " ", b"")
+        self._encode_pieces(list(after_line), [piece[1:] for piece in after_line], "", self._mark.tobytes())
         for piece, word in signed:
             signs = piece[len(word) :]
             if signs not in self._signs:
                 self._signs[signs] = self._whole(signs).tobytes()
             self._known[piece] = self._known[word] + self._signs[signs]
 
-    def _encode_pieces(self, pieces: list[str], before: str, own: bytes) -> None:
-        """Remember the ids `own` and those of each piece with `before` in front."""
+    def _encode_pieces(self, pieces: list[str], spelled: list[str], before: str, own: bytes) -> None:
+        """Remember for each piece the ids `own` and those of its spelling with `before` in front."""
         for k in range(0, len(pieces), 1000):
-            part = pieces[k : k + 1000]
             # A line feed between pieces is a token of its own and shows where each one ends.
-            text = "".join([f"{before}{piece.lstrip('\n')}\n" for piece in part])
+            text = f"{before}{f'\n{before}'.join(spelled[k : k + 1000])}\n"
             (coded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
             ids = np.array(coded.ids, np.uint32)
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(part, (4 * np.flatnonzero(ids == self._mark[0])).tolist(), strict=True):
-                self._known[piece] = own + data[start:end]
-                start = end + 4
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self._mark[0])).tolist()
+            parts = map(data.__getitem__, map(slice, [0, *(end + 4 for end in ends[:-1])], ends))
+            self._known.update(zip(pieces[k : k + 1000], map(own.__add__, parts) if own else parts, strict=True))
