@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from storelift.sources.action_log import clean_log, read_action_log
+from storelift.sources.action_log import clean_log, ingest_action_log, read_action_log, read_quarantine_table
 from storelift.sources.scan import read_large_table, spread_small_input
 
 
@@ -50,3 +50,15 @@ def test_clean_log_drops_unparsed_times_once(spark):
     got = clean_log(read_action_log(spark, path)).orderBy("user_id").collect()
     assert [(r.user_id, r.variant, r.action) for r in got] == [("u1", "a", "serverInit"), ("u2", "b", "rmd")]
     assert got[0].seq == 120000
+
+
+def test_ingestion_does_not_sort_rows(spark):
+    # Made-up collector rows: good and failing ones by turns.
+    times = ["2025-09-05 10:00:00.12", "not a time"] * 20
+    schema = "uId string, storeId string, action string, eventTime string, receivedAt timestamp_ntz"
+    raw = spark.createDataFrame([(f"u{i}", "a", "rmd", t, None) for i, t in enumerate(times)], schema)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log"
+    assert ingest_action_log(raw.coalesce(1), path).count() == 20
+    assert {r.reason for r in read_quarantine_table(spark, path).collect()} == {"bad_time"}
+    # One task writes both kinds to one file, in the order they came.
+    assert len(spark.read.parquet(path).inputFiles()) == 1
