@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from storelift.plans.analyze import analyze_test
 from storelift.sources.action_log import clean_log, ingest_action_log, read_action_log, read_quarantine_table
 from storelift.sources.scan import read_large_table, spread_small_input
 
@@ -62,3 +63,13 @@ def test_ingestion_does_not_sort_rows(spark):
     assert {r.reason for r in read_quarantine_table(spark, path).collect()} == {"bad_time"}
     # One task writes both kinds to one file, in the order they came.
     assert len(spark.read.parquet(path).inputFiles()) == 1
+
+
+def test_analysis_writes_its_log_unsorted(spark):
+    # Made-up collector rows: good and failing ones by turns.
+    times = ["2025-09-05 10:00:00.12", "not a time"] * 20
+    schema = "uId string, storeId string, action string, eventTime string, receivedAt timestamp_ntz"
+    raw = spark.createDataFrame([(f"u{i}", "a", "serverInit", t, None) for i, t in enumerate(times)], schema)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/analysis"
+    assert sum(r.n_users for r in analyze_test(raw.coalesce(1), out).segments.collect()) == 20
+    assert len(spark.read.parquet(f"{out}/action_log").inputFiles()) == 1
