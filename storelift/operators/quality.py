@@ -7,7 +7,7 @@ the live split. All are single-pass grouped aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from storelift import spec
@@ -40,9 +40,20 @@ def late_rows_report(log: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> Da
     )
 
 
+def _copies(rows: DataFrame, columns: list[str]) -> GroupedData:
+    """Rows grouped by all their columns.
+
+    Nearly every row is a group of its own, so combining rows before the shuffle
+    would only fill memory with as many groups as a task reads rows. They are dealt
+    out first, over all shuffle partitions however small the rows are.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select(*columns).repartition(parts, *columns).groupBy(*columns)
+
+
 def duplicate_rows_report(raw: DataFrame) -> DataFrame:
     """Sets of exactly equal raw rows (nulls equal) with extra copies, per raw action."""
-    groups = raw.groupBy(*spec.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = _copies(raw, spec.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     dup = groups.filter(F.col("_copies") > 1)
     return dup.groupBy("action").agg(
         F.count(F.lit(1)).alias("n_groups"),

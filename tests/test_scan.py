@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from storelift.operators.quality import duplicate_rows_report
 from storelift.plans.analyze import analyze_test
 from storelift.sources.action_log import clean_log, ingest_action_log, read_action_log, read_quarantine_table
 from storelift.sources.scan import read_large_table, spread_small_input
@@ -73,3 +74,14 @@ def test_analysis_writes_its_log_unsorted(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/analysis"
     assert sum(r.n_users for r in analyze_test(raw.coalesce(1), out).segments.collect()) == 20
     assert len(spark.read.parquet(f"{out}/action_log").inputFiles()) == 1
+
+
+def test_copies_are_dealt_out_before_they_are_grouped(spark, capsys):
+    # Made-up collector rows: one delivered three times, the others once.
+    rows = [("u1", "a", "rmd", "2025-09-05 10:00:00.12", None)] * 3
+    rows += [(f"u{i}", "a", "rmd", "2025-09-05 10:00:00.12", None) for i in range(2, 50)]
+    raw = spark.createDataFrame(rows, "uId string, storeId string, action string, eventTime string, receivedAt timestamp_ntz")
+    assert [tuple(r) for r in duplicate_rows_report(raw).collect()] == [("rmd", 1, 2)]
+    duplicate_rows_report(raw).explain()
+    # Read upwards from the scan: no grouping below the first shuffle.
+    assert "HashAggregate" not in capsys.readouterr().out.split("Exchange")[-1]
