@@ -64,7 +64,7 @@ def duplicate_rows_report(raw: DataFrame) -> DataFrame:
 def dedupe_action_log(log: DataFrame) -> DataFrame:
     """Clean rows with exact copies collapsed, and how many copies there were."""
     cols = ["user_id", "variant", "action", "event_time", "seq", "received_at"]
-    return log.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
+    return _copies(log, cols).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def unmatched_store_rows(raw: DataFrame, variants: DataFrame) -> DataFrame:

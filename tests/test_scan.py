@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from storelift.operators.quality import duplicate_rows_report
+from storelift.operators.quality import dedupe_action_log, duplicate_rows_report
 from storelift.plans.analyze import analyze_test
 from storelift.sources.action_log import clean_log, ingest_action_log, read_action_log, read_quarantine_table
 from storelift.sources.scan import read_large_table, spread_small_input
@@ -85,3 +85,15 @@ def test_copies_are_dealt_out_before_they_are_grouped(spark, capsys):
     duplicate_rows_report(raw).explain()
     # Read upwards from the scan: no grouping below the first shuffle.
     assert "HashAggregate" not in capsys.readouterr().out.split("Exchange")[-1]
+
+
+def test_deduplication_deals_rows_out_before_it_groups_them(spark, capsys):
+    # Made-up collector rows: one delivered three times, the others once.
+    rows = [("u1", "a", "rmd", "2025-09-05 10:00:00.12", None)] * 3
+    rows += [(f"u{i}", "a", "rmd", "2025-09-05 10:00:00.12", None) for i in range(2, 50)]
+    raw = spark.createDataFrame(rows, "uId string, storeId string, action string, eventTime string, receivedAt timestamp_ntz")
+    copies = dedupe_action_log(clean_log(raw))
+    assert sorted(r.n_copies for r in copies.collect()) == [1] * 48 + [3]
+    copies.explain()
+    # Read upwards from the scan: no grouping below the only shuffle.
+    assert "HashAggregate" not in capsys.readouterr().out.split("Exchange")[-1]
