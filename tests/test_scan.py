@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from storelift.operators.quality import dedupe_action_log, duplicate_rows_report
 from storelift.plans.analyze import analyze_test
 from storelift.sources.action_log import clean_log, ingest_action_log, read_action_log, read_quarantine_table
+from storelift.sources.event_csv import read_event_log
 from storelift.sources.scan import read_large_table, spread_small_input
 
 
@@ -97,3 +98,18 @@ def test_deduplication_deals_rows_out_before_it_groups_them(spark, capsys):
     copies.explain()
     # Read upwards from the scan: no grouping below the only shuffle.
     assert "HashAggregate" not in capsys.readouterr().out.split("Exchange")[-1]
+
+
+def test_csv_log_is_split_unless_values_hold_line_breaks(spark):
+    # Made-up collector rows.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [f'u{i},"a ""b"", c",rmd,2025-09-05 10:00:00.{i % 100:02d}' for i in range(300_000)]
+    kinds = {"plain": ("\n", []), "windows": ("\r\n", []), "broken": ("\n", ['u,"one\ntwo",rmd,x']), "return": ("\n", ['u,"one\rtwo",rmd,x'])}
+    for kind, (end, more) in kinds.items():
+        with open(f"{folder}/{kind}.csv", "w", newline="") as file:
+            file.write(end.join(["uId,storeId,action,eventTime", *rows, *more, ""]))
+        log = read_event_log(spark, f"{folder}/{kind}.csv")
+        assert (log.rdd.getNumPartitions() > 1) == (not more)
+        assert log.count() == len(rows) + len(more)
+        assert log.where('storeId = \'a "b", c\' and length(eventTime) = 22').count() == len(rows)
+        assert [r.storeId for r in log.where("uId = 'u'").collect()] == [line.split('"')[1] for line in more]
