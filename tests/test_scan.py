@@ -4,6 +4,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from storelift import session
+from storelift.operators import profiles, timing
 from storelift.operators.quality import dedupe_action_log, duplicate_rows_report
 from storelift.plans.analyze import analyze_test
 from storelift.sources.action_log import clean_log, ingest_action_log, read_action_log, read_quarantine_table
@@ -77,6 +79,24 @@ def test_analysis_writes_its_log_unsorted(spark):
     assert len(spark.read.parquet(f"{out}/action_log").inputFiles()) == 1
 
 
+def test_larger_logs_have_more_parts_not_larger_ones(spark, monkeypatch):
+    # Made-up clicks of 50 visitors.
+    times = [f"2025-09-05 10:{i // 60:02d}:{i % 60:02d}" for i in range(1000)]
+    schema = "uId string, storeId string, action string, eventTime string, receivedAt timestamp_ntz"
+    raw = spark.createDataFrame([(f"u{i % 50}", "a", "rmd", t, None) for i, t in enumerate(times)], schema)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    steps = timing.next_events(clean_log(raw))
+    parts = [r["count"] for r in steps.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 1000 and max(parts) < 50
+    assert steps.where("gap_ms = 50000").count() == 950
+
+    key, seen = "spark.sql.shuffle.partitions", []
+    before, user_profiles = spark.conf.get(key), profiles.user_profiles
+    monkeypatch.setattr(profiles, "user_profiles", lambda log: seen.append(spark.conf.get(key)) or user_profiles(log))
+    analyze_test(raw, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/analysis")
+    assert (seen, spark.conf.get(key)) == (["100"], before)
+
+
 def test_copies_are_dealt_out_before_they_are_grouped(spark, capsys):
     # Made-up collector rows: one delivered three times, the others once.
     rows = [("u1", "a", "rmd", "2025-09-05 10:00:00.12", None)] * 3
