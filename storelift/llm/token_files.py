@@ -50,7 +50,8 @@ def pack_block(ids: np.ndarray) -> bytes:
     over = {w: len(rest) - int(np.searchsorted(ordered, 1 << w, "left")) for w in widths}
     width = min(widths, key=lambda w: (len(rest) * w + 48 * over[w], w))
     far = np.flatnonzero(rest >> np.uint32(width)) if width < 32 else np.zeros(0, np.int64)
-    bits = np.unpackbits(rest.astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32)[:, :width]
+    size = 16 if width <= 16 else 32
+    bits = np.unpackbits(rest.astype(f"<u{size // 8}").view(np.uint8), bitorder="little").reshape(-1, size)[:, :width]
     return b"".join(
         [
             _HEAD.pack(lowest, len(ids), width, len(far)),
@@ -66,9 +67,9 @@ def unpack_block(data: bytes | memoryview) -> np.ndarray:
     lowest, count, width, exceptions = _HEAD.unpack_from(data)
     size = (count * width + 7) // 8
     packed = np.frombuffer(data, np.uint8, size, _HEAD.size)
-    bits = np.zeros((count, 32), np.uint8)
+    bits = np.zeros((count, 16 if width <= 16 else 32), np.uint8)
     bits[:, :width] = np.unpackbits(packed, count=count * width, bitorder="little").reshape(count, width)
-    rest = np.packbits(bits, bitorder="little").view("<u4").astype(np.uint32)
+    rest = np.packbits(bits, bitorder="little").view(f"<u{bits.shape[1] // 8}").astype(np.uint32)
     if exceptions:
         where = np.frombuffer(data, "<u2", exceptions, _HEAD.size + size)
         rest[where] |= np.frombuffer(data, "<u4", exceptions, _HEAD.size + size + 2 * exceptions) << np.uint32(width)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from storelift.llm import token_ids
 from storelift.llm.embedding_duplicates import near_duplicate_vectors
 from storelift.llm.host_reputation import host_reputation, page_outcomes, url_verdicts
 from storelift.llm.language_scores import language_scores
@@ -121,6 +122,18 @@ def test_token_ids_match_the_library_whatever_the_white_space():
     assert [ids.tolist() for ids in got] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_words_in_use_are_encoded_once_however_many_others_pass(monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 20_000)
+    tokenizer, encoder, seen = Tokenizer.from_file(TOKENIZER), TokenIds(TOKENIZER), []
+    encode_pieces = encoder._encode_pieces
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda pieces, before: seen.extend(pieces) or encode_pieces(pieces, before))
+    for k in range(100):
+        # Made-up words, new in each text but for one.
+        text = " ".join(["so", "usual", *(f"rare{k}x{i}" for i in range(20))])
+        assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert seen.count("usual") == 1 and len(encoder._known) < 200
+
+
 def test_cutting_patterns_cover_demand_with_little_waste():
     # Pieces of up to half a sequence, which can fill sequences almost completely.
     demand = np.append(np.random.default_rng(2).integers(0, 500, 32), np.zeros(32, int))
