@@ -41,9 +41,9 @@ def segment_statistics(valid: DataFrame, metrics: tuple[str, ...] = DESCRIBED_ME
     """count, mean, sample std, min, quartiles and max per segment and metric.
 
     Quartiles interpolate linearly between order statistics (``percentile``).
-    Spark's exact percentile keeps one counter per distinct value of a group;
-    the described columns are small counts, hours and weekdays, so that state
-    stays a few entries per group however many users a segment has.
+    The described columns are small counts, hours and weekdays, so users are
+    first counted per distinct value. That leaves a few entries per group
+    however many users a segment has, and everything after it works on those.
     """
     long = valid.select(
         *SEGMENT_KEYS,
@@ -52,17 +52,19 @@ def segment_statistics(valid: DataFrame, metrics: tuple[str, ...] = DESCRIBED_ME
                       for m in metrics])
         ).alias("m"),
     ).select(*SEGMENT_KEYS, "m.metric", "m.value")
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = long.groupBy(*SEGMENT_KEYS, "metric").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+    group = [*SEGMENT_KEYS, "metric"]
+    counts = long.groupBy(*group, "value").agg(F.count("value").alias("_c"))
+    whole = Window.partitionBy(*group)
+    mean = F.try_divide(F.sum(F.col("value") * F.col("_c")).over(whole), F.sum("_c").over(whole))
+    stats = counts.withColumn("mean", mean).groupBy(*group, "mean").agg(
+        F.sum("_c").alias("n"),
+        F.sum(F.col("_c") * (F.col("value") - F.col("mean")) ** 2).alias("_squares"),
         F.min("value").alias("min"),
-        q.alias("_q"),
+        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_c")).alias("_q"),
         F.max("value").alias("max"),
     )
     return stats.select(
-        *SEGMENT_KEYS, "metric", "n", "mean", "std", "min",
+        *group, "n", "mean", F.sqrt(F.try_divide("_squares", F.col("n") - 1)).alias("std"), "min",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
         "max",
     )

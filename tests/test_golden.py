@@ -76,6 +76,19 @@ def test_statistics_quartiles(prof):
     assert single.std is None
 
 
+def test_statistics_group_counted_values(spark, capsys):
+    # Made-up profiles: one value many times over, one missing, and a segment without any.
+    rows = [("va", False, "1", 3)] * 5 + [("va", False, "1", 8), ("va", False, "1", None), ("vb", True, None, None)]
+    valid = spark.createDataFrame(rows, "variant string, weekend boolean, behaviour string, n long")
+    stats = segments.segment_statistics(valid, ("n",))
+    got = {r.variant: tuple(r)[4:] for r in stats.collect()}
+    assert got["va"] == pytest.approx((6, 23 / 6, 5 / 6**0.5, 3, 3, 3, 3, 8))
+    assert got["vb"] == (0, *[None] * 7)
+    stats.explain()
+    # Read upwards from the scan: users are only counted below the first shuffle.
+    assert "percentile" not in capsys.readouterr().out.split("Exchange")[-1]
+
+
 def test_traffic(prof):
     valid = profiles.valid_users(prof)
     b = traffic.experiment_bounds(valid).collect()[0]
