stream_quarantine_report: count failing rows where they were written

Symptom: each micro-batch of stream_quarantine_report was gone through three times.
Evidence: the raw rows were kept in memory, and two stages of equal cost each parsed all of their times again, one to count the failing rows and one to write them.
Fix: the failing rows are written first and counted from there, so the raw rows are read and parsed in one stage and none is kept in memory.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1605 -> 278 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 0.75 GB, longest task 54 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8840 -> 890 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 31.89 -> 4.50 GB, longest task 58 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1623 -> 320 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 0.74 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -49,6 +49,10 @@ class PartTable:
                 return None
             raise
 
+    def part(self, load: str) -> DataFrame:
+        """The rows that one load wrote."""
+        return self.spark.read.parquet(f"{self.path}/load=id-{load}")
+
     def rows(self) -> DataFrame | None:
         """The rows of all loads, or None before the first one."""
         table = self._read()

@@ -56,15 +56,21 @@ def run_to_end(source: DataFrame, write: Callable[[DataFrame, int], None], check
 
 def aggregate_log_stream(
     spark: SparkSession, source: str, out_dir: str, aggregate: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame], files_per_batch: int = 1000,
+    combine: Callable[[DataFrame], DataFrame], files_per_batch: int = 1000, failing_only: bool = False,
 ) -> DataFrame:
     """Aggregate each micro-batch of raw log rows by itself; returns the combined results of all of them.
 
-    Failing rows go to ``{out_dir}/quarantine`` from the same micro-batch.
+    Failing rows go to ``{out_dir}/quarantine`` from the same micro-batch. With
+    ``failing_only``, ``aggregate`` gets just these, read from there, so that the
+    micro-batch is gone through once.
     """
     partial, failing = LevelledTable(spark, f"{out_dir}/partial", combine), PartTable(spark, f"{out_dir}/quarantine")
 
     def write(batch: DataFrame, epoch: int) -> None:
+        if failing_only:
+            failing.replace(str(epoch), quarantined_rows(batch))
+            partial.replace(str(epoch), aggregate(failing.part(str(epoch))))
+            return
         batch = batch.persist()
         partial.replace(str(epoch), aggregate(batch))
         failing.replace(str(epoch), quarantined_rows(batch))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelift.functions.time import truncate_to_hour
-from storelift.sources.action_log import quarantined_rows
 from storelift.streaming.common import aggregate_log_stream
 
 
@@ -17,14 +16,14 @@ def stream_quarantine_report(spark: SparkSession, source: str, out_dir: str) ->
     repeated after a stop replaces its counts, so each counts once.
     """
 
-    def count(raw: DataFrame) -> DataFrame:
+    def count(failing: DataFrame) -> DataFrame:
         hour = truncate_to_hour("receivedAt").alias("received_hour")
-        return quarantined_rows(raw).groupBy(hour, "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+        return failing.groupBy(hour, "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
     def add(counts: DataFrame) -> DataFrame:
         return counts.groupBy("received_hour", "reason").agg(F.sum("n_rows").alias("n_rows"))
 
-    return aggregate_log_stream(spark, source, out_dir, count, add)
+    return aggregate_log_stream(spark, source, out_dir, count, add, failing_only=True)
 
 
 def batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:

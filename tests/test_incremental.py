@@ -12,9 +12,10 @@ from storelift.plans.batches import merge_action_batches, upsert_user_profiles
 from storelift.session import job_dir
 from storelift.sources.action_log import clean_log, read_quarantine_table
 from storelift.sources.event_csv import read_raw_event_log, write_event_log
-from storelift.sources.parts import LevelledTable
+from storelift.sources.parts import LevelledTable, PartTable
 from storelift.streaming.decisions import stream_latest_procedure_picks
 from storelift.streaming.profiles import stream_user_profiles, stream_variant_conversions
+from storelift.streaming.quality import batch_counts, stream_quarantine_report
 from storelift.streaming.visitors import stream_hourly_unique_visitors
 from storelift.operators.conversion import conversion_rates
 from storelift.operators.decisions import split_balance_check
@@ -148,6 +149,25 @@ def test_visitor_with_fast_clock_drops_nothing(spark):
     assert spark.read.parquet(f"{work}/out/quarantine").count() == 1
 
 
+def test_failing_rows_are_counted_from_the_quarantine(spark, monkeypatch):
+    # Made-up collector rows: a failing one delivered twice, missing values, a good one; then a file without failing rows.
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read, replace = [], PartTable.replace
+    monkeypatch.setattr(PartTable, "replace", lambda self, load, rows: (
+        read.extend(rows.inputFiles() or [""] if self.path.endswith("/partial") else []), replace(self, load, rows)))
+    received = dt.datetime(2024, 1, 5, 10, 30)
+    good = ("u", "vA", "rmd", "2024-01-05 10:00:00.00", received)
+    first = [("u", "vA", "rmd", "soon", received)] * 2 + [("u", None, None, None, received), (None, "vA", "rmd", "soon", None), good]
+    for rows in (first, [good]):
+        raw_frame(spark, rows, partitions=1).write.mode("append").parquet(f"{work}/source")
+        got = stream_quarantine_report(spark, f"{work}/source", f"{work}/out").collect()
+        hour = dt.datetime(2024, 1, 5, 10)
+        assert {tuple(r) for r in got} == {(hour, "bad_time", 2), (hour, "null_store", 1), (None, "null_user", 1)}
+    assert _rows(batch_counts(spark, f"{work}/out")) == [(0, "bad_time", 2), (0, "null_store", 1), (0, "null_user", 1)]
+    assert spark.read.parquet(f"{work}/out/quarantine").count() == 4
+    assert len(read) == 2 and all("/quarantine/" in file for file in read)
+
+
 def test_csv_log_with_other_columns_and_order(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
     raw = raw_frame(spark, [*GOLDEN_ROWS, (' "u", 1\n ', "vA", "serverInit", "2024-01-05 10:00:00.00")])
