stream_variant_conversions: parse times once to pick failing rows

Symptom: a stage that only wrote the few failing rows was the slowest of stream_variant_conversions.
Evidence: the filter on the failure reason held the whole time parser, whose repeated parts Spark works out anew inside a filter; over 5.1 million rows that stage took 26 s of task time, more than grouping all passing rows.
Fix: the time is parsed in a projection, which shares those parts, and passing rows are dropped afterwards, as the clean log already does.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1557 -> 974 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.88 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7360 -> 4817 s, shuffle 12.05 -> 12.05 GB, spill 0.00 -> 0.00 GB, read 33.98 -> 34.26 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1547 -> 878 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.81 GB, longest task 59 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -110,9 +110,16 @@ def clean_log(raw: DataFrame) -> DataFrame:
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
-    """Failing rows with their raw values and the first failing reason."""
-    return classify(raw).filter(F.col("reason").isNotNull()).select(
-        "uId", "storeId", "action", "eventTime", "receivedAt", "reason"
+    """Failing rows with their raw values and the first failing reason.
+
+    As in ``clean_log``, the time text is parsed once and the other rows are
+    dropped by exploding an array: a filter on the reason would hold the whole
+    parse, and Spark shares repeated parts of an expression only in projections.
+    """
+    reason = failure_reason(F.col("_event_time"))
+    return classify(raw).select(
+        "uId", "storeId", "action", "eventTime", "receivedAt",
+        F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason"),
     )
 
 

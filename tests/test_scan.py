@@ -8,7 +8,7 @@ from storelift import session
 from storelift.operators import profiles, timing
 from storelift.operators.quality import dedupe_action_log, duplicate_rows_report
 from storelift.plans.analyze import analyze_test
-from storelift.sources.action_log import clean_log, ingest_action_log, read_action_log, read_quarantine_table
+from storelift.sources.action_log import clean_log, ingest_action_log, quarantined_rows, read_action_log, read_quarantine_table
 from storelift.sources.event_csv import read_event_log
 from storelift.sources.scan import read_large_table, spread_small_input
 
@@ -57,6 +57,21 @@ def test_clean_log_drops_unparsed_times_once(spark):
     assert got[0].seq == 120000
 
 
+def test_failing_rows_are_found_without_a_filter_that_parses(spark, capsys):
+    # Made-up collector rows: each reason, one row delivered twice, and two good rows.
+    rows = [
+        (None, None, None, None, None), ("u", None, None, "soon", None), ("u", "a", None, "soon", None), ("u", "a", "rmd", None, None),
+        ("u", "a", "rmd", "2025-02-30 10:00:00.12", None), ("u", "a", "rmd", "", None), ("u", "a", "rmd", "", None),
+        ("u", "a", "rmd", "2025-09-05 10:00:00.12", None), ("", "", "", "2025-09-05T10:00:02Z", None),
+    ]
+    raw = spark.createDataFrame(rows, "uId string, storeId string, action string, eventTime string, receivedAt timestamp_ntz")
+    reasons = ["null_user", "null_store", "null_action", "null_time", "bad_time", "bad_time", "bad_time"]
+    failing = quarantined_rows(raw)
+    assert [tuple(r) for r in failing.collect()] == [(*row, reason) for row, reason in zip(rows, reasons)]
+    failing.explain()
+    assert "Filter" not in capsys.readouterr().out
+
+
 def test_ingestion_does_not_sort_rows(spark):
     # Made-up collector rows: good and failing ones by turns.
     times = ["2025-09-05 10:00:00.12", "not a time"] * 20
