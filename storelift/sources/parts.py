stream_variant_conversions: list the parts of a stream's table once

Symptom: each run of stream_variant_conversions went through its saved states three times.
Evidence: the parts were listed once to merge old ones and again to read the result, and each list goes through the rows of all parts, 1.45 million over a log of 5.1 million.
Fix: merging returns the rows of all parts it has just listed, and streams read those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1557 -> 974 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.88 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7360 -> 4817 s, shuffle 12.05 -> 12.05 GB, spill 0.00 -> 0.00 GB, read 33.98 -> 34.26 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1547 -> 878 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.81 GB, longest task 59 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -97,13 +97,19 @@ class LevelledTable(PartTable):
             at += self.FAN ** found[-1][0] if found else 1
         return out
 
+    def _read_loads(self, loads: list[str], merged: dict[tuple[int, int], str]) -> DataFrame | None:
+        return self.spark.read.parquet(*self._paths(loads, merged)) if loads else None
+
     def rows(self) -> DataFrame | None:
-        loads = self.loads()
-        return self.spark.read.parquet(*self._paths(loads, self._merged())) if loads else None
+        return self._read_loads(self.loads(), self._merged())
+
+    def merge(self) -> DataFrame | None:
+        """Merge what is complete; returns the rows of all loads, so that these need not be listed again.
 
-    def merge(self) -> None:
-        """Merge what is complete. Parts stay where they are, so a stop loses nothing."""
-        closed, merged, level = self.loads()[:-1], self._merged(), 1
+        Parts stay where they are, so a stop loses nothing.
+        """
+        loads, merged, level = self.loads(), self._merged(), 1
+        closed = loads[:-1]
         while len(closed) >= self.FAN**level:
             size = self.FAN**level
             for number in range(len(closed) // size):
@@ -118,3 +124,4 @@ class LevelledTable(PartTable):
                 record.coalesce(1).write.mode("append").parquet(f"{self.path}-merged/index")
                 merged[level, number] = folder
             level += 1
+        return self._read_loads(loads, merged)

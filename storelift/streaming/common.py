@@ -77,8 +77,7 @@ def aggregate_log_stream(
         batch.unpersist()
 
     run_to_end(file_stream(spark, source, RAW_LOG_SCHEMA, files_per_batch), write, f"{out_dir}/_checkpoint")
-    partial.merge()
-    rows = partial.rows()
+    rows = partial.merge()
     if rows is None:
         raise ValueError(f"no file has arrived in {source}")
     return combine(rows)

@@ -209,11 +209,20 @@ def test_parts_merge_in_levels(spark):
             with pytest.raises(Exception, match="stopped"):
                 stopped.merge()
         if load != 5:
-            table.merge()
+            assert _rows(add(table.merge())) == _rows(add(table.rows()))
         assert _rows(add(table.rows())) == [r for r in [(0, load // 2 + 1), (1, (load + 1) // 2), (9, load + 1)] if r[1]]
     assert len(table._paths(table.loads(), table._merged())) == 3  # 8 + 2 + the newest
 
 
+def test_stream_lists_its_parts_once(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw_frame(spark, GOLDEN_ROWS).write.parquet(f"{work}/source")
+    listed, loads = [], PartTable.loads
+    monkeypatch.setattr(PartTable, "loads", lambda self: listed.append(self.path) or loads(self))
+    assert stream_variant_conversions(spark, f"{work}/source", f"{work}/out").count() == 3
+    assert listed == [f"{work}/out/partial"]
+
+
 def test_rewritten_table_is_loaded_anew(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log.parquet"
     raw_frame(spark, GOLDEN_ROWS[:9]).write.parquet(path)
